@@ -29,8 +29,11 @@ INGEST_DEADLINE_MINUTES = 2
 
 def as_of_literal(as_of):
     """Return a Spark timestamp literal for an instant given as datetime or ISO string."""
+    from pyspark.sql import Column
     from pyspark.sql import functions as F
 
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is None:
         as_of = DEFAULT_AS_OF
     if isinstance(as_of, str):

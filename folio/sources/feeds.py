@@ -113,9 +113,7 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     partial rows.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "false")
-        .text(folder)
+        spark.read.text(folder, wholetext=True)
         .select(
             F.col("fetch_id").cast("bigint").alias("fetch_id"),
             F.col("value").alias("body"),
@@ -135,12 +133,15 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_feed_files(responses: DataFrame, folder: str) -> None:
-    """Write each response body unchanged as its own file under ``fetch_id=<n>/``."""
+    """Write each response body as its own file under ``fetch_id=<n>/``.
+
+    Spark's text writer ends every file with one line separator; white space after the
+    root element does not change what a file decodes to.
+    """
     (
         responses.select("fetch_id", "body")
         .repartition("fetch_id")
         .write.mode("errorifexists")
         .partitionBy("fetch_id")
-        .option("lineSep", "\u0000")
         .text(folder)
     )
