@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_MAX_AGE_DAYS, DEFAULT_MIN_SCORE
-from folio.operators.maintenance import upsert_papers, upsert_stats
+from folio.operators.maintenance import merge_ordered, upsert_stats
 from folio.operators.normalize import normalize_entries, unscored
 from folio.operators.synclog import fold_events
 from folio.operators.topics import preset_matches
 from folio.operators.validation import error_list
-from folio.plans.curation import curate_feeds, curation_funnel, store_curated, sync_raw_entries
+from folio.plans.curation import curate_feeds, curation_funnel, sync_raw_entries
 from folio.schema import STORED_COLUMNS, SYNC_LOG
 from folio.streaming.store import EpochLog, VersionedTable
 
@@ -78,7 +78,7 @@ def upsert_entry_stream(spark: SparkSession, entries: DataFrame, base: DataFrame
 
     def handle(df: DataFrame, epoch: int) -> None:
         prev = table.read(epoch - 1)
-        merged = upsert_papers(prev, normalize_entries(df), order_cols=("batch_id", "position"), as_of=_batch_time())
+        merged = merge_ordered(prev, normalize_entries(df), ("batch_id", "position"), as_of=_batch_time())
         table.write(merged, epoch)
 
     run_to_completion(entries, handle, os.path.join(root, "checkpoint"))
@@ -97,7 +97,7 @@ def incremental_sync(spark: SparkSession, fetches: DataFrame, base: DataFrame, r
     def handle(df: DataFrame, epoch: int) -> None:
         prev = table.read(epoch - 1)
         incoming = sync_raw_entries(df)
-        merged = upsert_papers(prev, incoming, order_cols=("fetch_id", "position"), as_of=_batch_time())
+        merged = merge_ordered(prev, incoming, ("fetch_id", "position"), as_of=_batch_time())
         table.write(merged, epoch)
         stats = upsert_stats(prev, incoming)
         queries = df.agg(F.array_join(F.array_sort(F.collect_set("query")), "; ").alias("query"))
@@ -134,7 +134,7 @@ def curate_stream(spark: SparkSession, fetches: DataFrame, base: DataFrame, root
             kept_log.write(kept, epoch)
             funnel_log.write(curation_funnel(df, as_of, max_age_days, min_score), epoch)
             curated = kept_log.read().where(F.col("epoch") == epoch).drop("epoch")
-            merged = store_curated(table.read(epoch - 1), curated, as_of=_batch_time())
+            merged = merge_ordered(table.read(epoch - 1), curated, ("fetch_id", "position"), as_of=_batch_time())
             table.write(merged, epoch)
         finally:
             df.unpersist()

@@ -48,8 +48,10 @@ class VersionedTable:
         return sorted(found)
 
     def latest(self) -> DataFrame:
+        """The newest committed version, without bookkeeping columns."""
         v = self.versions()
-        return self.read(v[-1] if v else -1)
+        df = self.read(v[-1] if v else -1)
+        return df.drop("_order") if "_order" in df.columns else df
 
 
 class EpochLog:
