@@ -40,18 +40,19 @@ def fragment_grams(fragment: Column) -> Column:
     )
 
 
-def text_grams(text: Column) -> Column:
-    """Distinct 1-, 2- and 3-grams of a folded text (empty for an empty text)."""
-    return F.array_distinct(F.concat(*[_grams(text, k) for k in range(1, GRAM + 1)]))
-
-
 def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: DataFrame, req_key: str,
                     fragments: str) -> DataFrame:
-    """(req_key, doc_key) pairs whose document holds every gram of the request's rarest gram.
+    """(req_key, doc_key) pairs whose document contains the request's rarest gram.
 
     ``docs`` has a folded text column; ``requests`` has an array of folded fragments.
-    Requests without fragments get no candidates; callers that need "match everything"
+    A document can only match when it contains every gram of every fragment, so the
+    pairs are a superset of the matches; callers verify the exact predicate. Requests
+    without fragments get no candidates; callers that need "match everything"
     semantics handle those separately.
+
+    Documents are indexed by trigrams only. Fragments shorter than three characters
+    are looked up directly: their distinct values are bounded by the alphabet (one or
+    two characters), so that set is broadcast and tested with ``contains``.
     """
     req_grams = (
         requests.select(req_key, F.explode(F.col(fragments)).alias("_frag"))
@@ -60,9 +61,14 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
         .distinct()
     )
     needed = req_grams.select("gram").distinct()
-    doc_grams = docs.select(doc_key, F.explode(text_grams(F.col(doc_text))).alias("gram")).join(
-        needed, "gram", "left_semi"
+    long_grams = needed.where(F.length("gram") >= GRAM)
+    short_grams = needed.where(F.length("gram") < GRAM)
+    tri = docs.select(doc_key, F.explode(F.array_distinct(_grams(F.col(doc_text), GRAM))).alias("gram")).join(
+        long_grams, "gram", "left_semi"
     )
+    short = docs.join(F.broadcast(short_grams), F.col(doc_text).contains(F.col("gram"))).select(doc_key, "gram")
+    # One shuffle by gram feeds both the gram counts and the candidate join.
+    doc_grams = tri.unionByName(short).repartition("gram")
     freq = doc_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
     choice = (
         req_grams.join(freq, "gram", "left")
@@ -71,7 +77,7 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
         .agg(F.min("_c").alias("_c"))
         .select(req_key, F.col("_c.g").alias("gram"))
     )
-    return choice.join(doc_grams, "gram").select(req_key, doc_key)
+    return doc_grams.join(choice, "gram").select(req_key, doc_key)
 
 
 def top_per_request(matches: DataFrame, req_key: str, limit: str, order: list[Column], salt_key: str) -> DataFrame:

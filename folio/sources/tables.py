@@ -14,4 +14,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small table stored as one file with one row group is read by a single task, and
+    the text rules downstream are CPU-heavy. Such a scan is redistributed round-robin
+    over all cores; filters and column pruning still reach the scan below it. Large
+    inputs, already split into many partitions, are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
