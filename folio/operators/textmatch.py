@@ -26,6 +26,21 @@ GRAM = 3
 # Number of salt buckets used to spread one request's matches before its top-k.
 TOPK_SALT = 32
 
+# Request tables up to this many rows are broadcast to the document side. The bound is
+# checked by counting the requests; larger request tables are joined by shuffle.
+BROADCAST_REQUEST_ROWS = 200_000
+
+
+def request_side(requests: DataFrame):
+    """A marker for frames with one row per request: broadcast when the request table is small.
+
+    Counting the request table is one cheap job; the result decides between a broadcast
+    (the documents are streamed past the requests, never shuffled) and a shuffle join.
+    """
+    if requests.count() <= BROADCAST_REQUEST_ROWS:
+        return F.broadcast
+    return lambda df: df
+
 
 def _grams(text: Column, k: int) -> Column:
     # Overlapping k-character windows in one regex pass (a zero-width lookahead per position);
@@ -41,7 +56,7 @@ def fragment_grams(fragment: Column) -> Column:
 
 
 def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: DataFrame, req_key: str,
-                    fragments: str) -> DataFrame:
+                    fragments: str, side=None) -> DataFrame:
     """(req_key, doc_key) pairs whose document contains the request's rarest gram.
 
     ``docs`` has a folded text column; ``requests`` has an array of folded fragments.
@@ -67,8 +82,9 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
         long_grams, "gram", "left_semi"
     )
     short = docs.join(F.broadcast(short_grams), F.col(doc_text).contains(F.col("gram"))).select(doc_key, "gram")
-    # One shuffle by gram feeds both the gram counts and the candidate join.
-    doc_grams = tri.unionByName(short).repartition("gram")
+    doc_grams = tri.unionByName(short)
+    # Gram counts aggregate partially before their shuffle; the chosen grams (one per
+    # request) are small, so the candidate join streams the document grams past them.
     freq = doc_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
     choice = (
         req_grams.join(freq, "gram", "left")
@@ -77,7 +93,8 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
         .agg(F.min("_c").alias("_c"))
         .select(req_key, F.col("_c.g").alias("gram"))
     )
-    return doc_grams.join(choice, "gram").select(req_key, doc_key)
+    side = side or request_side(requests)
+    return doc_grams.join(side(choice), "gram").select(req_key, doc_key)
 
 
 def top_per_request(matches: DataFrame, req_key: str, limit: str, order: list[Column], salt_key: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from folio.config import DEFAULT_TOPIC_LIMIT, as_of_literal
 from folio.functions.text import WHITE_SPACE, fold_case, strip_ws
 from folio.operators.quality import with_quality
-from folio.operators.textmatch import candidate_pairs, top_per_request
+from folio.operators.textmatch import candidate_pairs, request_side, top_per_request
 
 
 def topic_text(papers: DataFrame) -> Column:
@@ -43,10 +43,12 @@ def query_terms(query: Column) -> Column:
 def match_topics(papers: DataFrame, requests: DataFrame, req_key: str, terms: str, key: str = "id") -> DataFrame:
     """(req_key, key) for every paper containing all of the request's terms."""
     docs = papers.select(key, topic_text(papers).alias("_text"))
-    cands = candidate_pairs(docs, key, "_text", requests.select(req_key, terms), req_key, terms)
+    reqs = requests.select(req_key, terms)
+    side = request_side(reqs)
+    cands = candidate_pairs(docs, key, "_text", reqs, req_key, terms, side)
     verified = (
         cands.join(docs, key)
-        .join(requests.select(req_key, terms), req_key)
+        .join(side(reqs), req_key)
         .where(F.forall(F.col(terms), lambda t: F.col("_text").contains(t)))
     )
     return verified.select(req_key, key)
@@ -63,7 +65,9 @@ def topic_search(papers: DataFrame, queries: DataFrame) -> DataFrame:
         F.when(F.col("max_results") > 0, F.col("max_results")).otherwise(F.lit(DEFAULT_TOPIC_LIMIT)).alias("_limit"),
     ).where(F.size("_terms") > 0)
     matches = match_topics(papers, reqs, "query_id", "_terms")
-    enriched = matches.join(papers.select("id", "updated_at"), "id").join(reqs.select("query_id", "_limit"), "query_id")
+    enriched = matches.join(papers.select("id", "updated_at"), "id").join(
+        request_side(reqs)(reqs.select("query_id", "_limit")), "query_id"
+    )
     ranked = top_per_request(enriched, "query_id", "_limit", [F.desc("updated_at"), F.asc("id")], "id")
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "id")
 
@@ -122,10 +126,11 @@ def preset_keyword_matches(papers: DataFrame, presets: DataFrame, as_of=None) ->
         F.array(fold_case(F.col("_phrase"))).alias("_frag"),
     )
     docs = papers.select("id", topic_text(papers).alias("_text"))
-    cands = candidate_pairs(docs, "id", "_text", phrases.select("_pk", "_frag"), "_pk", "_frag")
+    side = request_side(phrases)
+    cands = candidate_pairs(docs, "id", "_text", phrases.select("_pk", "_frag"), "_pk", "_frag", side)
     hits = (
         cands.join(docs, "id")
-        .join(phrases, "_pk")
+        .join(side(phrases), "_pk")
         .where(F.col("_text").contains(F.col("_frag")[0]))
         .select("name", "id", "_i", "_phrase", "min_score", "max_age_days")
     )
