@@ -44,10 +44,8 @@ def sync_limit(max_results):
 
 
 def _entries_with_limit(fetches: DataFrame, limit_fn) -> DataFrame:
-    entries = parse_feed_payloads(fetches)
-    limits = fetches.select("fetch_id", limit_fn(F.col("max_results")).alias("_limit"))
-    kept = entries.join(limits, "fetch_id").where(F.col("position") < F.col("_limit"))
-    return normalize_entries(kept, keep=("fetch_id", "position"))
+    entries = parse_feed_payloads(fetches, limit=limit_fn(F.col("max_results")))
+    return normalize_entries(entries, keep=("fetch_id", "position"))
 
 
 def _flagged(fetches: DataFrame, as_of, max_age_days: int, min_score: int) -> DataFrame:

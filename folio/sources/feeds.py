@@ -89,10 +89,15 @@ def accepted_responses(fetches: DataFrame) -> DataFrame:
     )
 
 
-def parse_feed_payloads(fetches: DataFrame) -> DataFrame:
-    """One raw entry row per entry element of each accepted response, with its 0-based position."""
+def parse_feed_payloads(fetches: DataFrame, limit: Column | None = None) -> DataFrame:
+    """One raw entry row per entry element of each accepted response, with its 0-based position.
+
+    ``limit``, an expression over the response columns, keeps only each response's
+    first entries; the list is cut before it is exploded, so no join is needed.
+    """
     acc = accepted_responses(fetches)
-    rows = acc.select("fetch_id", F.posexplode("entries").alias("position", "e"))
+    entries = F.col("entries") if limit is None else F.slice("entries", 1, F.greatest(limit, F.lit(0)))
+    rows = acc.select("fetch_id", F.posexplode(entries).alias("position", "e"))
     return rows.select("fetch_id", F.col("position").cast("int").alias("position"), *_entry_columns())
 
 
