@@ -31,6 +31,16 @@ TOPK_SALT = 32
 BROADCAST_REQUEST_ROWS = 200_000
 
 
+# Up to this many requests, documents are matched by evaluating every request's
+# predicate on each document (a broadcast of the few requests), without an index.
+SCAN_REQUEST_ROWS = 64
+
+
+def few_requests(requests: DataFrame) -> bool:
+    """Whether a request table is small enough to test every request on each document."""
+    return requests.limit(SCAN_REQUEST_ROWS + 1).count() <= SCAN_REQUEST_ROWS
+
+
 def request_side(requests: DataFrame):
     """A marker for frames with one row per request: broadcast when the request table is small.
 
@@ -81,8 +91,10 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
     tri = docs.select(doc_key, F.explode(F.array_distinct(_grams(F.col(doc_text), GRAM))).alias("gram")).join(
         long_grams, "gram", "left_semi"
     )
-    short = docs.join(F.broadcast(short_grams), F.col(doc_text).contains(F.col("gram"))).select(doc_key, "gram")
-    doc_grams = tri.unionByName(short)
+    doc_grams = tri
+    if not short_grams.isEmpty():
+        short = docs.join(F.broadcast(short_grams), F.col(doc_text).contains(F.col("gram"))).select(doc_key, "gram")
+        doc_grams = tri.unionByName(short)
     # Gram counts aggregate partially before their shuffle; the chosen grams (one per
     # request) are small, so the candidate join streams the document grams past them.
     freq = doc_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))

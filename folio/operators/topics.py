@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from folio.config import DEFAULT_TOPIC_LIMIT, as_of_literal
 from folio.functions.text import WHITE_SPACE, fold_case, strip_ws
 from folio.operators.quality import with_quality
-from folio.operators.textmatch import candidate_pairs, request_side, top_per_request
+from folio.operators.textmatch import candidate_pairs, few_requests, request_side, top_per_request
 
 
 def topic_text(papers: DataFrame) -> Column:
@@ -40,18 +40,28 @@ def query_terms(query: Column) -> Column:
     return F.array_distinct(folded)
 
 
-def match_topics(papers: DataFrame, requests: DataFrame, req_key: str, terms: str, key: str = "id") -> DataFrame:
-    """(req_key, key) for every paper containing all of the request's terms."""
-    docs = papers.select(key, topic_text(papers).alias("_text"))
+def match_topics(papers: DataFrame, requests: DataFrame, req_key: str, terms: str, key: str = "id",
+                 carry=()) -> DataFrame:
+    """(req_key, key, *carry) for every paper containing all of the request's terms.
+
+    ``carry`` names paper columns to return with each match. With a handful of
+    requests the match is one narrow pass over the papers; otherwise it goes through
+    the trigram index and the carried columns are joined back by ``key``.
+    """
+    carry = [c for c in carry if c != key]
+    docs = papers.select(key, *carry, topic_text(papers).alias("_text"))
     reqs = requests.select(req_key, terms)
+    every_term = F.forall(F.col(terms), lambda t: F.col("_text").contains(t))
+    if few_requests(reqs):
+        # A handful of requests (saved presets, say) is tested on each document in one pass.
+        return docs.join(F.broadcast(reqs), every_term).select(req_key, key, *carry)
     side = request_side(reqs)
-    cands = candidate_pairs(docs, key, "_text", reqs, req_key, terms, side)
-    verified = (
-        cands.join(docs, key)
-        .join(side(reqs), req_key)
-        .where(F.forall(F.col(terms), lambda t: F.col("_text").contains(t)))
-    )
-    return verified.select(req_key, key)
+    slim = docs.select(key, "_text")
+    cands = candidate_pairs(slim, key, "_text", reqs, req_key, terms, side)
+    verified = cands.join(slim, key).join(side(reqs), req_key).where(every_term).select(req_key, key)
+    if carry:
+        verified = verified.join(papers.select(key, *carry), key)
+    return verified.select(req_key, key, *carry)
 
 
 def topic_search(papers: DataFrame, queries: DataFrame) -> DataFrame:
@@ -86,12 +96,13 @@ def preset_matches(papers: DataFrame, presets: DataFrame, as_of=None, key: str =
     reqs = presets.select("name", query_terms(F.col("query")).alias("_terms"), "min_score", "max_age_days").where(
         F.size("_terms") > 0
     )
-    matches = match_topics(papers, reqs, "name", "_terms", key=key)
     cols = [key] if key == "id" else [key, "id"]
-    scored = with_quality(papers.select(*cols, *[c for c in papers.columns if c not in cols])).select(
-        key, "updated_at", "gate_passed", "score", "score_details"
-    )
-    j = matches.join(scored, key).join(reqs.select("name", "min_score", "max_age_days"), "name")
+    scored = with_quality(papers.select(*cols, *[c for c in papers.columns if c not in cols]))
+    carry = ["updated_at", "gate_passed", "score", "score_details"]
+    matches = match_topics(scored, reqs, "name", "_terms", key=key, carry=carry)
+    limits = F.broadcast(reqs.select("name", "min_score", "max_age_days")) if few_requests(reqs) else reqs.select(
+        "name", "min_score", "max_age_days")
+    j = matches.join(limits, "name")
     recent = _age_ok(F.col("updated_at"), F.col("max_age_days"), as_of)
     kept = recent & F.col("gate_passed") & (F.col("score") >= F.col("min_score"))
     return j.select("name", key, "score", "score_details", recent.alias("recent"), kept.alias("kept"))
@@ -125,25 +136,22 @@ def preset_keyword_matches(papers: DataFrame, presets: DataFrame, as_of=None) ->
         "name", "min_score", "max_age_days", "_i", "_phrase",
         F.array(fold_case(F.col("_phrase"))).alias("_frag"),
     )
-    docs = papers.select("id", topic_text(papers).alias("_text"))
-    side = request_side(phrases)
-    cands = candidate_pairs(docs, "id", "_text", phrases.select("_pk", "_frag"), "_pk", "_frag", side)
-    hits = (
-        cands.join(docs, "id")
-        .join(side(phrases), "_pk")
-        .where(F.col("_text").contains(F.col("_frag")[0]))
-        .select("name", "id", "_i", "_phrase", "min_score", "max_age_days")
-    )
-    grouped = hits.groupBy("name", "id", "min_score", "max_age_days").agg(
-        F.array_sort(F.collect_list(F.struct("_i", "_phrase"))).alias("_hits")
-    )
-    scored = with_quality(papers).select("id", "updated_at", "gate_passed", "score")
-    j = grouped.join(scored, "id")
+    scored = with_quality(papers).select("id", "updated_at", "gate_passed", "score", topic_text(papers).alias("_text"))
+    occurs = F.col("_text").contains(F.col("_frag")[0])
+    if few_requests(phrases):
+        pairs = scored.join(F.broadcast(phrases), occurs)
+    else:
+        side = request_side(phrases)
+        slim = scored.select("id", "_text")
+        cands = candidate_pairs(slim, "id", "_text", phrases.select("_pk", "_frag"), "_pk", "_frag", side)
+        pairs = cands.join(scored, "id").join(side(phrases), "_pk").where(occurs)
     kept = (
         _age_ok(F.col("updated_at"), F.col("max_age_days"), as_of)
         & F.col("gate_passed")
         & (F.col("score") >= F.col("min_score"))
     )
-    return j.where(kept).select(
-        "name", "id", F.array_distinct(F.transform("_hits", lambda h: h["_phrase"])).alias("matched"), "score"
+    hits = pairs.where(kept).select("name", "id", "score", "_i", "_phrase")
+    grouped = hits.groupBy("name", "id", "score").agg(F.array_sort(F.collect_list(F.struct("_i", "_phrase"))).alias("_h"))
+    return grouped.select(
+        "name", "id", F.array_distinct(F.transform("_h", lambda h: h["_phrase"])).alias("matched"), "score"
     )
