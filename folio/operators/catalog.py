@@ -54,7 +54,7 @@ def corpus_stats(papers: DataFrame) -> DataFrame:
     return papers.agg(F.count(F.lit(1)).alias("total_papers"), F.max("updated_at").alias("last_sync"))
 
 
-def _escape_like_json(js):
+def _escape_html_chars(js):
     # Characters a browser could misread in embedded JSON are written as \\u escapes.
     for ch, esc in (("&", "\\\\u0026"), ("<", "\\\\u003c"), (">", "\\\\u003e"),
                     ("\u2028", "\\\\u2028"), ("\u2029", "\\\\u2029")):
@@ -77,7 +77,7 @@ def export_public_json(papers: DataFrame) -> DataFrame:
         rfc3339_utc(F.col("updated_at")).alias("updated_at"),
     )
     js = F.to_json(obj, {"ignoreNullFields": "false"})
-    return papers.select("id", _escape_like_json(js).alias("json"))
+    return papers.select("id", _escape_html_chars(js).alias("json"))
 
 
 def write_json_lines(exported: DataFrame, folder: str) -> None:

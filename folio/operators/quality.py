@@ -159,22 +159,26 @@ def filter_passed(papers: DataFrame, min_score: int = DEFAULT_MIN_SCORE) -> Data
     return q.where(F.col("gate_passed") & (F.col("score") >= F.lit(int(min_score))))
 
 
-def paper_digest(
-    papers: DataFrame,
-    as_of=None,
-    max_age_days: int = DEFAULT_MAX_AGE_DAYS,
-    min_score: int = DEFAULT_MIN_SCORE,
-) -> DataFrame:
-    """Report rows of recent papers that pass: score, date, joined reasons and arXiv-style URLs."""
+def digest_rows(scored: DataFrame) -> DataFrame:
+    """Report rows of scored papers: score, UTC date, joined reasons and arXiv-style URLs."""
     from folio.functions.timefmt import utc_date_string
 
-    kept = filter_passed(filter_recent(papers, as_of, max_age_days), min_score)
-    return kept.select(
+    return scored.select(
         "id",
         "title",
         "score",
         utc_date_string(F.col("updated_at")).alias("updated"),
-        F.array_join(F.col("score_details"), ", ").alias("details"),
+        F.array_join(F.coalesce(F.col("score_details"), F.array().cast("array<string>")), ", ").alias("details"),
         F.concat(F.lit("https://arxiv.org/abs/"), F.col("id")).alias("abstract_url"),
         F.concat(F.lit("https://arxiv.org/pdf/"), F.col("id"), F.lit(".pdf")).alias("pdf_url"),
     )
+
+
+def paper_digest(
+    papers: DataFrame,
+    as_of=None,
+    max_age_days: int = DEFAULT_MAX_AGE_DAYS,
+    min_score: int = DEFAULT_MIN_SCORE,
+) -> DataFrame:
+    """Which recent papers pass the quality filter, and why: one report row per kept paper."""
+    return digest_rows(filter_passed(filter_recent(papers, as_of, max_age_days), min_score))

@@ -21,7 +21,7 @@ from folio.config import (
 )
 from folio.operators.maintenance import upsert_papers, upsert_stats
 from folio.operators.normalize import normalize_entries, unscored
-from folio.operators.quality import paper_digest, recent_condition, with_quality
+from folio.operators.quality import digest_rows, recent_condition, with_quality
 from folio.operators.questions import question_keywords
 from folio.operators.topics import match_topics, query_terms
 from folio.operators.textmatch import top_per_request
@@ -123,8 +123,8 @@ def query_yield(
 
 
 def curation_digest(curated: DataFrame) -> DataFrame:
-    """Digest rows of curated papers (no further filtering)."""
-    return paper_digest(curated, max_age_days=0, min_score=-1000)
+    """Digest rows of the curated papers, as they were kept and scored."""
+    return digest_rows(curated)
 
 
 def curate_questions(

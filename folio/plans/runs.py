@@ -9,7 +9,6 @@ folder below the session's checkpoint directory (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_AS_OF
 from folio.operators import analytics as A

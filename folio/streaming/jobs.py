@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_MAX_AGE_DAYS, DEFAULT_MIN_SCORE
 from folio.operators.maintenance import merge_ordered, upsert_stats
-from folio.operators.normalize import normalize_entries, unscored
+from folio.operators.normalize import normalize_entries
 from folio.operators.synclog import fold_events
 from folio.operators.topics import preset_matches
 from folio.operators.validation import error_list
 from folio.plans.curation import curate_feeds, curation_funnel, sync_raw_entries
-from folio.schema import STORED_COLUMNS, SYNC_LOG
+from folio.schema import STORED_COLUMNS
 from folio.streaming.store import EpochLog, VersionedTable
 
 # How long a stream may run before it is treated as stuck.
