@@ -51,3 +51,21 @@ def test_removal_quarantine_and_export(spark, t):
         "raw_entries"].count()
     folder = J.export_job(t["papers"], scratch_path(spark, "test-export"))
     assert spark.read.text(folder).count() == t["papers"].count()
+
+
+def test_public_json_round_trip(spark, t):
+    import datetime as dt
+    import json
+
+    from folio.operators.catalog import export_public_json
+
+    stored = {r.id: r for r in t["papers"].collect()}
+    for r in export_public_json(t["papers"]).collect():
+        obj = json.loads(r.json)
+        assert list(obj) == ["id", "title", "abstract", "authors", "categories", "updated_at"]
+        p = stored[r.id]
+        assert (obj["id"], obj["title"], obj["abstract"], obj["authors"], obj["categories"]) == (
+            p.id, p.title, p.abstract, p.authors, p.categories)
+        when = dt.datetime.fromisoformat(obj["updated_at"].replace("Z", "+00:00")).replace(tzinfo=None)
+        assert when == p.updated_at and obj["updated_at"].endswith("Z")
+        assert not any(ch in r.json for ch in "<>&\u2028\u2029")
