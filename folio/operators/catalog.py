@@ -49,6 +49,19 @@ def list_papers(papers: DataFrame, limit=DEFAULT_PAGE_SIZE, offset: int = 0) ->
     return page.select((F.row_number().over(w) + F.lit(int(offset))).cast("bigint").alias("rank"), *PUBLIC_COLUMNS)
 
 
+def list_papers_after(papers: DataFrame, updated_at, paper_id: str, limit=DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The page that follows the row (updated_at, paper_id) in newest-first order (keyset paging).
+
+    Unlike an offset, the position is a filter that reaches the scan, so deep pages cost
+    the same as the first one: each task keeps only ``limit`` rows.
+    """
+    n = page_size(limit)
+    after = (F.col("updated_at") < F.lit(updated_at)) | (
+        (F.col("updated_at") == F.lit(updated_at)) & (F.col("id") > F.lit(paper_id))
+    )
+    return public_view(papers.where(after)).orderBy(F.desc("updated_at"), F.asc("id")).limit(n)
+
+
 def corpus_stats(papers: DataFrame) -> DataFrame:
     """Row count and latest paper update time (NULL for an empty table)."""
     return papers.agg(F.count(F.lit(1)).alias("total_papers"), F.max("updated_at").alias("last_sync"))

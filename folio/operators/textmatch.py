@@ -65,8 +65,25 @@ def fragment_grams(fragment: Column) -> Column:
     )
 
 
+def trigram_index(docs: DataFrame, doc_key: str, doc_text: str) -> DataFrame:
+    """(gram, doc_key) for every distinct trigram of every document's folded text."""
+    return docs.select(F.explode(F.array_distinct(_grams(F.col(doc_text), GRAM))).alias("gram"), doc_key)
+
+
+def write_trigram_index(index: DataFrame, path: str, partitions: int) -> str:
+    """Write an index sorted by gram, so lookups of a few grams skip most row groups.
+
+    Build it once per corpus version and pass it to the matching functions for every
+    batch of requests, instead of exploding the corpus text on each call.
+    """
+    index.repartitionByRange(partitions, "gram").sortWithinPartitions("gram").write.mode(
+        "errorifexists"
+    ).parquet(path)
+    return path
+
+
 def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: DataFrame, req_key: str,
-                    fragments: str, side=None) -> DataFrame:
+                    fragments: str, side=None, index: DataFrame | None = None) -> DataFrame:
     """(req_key, doc_key) pairs whose document contains the request's rarest gram.
 
     ``docs`` has a folded text column; ``requests`` has an array of folded fragments.
@@ -75,7 +92,8 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
     without fragments get no candidates; callers that need "match everything"
     semantics handle those separately.
 
-    Documents are indexed by trigrams only. Fragments shorter than three characters
+    Documents are indexed by trigrams only, on the fly or from a prebuilt ``index``
+    (see ``trigram_index``). Fragments shorter than three characters
     are looked up directly: their distinct values are bounded by the alphabet (one or
     two characters), so that set is broadcast and tested with ``contains``.
     """
@@ -88,9 +106,8 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
     needed = req_grams.select("gram").distinct()
     long_grams = needed.where(F.length("gram") >= GRAM)
     short_grams = needed.where(F.length("gram") < GRAM)
-    tri = docs.select(doc_key, F.explode(F.array_distinct(_grams(F.col(doc_text), GRAM))).alias("gram")).join(
-        long_grams, "gram", "left_semi"
-    )
+    source = index if index is not None else trigram_index(docs, doc_key, doc_text)
+    tri = source.select(doc_key, "gram").join(long_grams, "gram", "left_semi")
     doc_grams = tri
     if not short_grams.isEmpty():
         short = docs.join(F.broadcast(short_grams), F.col(doc_text).contains(F.col("gram"))).select(doc_key, "gram")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from folio.config import DEFAULT_TOPIC_LIMIT, as_of_literal
 from folio.functions.text import WHITE_SPACE, fold_case, strip_ws
 from folio.operators.quality import with_quality
-from folio.operators.textmatch import candidate_pairs, few_requests, request_side, top_per_request
+from folio.operators.textmatch import candidate_pairs, few_requests, request_side, top_per_request, trigram_index
 
 
 def topic_text(papers: DataFrame) -> Column:
@@ -41,7 +41,7 @@ def query_terms(query: Column) -> Column:
 
 
 def match_topics(papers: DataFrame, requests: DataFrame, req_key: str, terms: str, key: str = "id",
-                 carry=()) -> DataFrame:
+                 carry=(), index: DataFrame | None = None) -> DataFrame:
     """(req_key, key, *carry) for every paper containing all of the request's terms.
 
     ``carry`` names paper columns to return with each match. With a handful of
@@ -57,24 +57,30 @@ def match_topics(papers: DataFrame, requests: DataFrame, req_key: str, terms: st
         return docs.join(F.broadcast(reqs), every_term).select(req_key, key, *carry)
     side = request_side(reqs)
     slim = docs.select(key, "_text")
-    cands = candidate_pairs(slim, key, "_text", reqs, req_key, terms, side)
+    cands = candidate_pairs(slim, key, "_text", reqs, req_key, terms, side, index)
     verified = cands.join(slim, key).join(side(reqs), req_key).where(every_term).select(req_key, key)
     if carry:
         verified = verified.join(papers.select(key, *carry), key)
     return verified.select(req_key, key, *carry)
 
 
-def topic_search(papers: DataFrame, queries: DataFrame) -> DataFrame:
+def topic_index(papers: DataFrame) -> DataFrame:
+    """Trigram index of the papers' searchable text, to build once and reuse across query batches."""
+    return trigram_index(papers.select("id", topic_text(papers).alias("_text")), "id", "_text")
+
+
+def topic_search(papers: DataFrame, queries: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """For each query row, up to its limit of matching papers, newest first, ties by id.
 
-    The limit is max_results when positive, else 10, with no upper cap.
+    The limit is max_results when positive, else 10, with no upper cap. ``index`` is an
+    optional prebuilt ``topic_index`` of the same papers.
     """
     reqs = queries.select(
         "query_id",
         query_terms(F.col("query")).alias("_terms"),
         F.when(F.col("max_results") > 0, F.col("max_results")).otherwise(F.lit(DEFAULT_TOPIC_LIMIT)).alias("_limit"),
     ).where(F.size("_terms") > 0)
-    matches = match_topics(papers, reqs, "query_id", "_terms")
+    matches = match_topics(papers, reqs, "query_id", "_terms", index=index)
     enriched = matches.join(papers.select("id", "updated_at"), "id").join(
         request_side(reqs)(reqs.select("query_id", "_limit")), "query_id"
     )

@@ -82,3 +82,28 @@ def test_presets_match_and_limits(spark):
     assert counts["g"][0] == 2 and counts["strict"] == (2, 0, 0)
     kw = {(r.name, r.id): r.matched for r in T.preset_keyword_matches(c, presets).collect()}
     assert kw == {}
+
+
+def test_prebuilt_index_gives_the_same_matches(spark, sf001, monkeypatch):
+    from folio.operators import textmatch
+    from folio.session import scratch_path
+    from folio.sources.tables import read_table
+
+    monkeypatch.setattr(textmatch, "SCAN_REQUEST_ROWS", 0)
+    papers = read_table(spark, sf001, "papers")
+    queries = read_table(spark, sf001, "topic_queries")
+    path = textmatch.write_trigram_index(T.topic_index(papers), scratch_path(spark, "test-index"), 4)
+    with_index = T.topic_search(papers, queries, index=spark.read.parquet(path))
+    assert sorted(map(repr, with_index.collect())) == sorted(map(repr, T.topic_search(papers, queries).collect()))
+
+
+def test_keyset_pages_follow_offset_pages(spark, sf001):
+    from folio.operators import catalog as C
+    from folio.sources.tables import read_table
+
+    papers = read_table(spark, sf001, "papers")
+    first = C.list_papers(papers, 20, 0).collect()
+    second = C.list_papers(papers, 20, 20).collect()
+    last = first[-1]
+    after = C.list_papers_after(papers, last.updated_at, last.id, 20).collect()
+    assert [r.id for r in after] == [r.id for r in second]
