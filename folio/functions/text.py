@@ -11,7 +11,12 @@ WHITE_SPACE = (
     "\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
-_EDGES = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
+# The same white space as characters, for trimming with btrim.
+WHITE_SPACE_CHARS = "".join(
+    chr(c)
+    for c in [*range(0x0009, 0x000E), 0x0020, 0x0085, 0x00A0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
+              0x202F, 0x205F, 0x3000]
+)
 
 
 def _col(c) -> Column:
@@ -20,7 +25,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Strip leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_text(c) -> Column:
