@@ -43,9 +43,14 @@ def with_errors(papers: DataFrame) -> DataFrame:
 
 
 def validation_errors(papers: DataFrame, keys=("batch_id", "position")) -> DataFrame:
-    """One row per failed check: the row's keys, id, field and message."""
+    """One row per failed check of each distinct row key: the keys, id, field and message.
+
+    Rows sharing a key are copies, so they give one set of failures. Only failing rows
+    reach the de-duplicating shuffle; valid rows are dropped in the scan stage.
+    """
     k = [c for c in keys if c in papers.columns]
-    return with_errors(papers).select(*k, "id", F.inline("errors"))
+    failed = with_errors(papers).where(F.size("errors") > 0).select(*k, "id", F.inline("errors"))
+    return failed.dropDuplicates([*k, "field"]) if k else failed
 
 
 def split_valid_papers(papers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,10 +77,14 @@ def validation_summary(papers: DataFrame) -> DataFrame:
     )
 
 
-def validation_by_query(entries: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per search query: fetched entries, invalid ones and failures of each check."""
-    e = with_errors(entries).join(fetches.select("fetch_id", "query"), "fetch_id")
-    names = {"ID": "id_errors", "Title": "title_errors", "Authors": "authors_errors", "UpdatedAt": "updated_at_errors"}
+def validation_by_query(entries: DataFrame) -> DataFrame:
+    """Per search query: fetched entries, invalid ones and failures of each check.
+
+    ``entries`` are normalized entries that carry their response's ``query``; the
+    counts aggregate partially before the shuffle on the query.
+    """
+    e = with_errors(entries)
+    names = {"ID": "id_errors", "Title": "title_errors", "Authors": "author_errors", "UpdatedAt": "time_errors"}
     return e.groupBy("query").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_if(F.size("errors") > 0).alias("invalid"),

@@ -183,8 +183,8 @@ def validation_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def validation_by_query(spark: SparkSession, base: str) -> DataFrame:
     fetches = _t(spark, base, "feed_fetches")
-    entries = _normalize(FD.parse_feed_payloads(fetches), keep=("fetch_id", "position"))
-    return V.validation_by_query(entries, fetches)
+    entries = _normalize(FD.parse_feed_payloads(fetches, carry=("query",)), keep=("query",))
+    return V.validation_by_query(entries)
 
 
 # Catalog reads

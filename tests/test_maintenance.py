@@ -83,3 +83,15 @@ def test_rescore_keeps_other_columns(spark):
     assert again.collect() == M.rescore_corpus(stored).collect()
     assert M.stale_scores(M.rescore_corpus(stored)).count() == 0
     assert M.stale_scores(stored).count() == 1
+
+
+def test_version_history_orders_versions(spark):
+    from folio.operators.analytics import version_history
+
+    t = [dt.datetime(2024, m, 1, tzinfo=UTC) for m in (1, 2, 3)]
+    rows = [paper(id="2301.1v10", updated_at=t[2]), paper(id="2301.1v2", updated_at=t[0]),
+            paper(id="2301.1", updated_at=t[1]), paper(id="solo v1"), paper(id="2302.5v1")]
+    out = version_history(papers_df(spark, rows))
+    assert out.columns == ["base_id", "ids", "first_updated_at", "last_updated_at"]
+    got = [(r.base_id, r.ids, r.first_updated_at.month, r.last_updated_at.month) for r in out.collect()]
+    assert got == [("2301.1", ["2301.1", "2301.1v2", "2301.1v10"], 1, 3)]
