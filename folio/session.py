@@ -40,8 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder: executors cannot share a local one")
+    # spark.checkpoint.dir cannot change once the session runs; the context's
+    # checkpoint folder can, and later calls find it through getCheckpointDir.
     folder = tempfile.mkdtemp(prefix="folio-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
 
