@@ -52,6 +52,29 @@ def test_search_limit_defaults(spark):
     assert got == {0: 4, 1: 4, 2: 1, 3: 4}
 
 
+def test_wildcard_only_patterns_against_brute_force(spark):
+    # Many papers share a handful of field lengths, with repeated timestamps, so the
+    # per-length ranking has ties broken by id and groups larger than any page.
+    rows = []
+    for i in range(400):
+        title = "t" * (1 + i % 5)
+        abstract = "a" * (i % 7)
+        day = dt.datetime(2024, 1, 1 + i % 9, tzinfo=UTC)
+        rows.append(paper(id=f"w{i:03d}", title=title, abstract=abstract, updated_at=day))
+    corpus_df = papers_df(spark, rows)
+    patterns = [("%", 100), ("_", 30), ("__%__", 100), ("____%", 7), ("______", 100), ("________", 5)]
+    q = spark.createDataFrame([(i, t, lim) for i, (t, lim) in enumerate(patterns)],
+                              "query_id bigint, query string, max_results int")
+    got = {}
+    for r in S.search_papers(corpus_df, q).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.id)
+    newest_first = sorted(rows, key=lambda r: (-r["updated_at"].timestamp(), r["id"]))
+    for i, (text, lim) in enumerate(patterns):
+        need = text.count("_")
+        want = [r["id"] for r in newest_first if max(len(r["title"]), len(r["abstract"])) >= need][:lim]
+        assert got.get(i, []) == want, text
+
+
 def topics(spark, queries):
     q = spark.createDataFrame([(i, text, lim) for i, (text, lim) in enumerate(queries)],
                               "query_id bigint, query string, max_results int")
