@@ -101,6 +101,7 @@ def incremental_sync(spark: SparkSession, fetches: DataFrame, base: DataFrame, r
         table.write(merged, epoch)
         stats = upsert_stats(prev, incoming)
         queries = df.agg(F.array_join(F.array_sort(F.collect_set("query")), "; ").alias("query"))
+        # Both sides are one-row global aggregates, so this join yields one row.
         row = stats.crossJoin(queries).select(
             F.lit(int(epoch)).cast("bigint").alias("id"),
             "query",
