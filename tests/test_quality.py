@@ -1,4 +1,4 @@
-"""Gate and score on the reference cases and on edge cases of our own."""
+"""Gate and score on typical papers and on edge cases."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
-def test_reference_cases(spark, case):
+def test_gate_and_score_cases(spark, case):
     row, n, gate, score = CASES[case]
     r = Q.with_quality(papers_df(spark, [row])).collect()[0]
     assert (r.eval_keywords, r.gate_passed, r.score) == (n, gate, score)

@@ -1,4 +1,4 @@
-"""Validation checks on the reference cases and our own."""
+"""Validation checks: each rule on its own, white-space-only fields, blank ids and the zero time."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ def errors(spark, rows):
     return {r.id: [e.field for e in r.errors] for r in out.collect()}
 
 
-def test_reference_cases(spark):
+def test_each_check_on_known_cases(spark):
     rows = [
         paper(id="ok"),
         paper(id="", title="Empty id"),
