@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.components import connected_components
@@ -24,6 +24,10 @@ from folio.llm.words import blocks, mix, utf8, words
 HASH_BITS = np.uint64(52)
 #: Sets of one group that a task compares with each other; larger groups are compared in pairs of parts.
 PART = 4000
+#: Sets that one task checks, about, where groups are small.
+TASK_SETS = 1000
+#: Size of the filter that picks the texts to check.
+FILTER_BITS = 1 << 23
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +104,12 @@ def sketch_words(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[
     return (np.concatenate(keys), np.concatenate(sets)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
+def set_ids(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One number for each set, the same for equal sets."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(1)), dtype=np.uint64)))[starts]
+    return mix(np.diff(sums) ^ np.diff(starts).astype(np.uint64)).view(np.int64)
+
+
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values.view(np.int64), pa.int64()))
 
@@ -119,66 +129,75 @@ def link_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             values, starts = shingle_sets(*utf8(block.column("text")), width)
-            scrambled = mix(values + np.uint64(1))
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(scrambled, dtype=np.uint64)))[starts]
-            others = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(scrambled), dtype=np.uint64)))[starts]
             keys, sets = sketch_words(values, starts, percent)
             order = np.argsort(sets, kind="stable")
             ends = np.searchsorted(sets[order], np.arange(len(starts)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    block.column("doc_id"), pa.array(np.diff(starts), pa.int64()), pa.array(np.diff(sums).view(np.int64)),
-                    pa.array(np.diff(others).view(np.int64)), _lists(keys[order], ends),
-                ],
-                ["doc_id", "n_shingles", "print_a", "print_b", "keys"],
-            )
-
-    prints = stored(texts.mapInArrow(sketch, "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"), "set-sketches")
-    same = ["n_shingles", "print_a", "print_b"]
-    classes = stored(prints.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "equal-sets")
-    firsts = prints.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("key", "hub")
-    stars = stored(keyed.join(shared, "key").select("hub", "doc_id").distinct(), "candidate-groups")
-    groups = connected_components(_verified_links(texts, stars, percent, width))
-    named = classes.join(groups, classes.first_id == groups.node, "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
-    out = prints.drop("keys").join(named, same, "left")
+            columns = [block.column("doc_id"), pa.array(np.diff(starts), pa.int64()), pa.array(set_ids(values, starts)), _lists(keys[order], ends)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "keys"])
+
+    sketches = stored(texts.mapInArrow(sketch, "doc_id long, n_shingles long, set_id long, keys array<long>"), "set-sketches")
+    filled = sketches.where("n_shingles > 0")
+    classes = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "equal-sets")
+    keyed = filled.select("set_id", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last").select("key", "hub")
+    # Both sides grow with the documents, so they are merged at any size.
+    stars = stored(keyed.join(shared.hint("merge"), "key").select("hub", "set_id").distinct(), "candidate-groups")
+    groups = connected_components(_verified_links(texts, stars, classes, percent, width))
+    members = classes.join(groups, classes.set_id == groups.node)
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = members.join(smallest, "component").select("set_id", "component_id")
+    named = classes.join(named, "set_id", "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
+    out = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")).join(named, "set_id", "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _verified_links(texts: DataFrame, stars: DataFrame, percent: int, width: int) -> DataFrame:
-    """Links (a, b) that join all truly linked documents within each candidate group (hub, doc_id)."""
+def _slot(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+
+def _verified_links(texts: DataFrame, stars: DataFrame, classes: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links (a, b) that join all truly linked sets within each candidate group (hub, set_id)."""
+    wanted = classes.join(stars.select("set_id").distinct(), "set_id", "left_semi").select(_slot("first_id").alias("slot"))
+    # A filter of fixed size keeps most other texts from being read; what else it lets through finds no partner below.
+    marks = wanted.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    filled = np.zeros(FILTER_BITS + 32768, bool)
+    for mark in marks:
+        at = (mark["bucket"] - 1) * 32768 + 1 if mark["bucket"] else 0
+        bits = np.unpackbits(np.frombuffer(bytes(mark["bits"]), np.uint8), bitorder="little").astype(bool)
+        filled[at : at + len(bits)] |= bits
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(filled))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            values, starts = shingle_sets(*utf8(block.column("text")), width)
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), _lists(values, starts)], ["doc_id", "elements"])
+        open_slots = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            for block in blocks(iter([batch.filter(pa.array(open_slots[batch.column("slot").to_numpy()]))]), "text"):
+                values, starts = shingle_sets(*utf8(block.column("text")), width)
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(values, starts)), _lists(values, starts)], ["set_id", "elements"])
 
     def verify(group: pa.Table) -> pa.Table:
         a, b = [], []
-        group = group.sort_by([("hub", "ascending"), ("part", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+        group = group.sort_by([("hub", "ascending"), ("part", "ascending"), ("set_id", "ascending")]).combine_chunks()
         hub, part = group["hub"].to_numpy(), group["part"].to_numpy()
         edges = np.flatnonzero(np.concatenate(([True], (hub[1:] != hub[:-1]) | (part[1:] != part[:-1]), [True])))
         for start, end in zip(edges, edges[1:], strict=False):
             own = group.slice(start, end - start)
-            ids, elements = own["doc_id"].to_numpy(), own["elements"].combine_chunks()
+            ids, elements = own["set_id"].to_numpy(), own["elements"].combine_chunks()
             for one, other in linked(elements.flatten().to_numpy().view(np.uint64), np.concatenate(([0], np.cumsum(elements.value_lengths()))), percent):
                 a.append(ids[one])
                 b.append(ids[other])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    wanted = stars.select("doc_id").distinct()
-    elements = texts.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, elements array<long>")
+    elements = texts.where("text is not null").select("text", _slot("doc_id").alias("slot")).mapInArrow(sets, "set_id long, elements array<long>")
     # Large groups are cut in parts, and every two parts meet once.
     size = stars.groupBy("hub").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    tasks = max(1, stars.count() // PART)
-    own = F.when(F.col("parts") == 1, 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    tasks = 1 + stars.count() // TASK_SETS
+    own = F.when(F.col("parts") == 1, 0).otherwise(F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
     placed = stars.join(size, "hub").withColumn("own", own)
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    pairs = placed.select("hub", "doc_id", "own", "parts", other)
+    pairs = placed.select("hub", "set_id", "own", "parts", other)
     meets = (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).cast("long")
-    rows = pairs.select("hub", "doc_id", meets.alias("part")).distinct()
-    dealt = rows.join(elements, "doc_id").withColumn("task", F.pmod(F.xxhash64("hub", "part"), F.lit(tasks)))
+    rows = pairs.select("hub", "set_id", meets.alias("part")).distinct()
+    dealt = rows.join(elements, "set_id").withColumn("task", F.pmod(F.xxhash64("hub", "part"), F.lit(tasks)))
     return dealt.groupBy("task").applyInArrow(verify, "a long, b long")
 
 
