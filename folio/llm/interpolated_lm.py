@@ -27,7 +27,7 @@ from folio.llm.words import blocks, mix, utf8, words
 #: The hash that stands for the end of a text, which is also what comes before its first word.
 END = np.uint64(0x5EED0FE4D0F7E875)
 #: Distinct words and pairs that one task adds up, about.
-RANGE_KEYS = 1_000_000
+RANGE_KEYS = 500_000
 #: One training document in so many is kept from the counts to learn the weights.
 TUNE_FOLDS = 16
 #: Steps for each doubling when ratios of chances are counted for the weights.
@@ -77,9 +77,14 @@ class Shard:
         return out
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted distinct hashes of each token and the one before it, and each token's place there."""
+        """Sorted distinct hashes of each token and the one before it, and each token's place there.
+
+        Pairs are many and keep 48 bits of their hash: of a hundred million pairs, some thirty
+        share a count with another.
+        """
         hashes = self.vocabulary
-        return np.unique(mix(hashes[self.before()] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.tokens]), return_inverse=True)
+        both = mix(hashes[self.before()] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.tokens])
+        return np.unique(both & ~np.uint64(0xFFFF), return_inverse=True)
 
     def counted(self) -> np.ndarray:
         """Whether each token is in a training document."""
@@ -123,8 +128,8 @@ def _totals(shards: DataFrame, ranges: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                shard = Shard.of(row)
+            for at in range(batch.num_rows):  # one at a time: a shard takes megabytes
+                shard = Shard.of(batch.slice(at, 1).to_pylist()[0])
                 rows, counted = [], shard.counted()
                 for size, (keys, place) in ((1, (shard.vocabulary, shard.tokens)), (2, shard.pairs())):
                     counts = np.bincount(place[counted], minlength=len(keys)).astype(np.uint32)

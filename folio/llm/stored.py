@@ -14,5 +14,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     executor costs a few tasks, and costly columns are computed once.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
