@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.fm_index import FmIndex
-from folio.llm.words import ALPHANUMERIC, Words, blocks, utf8, words
+from folio.llm.words import ALPHANUMERIC, Words, blocks, column, utf8, words
 
 #: Benchmark text that is searched for in one pass over the documents; more takes more passes.
 PASS_CHARS = 8_000_000
@@ -85,7 +85,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, pass_
     small letters. A passage is ``window`` consecutive words of an item, or a whole item
     that has fewer. Texts and items without words, or null, match nothing.
 
-    Returns a row for each document: row (struct of its columns), text, n_words, n_hit
+    Returns a row for each document: row (struct of its columns), n_words, n_hit
     (words inside any passage), spans (merged places of these words, as byte positions in
     the UTF-8 text) and items (distinct ids of the items found, as strings, unordered).
 
@@ -95,7 +95,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, pass_
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + size // pass_chars
     out = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("text").cast("string").alias("text"),
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
         F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"),
     )
@@ -114,7 +114,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, pass_
 
 
 def _search_shard(shard: pa.RecordBatch, wanted: Passages) -> pa.RecordBatch:
-    data, offsets = utf8(shard.column("text"))
+    data, offsets = utf8(column(shard, "text"))
     found = words(data, offsets, ALPHANUMERIC)
     place, passage = occurrences(found, wanted)
     depth = np.bincount(place, minlength=len(found.hashes) + 1) - np.bincount(
@@ -139,7 +139,8 @@ def _search_shard(shard: pa.RecordBatch, wanted: Passages) -> pa.RecordBatch:
             starts = found.start[first:last] - base
             n_hit[text] = sum(int(np.searchsorted(starts, s["end"]) - np.searchsorted(starts, s["start"])) for s in spans[text])
         items = [sorted(set(x)) for x in items]
-    columns = {name: shard.column(name) for name in ("row", "text")} | {
+    columns = {
+        "row": shard.column("row"),
         "n_words": pa.array(np.diff(found.first), pa.int64()), "n_hit": pa.array(n_hit, pa.int64()),
         "spans": pa.array(spans, shard.schema.field("spans").type), "items": pa.array(items, shard.schema.field("items").type),
     }
@@ -174,16 +175,18 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            fields = batch.schema.field("row").type
+            values = dict(zip((f.name for f in fields), batch.column("row").flatten(), strict=True))
+            texts = values["text"].to_pylist()
             for i, spans in enumerate(batch.column("spans").to_pylist()):
                 if spans:
                     raw = texts[i].encode()
                     ends = [0, *(s["end"] for s in spans)], [*(s["start"] for s in spans), len(raw)]
                     texts[i] = b"".join(raw[a:b] for a, b in zip(*ends, strict=True)).decode()
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), batch.column("n_hit")], ["row", "text", "n_hit"])
+            values["text"] = pa.array(texts, fields.field("text").type)
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(list(values.values()), fields=list(fields)), batch.column("n_hit")], ["row", "n_hit"])
 
-    schema = found.select("row", "text", "n_hit").schema
-    kept = found.select("row", "text", "spans", "n_hit").mapInArrow(cut, schema)
-    kept = kept.where((F.col("n_hit") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
-    new = {"text": F.col("text"), "n_chars": F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")}
-    return kept.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])
+    kept = found.select("row", "spans", "n_hit").mapInArrow(cut, found.select("row", "n_hit").schema)
+    kept = kept.where((F.col("n_hit") == 0) | F.col("row.text").rlike(r"[\p{L}\p{N}]"))
+    length = F.when(F.col("n_hit") > 0, F.length("row.text")).otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None
+    return kept.select(*[(length if c == "n_chars" else F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])

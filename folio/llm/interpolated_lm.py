@@ -26,6 +26,8 @@ from folio.llm.words import blocks, mix, utf8, words
 
 #: The hash that stands for the end of a text, which is also what comes before its first word.
 END = np.uint64(0x5EED0FE4D0F7E875)
+#: Text in a shard, at most but for single longer documents.
+SHARD_BYTES = 4_000_000
 #: Distinct words and pairs that one task adds up, about.
 RANGE_KEYS = 500_000
 #: One training document in so many is kept from the counts to learn the weights.
@@ -94,7 +96,7 @@ class Shard:
 def _shards(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", SHARD_BYTES):
             for tune in (False, True):
                 part = block.filter(pa.compute.equal(block.column("tune"), tune))
                 if not part.num_rows:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.words import blocks, utf8
+from folio.llm.words import blocks, column, utf8
 
 SLOTS = 1 << 16
 UNDETERMINED = "und"
@@ -149,12 +149,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    inputs = docs.select(row, F.col("text").cast("string").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    inputs = docs.select(row, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(shared.value.languages, dtype=object)
         for block in blocks(batches, "text"):
-            shares, sure = infer(*utf8(block.column("text")), shared.value, penalty)
+            shares, sure = infer(*utf8(column(block, "text")), shared.value, penalty)
             known = block.column("letters").to_numpy(zero_copy_only=False) & (shares.sum(axis=1) > 0)
             main = shares.argmax(axis=1) if len(names) else np.zeros(len(known), int)
             score = np.where(known, shares.max(axis=1, initial=0) * sure, 0.0)

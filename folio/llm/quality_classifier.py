@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.words import blocks, utf8, words
+from folio.llm.words import blocks, column, utf8, words
 
 #: Kinds of characters whose share of a text counts.
 KINDS = {
@@ -73,11 +73,11 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def document_statistics(docs: DataFrame) -> DataFrame:
     """row (struct of all columns of ``docs``) and features (array of numbers) of its texts; null counts as empty."""
-    inputs = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("text").cast("string").alias("text"))
+    inputs = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            values = statistics(*utf8(block.column("text")))
+            values = statistics(*utf8(column(block, "text")))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * FEATURES, pa.int32()), pa.array(values.ravel(), pa.float64()))
             yield pa.RecordBatch.from_arrays([block.column("row"), lists], ["row", "features"])
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.words import blocks, mix, utf8
+from folio.llm.words import blocks, column, mix, utf8
 
 ALLOW, BLOCK = "allow", "block"
 #: Contexts of up to so many characters; each length has ``SLOTS`` counts in either class.
@@ -114,11 +114,11 @@ def fit_urls(labelled: DataFrame) -> UrlModel:
 def url_scores(urls: DataFrame, model: UrlModel) -> DataFrame:
     """row (struct of all columns) and score: above the model's threshold where ``url`` looks accepted."""
     shared = urls.sparkSession.sparkContext.broadcast(model)
-    inputs = urls.select(F.struct(*[urls[c] for c in urls.columns]).alias("row"), F.col("url").cast("string").alias("url"))
+    inputs = urls.select(F.struct(*[urls[c] for c in urls.columns]).alias("row"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "url", 500_000):
-            yield pa.RecordBatch.from_arrays([block.column("row"), pa.array(_difference(*utf8(block.column("url")), shared.value))], ["row", "score"])
+            yield pa.RecordBatch.from_arrays([block.column("row"), pa.array(_difference(*utf8(column(block, "url")), shared.value))], ["row", "score"])
 
     return inputs.mapInArrow(score, inputs.select("row", F.lit(0.0).alias("score")).schema)
 

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SEGMENT = 1 << 19
+_SEGMENT = 1 << 17
 
 #: Bytes that belong to a word: everything but ASCII white space.
 NON_SPACE = np.ones(256, bool)
@@ -98,13 +99,20 @@ def words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NON_SPACE
     return Words(mix(hashes), start, end, np.searchsorted(start, offsets))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_000_000, max_rows: int = 4000) -> Iterator[pa.RecordBatch]:
+def column(batch: pa.RecordBatch, name: str) -> pa.Array:
+    """A column of the batch, or else the field of that name in its column ``row``."""
+    return batch.column(name) if name in batch.schema.names else pa.compute.struct_field(batch.column("row"), name)
+
+
+def blocks(batches: Iterator[pa.RecordBatch], name: str, max_bytes: int = 2_000_000, max_rows: int = 4000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of one block hold at most ``max_bytes`` bytes, or one text."""
     for batch in batches:
-        sizes = np.cumsum(np.diff(utf8(batch.column(column))[1]))
+        sizes = np.cumsum(np.diff(utf8(column(batch, name))[1]))
         at = 0
         while at < batch.num_rows:
             before = sizes[at - 1] if at else 0
             to = min(at + max_rows, max(at + 1, int(np.searchsorted(sizes, before + max_bytes, "right"))))
             yield batch.slice(at, to - at)
             at = to
+        del batch
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
