@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.packed import cut_ranges, pack, pack_sorted, unpack, unpack_sorted
 from folio.llm.stored import stored
 from folio.llm.words import blocks, mix, utf8, words
 
@@ -38,24 +39,6 @@ STEPS = 4
 SHARD = "shard long, tune boolean, doc_id array<long>, training array<boolean>, ends array<int>, vocabulary binary, tokens binary"
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, highest and lowest bytes apart: the zeros of small numbers then compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
-def _steps(keys: np.ndarray) -> bytes:
-    return pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _keys(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
-
-
 @dataclass
 class Shard:
     """Tokens of some documents, each closed by END, as indices into their sorted distinct hashes."""
@@ -69,7 +52,7 @@ class Shard:
 
     @classmethod
     def of(cls, row: dict) -> Shard:
-        return cls(row["shard"], row["tune"], np.array(row["ends"]), np.array(row["training"], bool), _keys(row["vocabulary"]), unpack(row["tokens"], np.uint32).astype(np.int64))
+        return cls(row["shard"], row["tune"], np.array(row["ends"]), np.array(row["training"], bool), unpack_sorted(row["vocabulary"]), unpack(row["tokens"], np.uint32).astype(np.int64))
 
     def before(self) -> np.ndarray:
         """The token before each token."""
@@ -110,7 +93,7 @@ def _shards(docs: DataFrame) -> DataFrame:
                 vocabulary, tokens = np.unique(hashes, return_inverse=True)
                 yield pa.RecordBatch.from_pylist([{
                     "shard": number, "tune": tune, "doc_id": part.column("doc_id").to_pylist(), "training": part.column("training").to_pylist(),
-                    "ends": ends.tolist(), "vocabulary": _steps(vocabulary), "tokens": pack(tokens.astype(np.uint32)),
+                    "ends": ends.tolist(), "vocabulary": pack_sorted(vocabulary), "tokens": pack(tokens.astype(np.uint32)),
                 }], pa.schema([
                     ("shard", pa.int64()), ("tune", pa.bool_()), ("doc_id", pa.list_(pa.int64())), ("training", pa.list_(pa.bool_())),
                     ("ends", pa.list_(pa.int32())), ("vocabulary", pa.binary()), ("tokens", pa.binary()),
@@ -135,15 +118,13 @@ def _totals(shards: DataFrame, ranges: int) -> DataFrame:
                 rows, counted = [], shard.counted()
                 for size, (keys, place) in ((1, (shard.vocabulary, shard.tokens)), (2, shard.pairs())):
                     counts = np.bincount(place[counted], minlength=len(keys)).astype(np.uint32)
-                    of = _range(keys, ranges)
-                    cuts = np.flatnonzero(np.diff(of, prepend=-1))
-                    for start, end in zip(cuts, [*cuts[1:], len(keys)], strict=True):
-                        rows.append((shard.number, shard.tune, size, int(of[start]), _steps(keys[start:end]), pack(counts[start:end])))
+                    for part, start, end in cut_ranges(keys, ranges):
+                        rows.append((shard.number, shard.tune, size, part, pack_sorted(keys[start:end]), pack(counts[start:end])))
                 kinds = (pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["shard", "tune", "size", "range", "keys", "counts"])
 
     def add(group: pa.Table) -> pa.Table:
-        keys = [_keys(x) for x in group["keys"].to_pylist()]
+        keys = [unpack_sorted(x) for x in group["keys"].to_pylist()]
         ends = np.cumsum([len(k) for k in keys])[:-1]
         counts = np.concatenate([unpack(x, np.uint32) for x in group["counts"].to_pylist()])
         fit = counts * np.repeat(~group["tune"].to_numpy(), [len(k) for k in keys])
@@ -161,10 +142,6 @@ def _totals(shards: DataFrame, ranges: int) -> DataFrame:
     return sent.groupBy("size", "range").applyInArrow(add, "shard long, size int, range int, everywhere binary, fitted binary, distinct long")
 
 
-def _range(keys: np.ndarray, ranges: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-
-
 def _counts(totals: pa.Table, column: str) -> list[np.ndarray]:
     """A shard's totals for words and for pairs, put together from all ranges."""
     totals = totals.sort_by([("size", "ascending"), ("range", "ascending")])

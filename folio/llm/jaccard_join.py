@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.components import connected_components
+from folio.llm.packed import cut_ranges, pack, pack_sorted, unpack, unpack_sorted
 from folio.llm.stored import stored
 from folio.llm.words import blocks, mix, utf8, words
 
 HASH_BITS = np.uint64(52)
 #: Sets of one group that a task compares with each other; larger groups are compared in pairs of parts.
 PART = 4000
+#: Words of sketches that are matched together, about.
+RANGE_KEYS = 1_000_000
 #: Sets that one task checks, about, where groups are small.
 TASK_SETS = 1000
 #: Size of the filter that picks the texts to check.
@@ -126,31 +129,76 @@ def link_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             values, starts = shingle_sets(*utf8(block.column("text")), width)
-            keys, sets = sketch_words(values, starts, percent)
-            order = np.argsort(sets, kind="stable")
-            ends = np.searchsorted(sets[order], np.arange(len(starts)))
-            columns = [block.column("doc_id"), pa.array(np.diff(starts), pa.int64()), pa.array(set_ids(values, starts)), _lists(keys[order], ends)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "keys"])
+            columns = [block.column("doc_id"), pa.array(np.diff(starts), pa.int64()), pa.array(set_ids(values, starts))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
 
-    sketches = stored(texts.mapInArrow(sketch, "doc_id long, n_shingles long, set_id long, keys array<long>"), "set-sketches")
-    filled = sketches.where("n_shingles > 0")
+    sizes = stored(texts.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), "set-sizes")
+    filled = sizes.where("n_shingles > 0")
     classes = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "equal-sets")
-    keyed = filled.select("set_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last").select("key", "hub")
-    # Both sides grow with the documents, so they are merged at any size.
-    stars = stored(keyed.join(shared.hint("merge"), "key").select("hub", "set_id").distinct(), "candidate-groups")
+    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+    ranges = 1 + allowed_difference(4 * total, percent) // RANGE_KEYS
+    stars = stored(_candidates(texts, percent, width, ranges).distinct(), "candidate-groups")
     groups = connected_components(_verified_links(texts, stars, classes, percent, width))
     members = classes.join(groups, classes.set_id == groups.node)
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = members.join(smallest, "component").select("set_id", "component_id")
     named = classes.join(named, "set_id", "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
-    out = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")).join(named, "set_id", "left")
+    out = sizes.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")).join(named, "set_id", "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _candidates(texts: DataFrame, percent: int, width: int, ranges: int) -> DataFrame:
+    """Groups (hub, set_id) of different sets that share a word of their sketches; the hub is in its group.
+
+    Sketch words are sent by ranges, sorted and packed. A range is read in a stream that
+    remembers one set for each word, so a word that very many sets share takes no memory.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text", 4_000_000):
+            values, starts = shingle_sets(*utf8(block.column("text")), width)
+            ids = set_ids(values, starts)
+            keys, sets = sketch_words(values, starts, percent)
+            first = np.zeros(len(ids), bool)
+            first[np.unique(ids, return_index=True)[1]] = True  # equal sets are sent once
+            keys, sets = keys[first[sets]], sets[first[sets]]
+            order = np.argsort(keys)
+            keys, sets, rows = keys[order], sets[order], []
+            for part, start, end in cut_ranges(keys, ranges):
+                own, place = np.unique(sets[start:end], return_inverse=True)
+                rows.append((part, pack_sorted(keys[start:end]), pack(place.astype(np.uint16)), pack(ids[own])))
+            if rows:
+                kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["range", "keys", "place", "sets"])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, known, hubs = -1, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            parts = batch.column("range").to_numpy()
+            edges = np.flatnonzero(np.diff(parts, prepend=-1))
+            for start, end in zip(edges, [*edges[1:], len(parts)], strict=True):
+                if parts[start] != current:
+                    current, known, hubs = parts[start], known[:0], hubs[:0]
+                rows = batch.slice(start, end - start).to_pylist()
+                keys = np.concatenate([known, *(unpack_sorted(r["keys"]) for r in rows)])
+                sets = np.concatenate([hubs, *(unpack(r["sets"], np.int64)[unpack(r["place"], np.uint16)] for r in rows)])
+                order = np.argsort(keys, kind="stable")  # a remembered set stays first
+                keys, sets = keys[order], sets[order]
+                new = np.concatenate(([True], keys[1:] != keys[:-1]))
+                known, hubs = keys[new], sets[new]
+                hub = hubs[np.cumsum(new) - 1]
+                other = hub != sets
+                pairs = np.unique(np.stack([hub[other], sets[other]]), axis=1)
+                alone = np.unique(pairs[0])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([pairs[0], alone])), pa.array(np.concatenate([pairs[1], alone]))], ["hub", "set_id"])
+
+    sent = texts.mapInArrow(send, "range int, keys binary, place binary, sets binary")
+    return sent.repartition("range").sortWithinPartitions("range").mapInArrow(match, "hub long, set_id long")
+
+
 def _slot(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
 
