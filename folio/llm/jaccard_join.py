@@ -25,6 +25,8 @@ from folio.llm.words import blocks, mix, utf8, words
 HASH_BITS = np.uint64(52)
 #: Sets of one group that a task compares with each other; larger groups are compared in pairs of parts.
 PART = 4000
+#: Texts looked at to find sequences that very many texts share.
+SAMPLE = 20_000
 #: Words of sketches that are matched together, about.
 RANGE_KEYS = 1_000_000
 #: Sets that one task checks, about, where groups are small.
@@ -68,14 +70,17 @@ def band_edges(largest: int, percent: int) -> np.ndarray:
     return np.array(edges)
 
 
-def sketch_words(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def sketch_words(values: np.ndarray, starts: np.ndarray, percent: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of each set: the words of its sketches, and which set each belongs to.
 
+    ``sizes`` are those of the whole sets. ``values`` may leave out elements, the same of all
+    sets: this can only make two sets differ less.
+
     A set has a sketch for its own band, and one for the next if it can be linked to larger
     sets there. Sketches have some words to spare, so that empty words need no key unless a
     set has more of them than that.
     """
-    sizes = np.diff(starts)
+    held = np.diff(starts)
     edges = band_edges(int(sizes.max(initial=0)), percent)
     own = np.searchsorted(edges, sizes, "right") - 1
     upper = np.append(edges, edges[-1] * 2 + 2)
@@ -90,12 +95,12 @@ def sketch_words(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[
         most = allowed_difference(2 * top, percent)
         spare = 2 + most // 8
         length = (most + 1 + spare).astype(np.uint64)
-        element = np.repeat(use, sizes)
-        member = np.repeat(np.arange(len(chosen)), sizes[chosen])
+        element = np.repeat(use, held)
+        member = np.repeat(np.arange(len(chosen)), held[chosen])
         value = values[element]
         slot = ((value >> np.uint64(20)) * length[member]) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate(([True], (slot[1:] != slot[:-1]) | (member[1:] != member[:-1]))))
-        word = np.bitwise_xor.reduceat(mix(value + np.uint64(1)), first)
+        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(slot)), bool), (slot[1:] != slot[:-1]) | (member[1:] != member[:-1]))))
+        word = np.bitwise_xor.reduceat(mix(value + np.uint64(1)), first) if len(first) else value
         seed = mix((band.astype(np.uint64) << np.uint64(40)) + np.uint64(11))
         keys.append(mix(mix(word + slot[first]) ^ seed[member[first]]))
         sets.append(chosen[member[first]])
@@ -140,7 +145,8 @@ def link_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     classes = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "equal-sets")
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     ranges = 1 + allowed_difference(4 * total, percent) // RANGE_KEYS
-    stars = stored(_candidates(texts, percent, width, ranges).distinct(), "candidate-groups")
+    stars = _candidates(texts, percent, width, ranges, frequent_shingles(texts, width, sizes.count())).distinct()
+    stars = stored(_merged_groups(_merged_groups(stored(stars, "sketch-groups"))), "candidate-groups")
     groups = connected_components(_verified_links(texts, stars, classes, percent, width))
     members = classes.join(groups, classes.set_id == groups.node)
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -150,18 +156,49 @@ def link_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _candidates(texts: DataFrame, percent: int, width: int, ranges: int) -> DataFrame:
+def frequent_shingles(texts: DataFrame, width: int, count: int) -> np.ndarray:
+    """Hashes of sequences that a thousandth of a sample of ``SAMPLE`` texts has, or more.
+
+    Sketches leave them out, so that texts are not compared for a line that very many
+    share. Any choice gives the same links; a thousandth bounds the number.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            found, n = np.unique(shingle_sets(*utf8(block.column("text")), width)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["value", "n"])
+
+    share = min(1.0, SAMPLE / max(count, 1))
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    least = max(8, int(share * count) // 1000)
+    frequent = sample.mapInArrow(find, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return np.sort(frequent.select("value").toArrow()["value"].to_numpy().view(np.uint64))
+
+
+def _merged_groups(stars: DataFrame) -> DataFrame:
+    """Put groups whose hub is also in a group with a smaller hub into that one: most sets are then in one group."""
+    top = stars.groupBy(F.col("set_id").alias("hub")).agg(F.min("hub").alias("top"))
+    return stars.join(top, "hub").select(F.col("top").alias("hub"), "set_id").distinct()
+
+
+def _candidates(texts: DataFrame, percent: int, width: int, ranges: int, frequent: np.ndarray) -> DataFrame:
     """Groups (hub, set_id) of different sets that share a word of their sketches; the hub is in its group.
 
     Sketch words are sent by ranges, sorted and packed. A range is read in a stream that
     remembers one set for each word, so a word that very many sets share takes no memory.
     """
 
+    left_out = texts.sparkSession.sparkContext.broadcast(frequent)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", 4_000_000):
             values, starts = shingle_sets(*utf8(block.column("text")), width)
             ids = set_ids(values, starts)
-            keys, sets = sketch_words(values, starts, percent)
+            rare = np.ones(len(values), bool)
+            if len(left_out.value):
+                at = np.minimum(np.searchsorted(left_out.value, values), len(left_out.value) - 1)
+                rare = left_out.value[at] != values
+            keys, sets = sketch_words(values[rare], np.concatenate(([0], np.cumsum(rare)))[starts], percent, np.diff(starts))
             first = np.zeros(len(ids), bool)
             first[np.unique(ids, return_index=True)[1]] = True  # equal sets are sent once
             keys, sets = keys[first[sets]], sets[first[sets]]
