@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000).cast("decimal(10,0)")).cast("decimal(18,6)")
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=seconds)
 
 
 def utc_date_string(ts: Column) -> Column:

@@ -26,36 +26,14 @@ GRAM = 3
 # Number of salt buckets used to spread one request's matches before its top-k.
 TOPK_SALT = 32
 
-# Request tables up to this many rows are broadcast to the document side. The bound is
-# checked by counting the requests; larger request tables are joined by shuffle.
-BROADCAST_REQUEST_ROWS = 200_000
-
-
-# Up to this many requests, documents are matched by evaluating every request's
-# predicate on each document (a broadcast of the few requests), without an index.
-SCAN_REQUEST_ROWS = 64
-
-
-def few_requests(requests: DataFrame) -> bool:
-    """Whether a request table is small enough to test every request on each document."""
-    return requests.limit(SCAN_REQUEST_ROWS + 1).count() <= SCAN_REQUEST_ROWS
-
-
-def request_side(requests: DataFrame):
-    """A marker for frames with one row per request: broadcast when the request table is small.
-
-    Counting the request table is one cheap job; the result decides between a broadcast
-    (the documents are streamed past the requests, never shuffled) and a shuffle join.
-    """
-    if requests.count() <= BROADCAST_REQUEST_ROWS:
-        return F.broadcast
-    return lambda df: df
+# Stands between the fields of a document's text: no request holds it, so none matches across fields.
+FIELD_END = "\u0000"
 
 
 def _grams(text: Column, k: int) -> Column:
     # Overlapping k-character windows in one regex pass (a zero-width lookahead per position);
-    # newlines separate fields and never belong to a gram.
-    return F.regexp_extract_all(text, F.lit(f"(?=([^\\n]{{{k}}}))"), 1)
+    # the character between fields never belongs to a gram.
+    return F.regexp_extract_all(text, F.lit(f"(?=([^\\x00]{{{k}}}))"), 1)
 
 
 def fragment_grams(fragment: Column) -> Column:
@@ -65,9 +43,9 @@ def fragment_grams(fragment: Column) -> Column:
     )
 
 
-def trigram_index(docs: DataFrame, doc_key: str, doc_text: str) -> DataFrame:
-    """(gram, doc_key) for every distinct trigram of every document's folded text."""
-    return docs.select(F.explode(F.array_distinct(_grams(F.col(doc_text), GRAM))).alias("gram"), doc_key)
+def trigram_index(docs: DataFrame, doc_key: str, doc_text: str, size: int = GRAM) -> DataFrame:
+    """(gram, doc_key) for every distinct gram of ``size`` characters of every document's folded text."""
+    return docs.select(F.explode(F.array_distinct(_grams(F.col(doc_text), size))).alias("gram"), doc_key)
 
 
 def write_trigram_index(index: DataFrame, path: str, partitions: int) -> str:
@@ -83,7 +61,7 @@ def write_trigram_index(index: DataFrame, path: str, partitions: int) -> str:
 
 
 def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: DataFrame, req_key: str,
-                    fragments: str, side=None, index: DataFrame | None = None) -> DataFrame:
+                    fragments: str, index: DataFrame | None = None) -> DataFrame:
     """(req_key, doc_key) pairs whose document contains the request's rarest gram.
 
     ``docs`` has a folded text column; ``requests`` has an array of folded fragments.
@@ -93,9 +71,8 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
     semantics handle those separately.
 
     Documents are indexed by trigrams only, on the fly or from a prebuilt ``index``
-    (see ``trigram_index``). Fragments shorter than three characters
-    are looked up directly: their distinct values are bounded by the alphabet (one or
-    two characters), so that set is broadcast and tested with ``contains``.
+    (see ``trigram_index``). Where requests have fragments of one or two characters,
+    documents are indexed by grams of that size too.
     """
     req_grams = (
         requests.select(req_key, F.explode(F.col(fragments)).alias("_frag"))
@@ -105,13 +82,14 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
     )
     needed = req_grams.select("gram").distinct()
     long_grams = needed.where(F.length("gram") >= GRAM)
-    short_grams = needed.where(F.length("gram") < GRAM)
     source = index if index is not None else trigram_index(docs, doc_key, doc_text)
     tri = source.select(doc_key, "gram").join(long_grams, "gram", "left_semi")
     doc_grams = tri
-    if not short_grams.isEmpty():
-        short = docs.join(F.broadcast(short_grams), F.col(doc_text).contains(F.col("gram"))).select(doc_key, "gram")
-        doc_grams = tri.unionByName(short)
+    for size in range(1, GRAM):
+        short = needed.where(F.length("gram") == size)
+        if not short.isEmpty():
+            found = trigram_index(docs, doc_key, doc_text, size).select(doc_key, "gram")
+            doc_grams = doc_grams.unionByName(found.join(short, "gram", "left_semi"))
     # Gram counts aggregate partially before their shuffle; the chosen grams (one per
     # request) are small, so the candidate join streams the document grams past them.
     freq = doc_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
@@ -122,8 +100,7 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
         .agg(F.min("_c").alias("_c"))
         .select(req_key, F.col("_c.g").alias("gram"))
     )
-    side = side or request_side(requests)
-    return doc_grams.join(side(choice), "gram").select(req_key, doc_key)
+    return doc_grams.join(choice, "gram").select(req_key, doc_key)
 
 
 def top_per_request(matches: DataFrame, req_key: str, limit: str, order: list[Column], salt_key: str) -> DataFrame:

@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 from folio.config import DEFAULT_TOPIC_LIMIT, as_of_literal
 from folio.functions.text import WHITE_SPACE, fold_case, strip_ws
 from folio.operators.quality import with_quality
-from folio.operators.textmatch import candidate_pairs, few_requests, request_side, top_per_request, trigram_index
+from folio.operators.textmatch import FIELD_END, candidate_pairs, top_per_request, trigram_index
 
 
 def topic_text(papers: DataFrame) -> Column:
-    """Folded searchable text of a paper; fields are joined by newlines, which no term contains."""
+    """Folded searchable text of a paper, its fields kept apart so that nothing matches across two of them."""
     return fold_case(
         F.concat_ws(
-            "\n",
+            FIELD_END,
             F.coalesce(F.col("title"), F.lit("")),
             F.coalesce(F.col("abstract"), F.lit("")),
             F.coalesce(F.col("comments"), F.lit("")),
             F.coalesce(F.col("journal_ref"), F.lit("")),
-            F.array_join(F.coalesce(F.col("authors"), F.array().cast("array<string>")), "\n"),
-            F.array_join(F.coalesce(F.col("categories"), F.array().cast("array<string>")), "\n"),
+            F.array_join(F.coalesce(F.col("authors"), F.array().cast("array<string>")), FIELD_END),
+            F.array_join(F.coalesce(F.col("categories"), F.array().cast("array<string>")), FIELD_END),
         )
     )
 
@@ -41,24 +41,23 @@ def query_terms(query: Column) -> Column:
 
 
 def match_topics(papers: DataFrame, requests: DataFrame, req_key: str, terms: str, key: str = "id",
-                 carry=(), index: DataFrame | None = None) -> DataFrame:
+                 carry=(), index: DataFrame | None = None, scan: bool = False) -> DataFrame:
     """(req_key, key, *carry) for every paper containing all of the request's terms.
 
-    ``carry`` names paper columns to return with each match. With a handful of
-    requests the match is one narrow pass over the papers; otherwise it goes through
-    the trigram index and the carried columns are joined back by ``key``.
+    ``carry`` names paper columns to return with each match. Matches are found through the
+    trigram index and the carried columns joined back by ``key``. With ``scan``, every
+    request is tested on every paper instead, in one pass: for short lists that people
+    keep, such as saved presets. Both ways give the same rows.
     """
     carry = [c for c in carry if c != key]
     docs = papers.select(key, *carry, topic_text(papers).alias("_text"))
     reqs = requests.select(req_key, terms)
     every_term = F.forall(F.col(terms), lambda t: F.col("_text").contains(t))
-    if few_requests(reqs):
-        # A handful of requests (saved presets, say) is tested on each document in one pass.
-        return docs.join(F.broadcast(reqs), every_term).select(req_key, key, *carry)
-    side = request_side(reqs)
+    if scan:
+        return docs.join(reqs, every_term).select(req_key, key, *carry)
     slim = docs.select(key, "_text")
-    cands = candidate_pairs(slim, key, "_text", reqs, req_key, terms, side, index)
-    verified = cands.join(slim, key).join(side(reqs), req_key).where(every_term).select(req_key, key)
+    cands = candidate_pairs(slim, key, "_text", reqs, req_key, terms, index)
+    verified = cands.join(slim, key).join(reqs, req_key).where(every_term).select(req_key, key)
     if carry:
         verified = verified.join(papers.select(key, *carry), key)
     return verified.select(req_key, key, *carry)
@@ -82,7 +81,7 @@ def topic_search(papers: DataFrame, queries: DataFrame, index: DataFrame | None
     ).where(F.size("_terms") > 0)
     matches = match_topics(papers, reqs, "query_id", "_terms", index=index)
     enriched = matches.join(papers.select("id", "updated_at"), "id").join(
-        request_side(reqs)(reqs.select("query_id", "_limit")), "query_id"
+        reqs.select("query_id", "_limit"), "query_id"
     )
     ranked = top_per_request(enriched, "query_id", "_limit", [F.desc("updated_at"), F.asc("id")], "id")
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "id")
@@ -93,7 +92,7 @@ def _age_ok(updated_at: Column, max_age_days: Column, as_of) -> Column:
     return (max_age_days <= 0) | F.coalesce(updated_at > cutoff, F.lit(False))
 
 
-def preset_matches(papers: DataFrame, presets: DataFrame, as_of=None, key: str = "id") -> DataFrame:
+def preset_matches(papers: DataFrame, presets: DataFrame, as_of=None, key: str = "id", scan: bool = True) -> DataFrame:
     """All (preset, paper) query matches with the paper's score and the preset's limits checked.
 
     Columns: name, the paper ``key``, score, score_details, recent (age limit met) and
@@ -105,10 +104,8 @@ def preset_matches(papers: DataFrame, presets: DataFrame, as_of=None, key: str =
     cols = [key] if key == "id" else [key, "id"]
     scored = with_quality(papers.select(*cols, *[c for c in papers.columns if c not in cols]))
     carry = ["updated_at", "gate_passed", "score", "score_details"]
-    matches = match_topics(scored, reqs, "name", "_terms", key=key, carry=carry)
-    limits = F.broadcast(reqs.select("name", "min_score", "max_age_days")) if few_requests(reqs) else reqs.select(
-        "name", "min_score", "max_age_days")
-    j = matches.join(limits, "name")
+    matches = match_topics(scored, reqs, "name", "_terms", key=key, carry=carry, scan=scan)
+    j = matches.join(reqs.select("name", "min_score", "max_age_days"), "name")
     recent = _age_ok(F.col("updated_at"), F.col("max_age_days"), as_of)
     kept = recent & F.col("gate_passed") & (F.col("score") >= F.col("min_score"))
     return j.select("name", key, "score", "score_details", recent.alias("recent"), kept.alias("kept"))
@@ -134,7 +131,7 @@ def preset_match_counts(papers: DataFrame, presets: DataFrame, as_of=None) -> Da
     )
 
 
-def preset_keyword_matches(papers: DataFrame, presets: DataFrame, as_of=None) -> DataFrame:
+def preset_keyword_matches(papers: DataFrame, presets: DataFrame, as_of=None, scan: bool = True) -> DataFrame:
     """Papers matching any keyword phrase of a preset, with the preset's limits; phrases listed in order."""
     phrases = presets.select("name", "min_score", "max_age_days", F.posexplode("keywords").alias("_i", "_phrase"))
     phrases = phrases.where(F.col("_phrase").isNotNull() & (F.col("_phrase") != "")).select(
@@ -144,13 +141,12 @@ def preset_keyword_matches(papers: DataFrame, presets: DataFrame, as_of=None) ->
     )
     scored = with_quality(papers).select("id", "updated_at", "gate_passed", "score", topic_text(papers).alias("_text"))
     occurs = F.col("_text").contains(F.col("_frag")[0])
-    if few_requests(phrases):
-        pairs = scored.join(F.broadcast(phrases), occurs)
+    if scan:
+        pairs = scored.join(phrases, occurs)
     else:
-        side = request_side(phrases)
         slim = scored.select("id", "_text")
-        cands = candidate_pairs(slim, "id", "_text", phrases.select("_pk", "_frag"), "_pk", "_frag", side)
-        pairs = cands.join(scored, "id").join(side(phrases), "_pk").where(occurs)
+        cands = candidate_pairs(slim, "id", "_text", phrases.select("_pk", "_frag"), "_pk", "_frag")
+        pairs = cands.join(scored, "id").join(phrases, "_pk").where(occurs)
     kept = (
         _age_ok(F.col("updated_at"), F.col("max_age_days"), as_of)
         & F.col("gate_passed")

@@ -43,13 +43,27 @@ REJECT_REASONS = ["http_status", "no_body", "malformed", "bad_time"]
 
 def parse_rfc3339(text: Column) -> Column:
     """Instant of an RFC 3339 date-time; NULL when the text is not one (bare or impossible dates)."""
-    return F.when(text.rlike(RFC3339), F.try_to_timestamp(text, F.lit(RFC3339_FORMAT)))
+    held = F.regexp_replace(text, r"(\.[0-9]{9})[0-9]+", "$1")  # more digits than a format can name
+    return F.when(text.rlike(RFC3339), F.try_to_timestamp(held, F.lit(RFC3339_FORMAT)))
 
 
-def _times_valid(body: Column) -> Column:
-    texts = F.regexp_extract_all(body, F.lit(TIME_ELEMENT), 1)
+def _markup(body: Column) -> Column:
+    """A document's elements and text: without comments and instructions, CDATA as plain text."""
+    bare = F.regexp_replace(body, r"(?s)<!--.*?-->|<\?.*?\?>", "")
+    return F.regexp_replace(F.regexp_replace(bare, r"<!\[CDATA\[([^<\]]*)\]\]>", "$1"), r"(?s)<!\[CDATA\[.*?\]\]>", "")
+
+
+def _one_root(markup: Column) -> Column:
+    """Whether nothing but white space follows the end of the first element."""
+    root = F.regexp_extract(markup, r"<([A-Za-z_][\w.:\-]*)", 1)
+    rest = F.regexp_replace(markup, F.concat(F.lit("(?s)^.*?</"), root, F.lit(r"\s*>")), F.lit(""))
+    return (F.trim(F.regexp_replace(rest, r"\s+", " ")) == "") | markup.rlike(r"(?s)^[^<]*(<![^>]*>\s*)?<[^>]*/>\s*$")
+
+
+def _times_valid(markup: Column) -> Column:
+    texts = F.regexp_extract_all(markup, F.lit(TIME_ELEMENT), 1)
     all_valid = F.forall(texts, lambda t: parse_rfc3339(t).isNotNull())
-    return all_valid & ~body.rlike(EMPTY_TIME_ELEMENT)
+    return all_valid & ~markup.rlike(EMPTY_TIME_ELEMENT)
 
 
 def decode_bodies(df: DataFrame, body: str = "body", status: str | None = "http_status") -> DataFrame:
@@ -62,8 +76,8 @@ def decode_bodies(df: DataFrame, body: str = "body", status: str | None = "http_
         reason = reason.when(F.coalesce(F.col(status) != 200, F.lit(True)), F.lit("http_status"))
     reason = (
         reason.when(b.isNull(), F.lit("no_body"))
-        .when(F.col("_doc._corrupt_record").isNotNull(), F.lit("malformed"))
-        .when(~_times_valid(b), F.lit("bad_time"))
+        .when(F.col("_doc._corrupt_record").isNotNull() | ~_one_root(_markup(b)), F.lit("malformed"))
+        .when(~_times_valid(_markup(b)), F.lit("bad_time"))
     )
     return out.withColumn("reject_reason", reason)
 

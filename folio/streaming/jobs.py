@@ -17,8 +17,8 @@ from folio.plans.curation import curate_feeds, curation_funnel, sync_raw_entries
 from folio.schema import STORED_COLUMNS
 from folio.streaming.store import EpochLog, VersionedTable
 
-# How long a stream may run before it is treated as stuck.
-STREAM_TIMEOUT_SECONDS = 3600
+# When a micro-batch was first planned; Spark keeps this value if the batch is repeated.
+ARRIVED = "_arrived"
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,28 +43,32 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def run_to_completion(stream: DataFrame, handler, checkpoint: str, timeout: int = STREAM_TIMEOUT_SECONDS) -> None:
+def run_to_completion(stream: DataFrame, handler, checkpoint: str, timeout: float | None = None) -> None:
     """Process everything available now through ``handler(df, epoch)``, then stop.
 
     Progress lives in ``checkpoint``: a rerun skips what was done, and a micro-batch
-    interrupted before its commit is replayed with the same epoch.
+    interrupted before its commit is replayed with the same epoch. ``timeout`` (seconds)
+    ends a stream that takes longer with an error; without it a stream may run on.
     """
     q = (
-        stream.writeStream.foreachBatch(handler)
+        stream.withColumn(ARRIVED, F.current_timestamp()).writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    finished = q.awaitTermination(timeout)
-    if not finished:
+    if timeout is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout):
         q.stop()
         raise TimeoutError(f"stream did not finish within {timeout} s")
     if q.exception() is not None:
         raise q.exception()
 
 
-def _batch_time():
-    return F.current_timestamp()
+def _batch_time(df: DataFrame):
+    """The time of a micro-batch, the same when it is repeated."""
+    first = df.select(F.unix_micros(ARRIVED)).first()
+    return F.timestamp_micros(F.lit(first[0])) if first else F.current_timestamp()
 
 
 def upsert_entry_stream(spark: SparkSession, entries: DataFrame, base: DataFrame, root: str) -> VersionedTable:
@@ -78,7 +82,7 @@ def upsert_entry_stream(spark: SparkSession, entries: DataFrame, base: DataFrame
 
     def handle(df: DataFrame, epoch: int) -> None:
         prev = table.read(epoch - 1)
-        merged = merge_ordered(prev, normalize_entries(df), ("batch_id", "position"), as_of=_batch_time())
+        merged = merge_ordered(prev, normalize_entries(df), ("batch_id", "position"), as_of=_batch_time(df))
         table.write(merged, epoch)
 
     run_to_completion(entries, handle, os.path.join(root, "checkpoint"))
@@ -97,7 +101,7 @@ def incremental_sync(spark: SparkSession, fetches: DataFrame, base: DataFrame, r
     def handle(df: DataFrame, epoch: int) -> None:
         prev = table.read(epoch - 1)
         incoming = sync_raw_entries(df)
-        merged = merge_ordered(prev, incoming, ("fetch_id", "position"), as_of=_batch_time())
+        merged = merge_ordered(prev, incoming, ("fetch_id", "position"), as_of=_batch_time(df))
         table.write(merged, epoch)
         stats = upsert_stats(prev, incoming)
         queries = df.agg(F.array_join(F.array_sort(F.collect_set("query")), "; ").alias("query"))
@@ -108,8 +112,8 @@ def incremental_sync(spark: SparkSession, fetches: DataFrame, base: DataFrame, r
             F.col("papers_fetched").cast("int"),
             F.col("papers_new").cast("int"),
             F.col("papers_updated").cast("int"),
-            _batch_time().alias("started_at"),
-            _batch_time().alias("completed_at"),
+            _batch_time(df).alias("started_at"),
+            _batch_time(df).alias("completed_at"),
             F.lit("completed").alias("status"),
         )
         log.write(row, epoch)
@@ -135,7 +139,7 @@ def curate_stream(spark: SparkSession, fetches: DataFrame, base: DataFrame, root
             kept_log.write(kept, epoch)
             funnel_log.write(curation_funnel(df, as_of, max_age_days, min_score), epoch)
             curated = kept_log.read().where(F.col("epoch") == epoch).drop("epoch")
-            merged = merge_ordered(table.read(epoch - 1), curated, ("fetch_id", "position"), as_of=_batch_time())
+            merged = merge_ordered(table.read(epoch - 1), curated, ("fetch_id", "position"), as_of=_batch_time(df))
             table.write(merged, epoch)
         finally:
             df.unpersist()
@@ -169,9 +173,7 @@ def validation_count_stream(spark: SparkSession, entries: DataFrame, root: str)
         .trigger(availableNow=True)
         .start()
     )
-    if not q.awaitTermination(STREAM_TIMEOUT_SECONDS):
-        q.stop()
-        raise TimeoutError("validation count stream did not finish")
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return out
@@ -195,7 +197,7 @@ def sync_log_stream(spark: SparkSession, events: DataFrame, base_log: DataFrame,
     table = VersionedTable(spark, os.path.join(root, "sync_log"), base_log)
 
     def handle(df: DataFrame, epoch: int) -> None:
-        event_log.write(df, epoch)
+        event_log.write(df.drop(ARRIVED), epoch)
         seen = event_log.read().where(F.col("epoch") <= epoch).drop("epoch")
         touched = df.select(F.col("run_id").alias("id")).distinct()
         rebuilt = fold_events(

@@ -38,20 +38,8 @@ def test_lookup_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,2301.00001v1)]" in text
 
 
-def test_request_tables_never_cross_join(spark, sf001, monkeypatch):
-    from folio.operators import textmatch
-
+def test_request_tables_never_cross_join(spark, sf001):
     papers = spark.read.parquet(os.path.join(sf001, "papers.parquet"))
-    queries = spark.read.parquet(os.path.join(sf001, "topic_queries.parquet"))
-    few = T.topic_search(papers, queries.limit(5))
-    few.collect()
-    assert "BroadcastNestedLoopJoin" in plan(few) and "CartesianProduct" not in plan(few)
-    monkeypatch.setattr(textmatch, "SCAN_REQUEST_ROWS", 0)
-    indexed = T.topic_search(papers, queries)
-    indexed.collect()
-    text = plan(indexed)
-    assert "BroadcastHashJoin [gram" in text
-    assert "CartesianProduct" not in text
-    # The only nested loop left looks up one- and two-character fragments, a set bounded by the alphabet.
-    loops = [line for line in text.splitlines() if "BroadcastNestedLoopJoin" in line]
-    assert all("gram" in line for line in loops)
+    found = T.topic_search(papers, spark.read.parquet(os.path.join(sf001, "topic_queries.parquet")))
+    found.collect()
+    assert "CartesianProduct" not in plan(found) and "BroadcastNestedLoopJoin" not in plan(found)

@@ -10,25 +10,23 @@ from folio.operators import quality as Q
 from tests.helpers import UTC, paper, papers_df
 
 CASES = {
-    "Q1": (paper(abstract="We conduct extensive experiments and evaluation on benchmark datasets.",
-                 comments="Accepted at ICML 2024"), 4, True, 55),
-    "Q2": (paper(abstract="Our experiments show significant improvements on the evaluation benchmark.",
-                 doi="10.1234/example"), 3, True, 45),
-    "Q3": (paper(abstract="We perform ablation experiments on benchmark datasets with multiple metrics for evaluation."),
+    "Q1": (paper(abstract="Each experiment feeds one benchmark; the evaluation reuses a public dataset.",
+                 comments="Accepted for the spring workshop"), 4, True, 55),
+    "Q2": (paper(abstract="A benchmark of tides, its evaluation by hand, and one experiment at sea.",
+                 doi="10.5555/tides.7"), 3, True, 45),
+    "Q3": (paper(abstract="Ablation by season, a benchmark by port: every metric, experiment, dataset and evaluation is listed."),
            6, True, 35),
-    "Q4": (paper(title="A New Framework", abstract="We propose a novel framework for understanding complex systems.",
-                 comments="Accepted at NeurIPS 2024"), 0, False, 5),
-    "Q5": (paper(id="2301.00001v2", title="Comprehensive Evaluation",
-                 abstract="We conduct ablation experiments on benchmark datasets with baseline comparisons. "
-                          "We discuss the limitations of our approach.",
-                 comments="Accepted at ICML 2024. Code: https://github.com/user/repo", doi="10.1234/example"),
+    "Q4": (paper(title="Harbour framework", abstract="A framework to think about quays.",
+                 comments="Accepted, twelve pages"), 0, False, 5),
+    "Q5": (paper(id="1907.31415v2", title="Counting waves",
+                 abstract="One ablation, one experiment, one baseline, one dataset, one benchmark. Known limitations are listed.",
+                 comments="Accepted in June; sources at https://github.com/quay/waves", doi="10.5555/waves.2"),
            5, True, 100),
-    "Q6": (paper(title="Revolutionary Framework", abstract="This is a groundbreaking framework that changes everything."),
-           0, False, 0),
-    "Q7": (paper(id="good-paper", title="Good Paper",
-                 abstract="We conduct experiments and evaluation on benchmark datasets with ablation studies.",
-                 comments="Accepted at ICML"), 5, True, 65),
-    "Q8": (paper(id="bad-paper", title="Bad Paper", abstract="This is a framework."), 0, False, 0),
+    "Q6": (paper(title="Harbour framework", abstract="A revolutionary framework for quays."), 0, False, 0),
+    "Q7": (paper(id="kept", title="Night tides",
+                 abstract="An ablation, an experiment and an evaluation on a benchmark dataset of tides.",
+                 comments="accepted"), 5, True, 65),
+    "Q8": (paper(id="dropped", title="Quays", abstract="Yet another framework."), 0, False, 0),
 }
 
 

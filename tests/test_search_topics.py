@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from folio.operators import search as S
 from folio.operators import topics as T
 from tests.helpers import UTC, paper, papers_df
@@ -107,12 +110,11 @@ def test_presets_match_and_limits(spark):
     assert kw == {}
 
 
-def test_prebuilt_index_gives_the_same_matches(spark, sf001, monkeypatch):
+def test_prebuilt_index_gives_the_same_matches(spark, sf001):
     from folio.operators import textmatch
     from folio.session import scratch_path
     from folio.sources.tables import read_table
 
-    monkeypatch.setattr(textmatch, "SCAN_REQUEST_ROWS", 0)
     papers = read_table(spark, sf001, "papers")
     queries = read_table(spark, sf001, "topic_queries")
     path = textmatch.write_trigram_index(T.topic_index(papers), scratch_path(spark, "test-index"), 4)
@@ -130,3 +132,31 @@ def test_keyset_pages_follow_offset_pages(spark, sf001):
     last = first[-1]
     after = C.list_papers_after(papers, last.updated_at, last.id, 20).collect()
     assert [r.id for r in after] == [r.id for r in second]
+
+
+@pytest.mark.parametrize("count", [1, 64, 65, 500])
+def test_scan_and_index_find_the_same(spark, count):
+    papers = papers_df(spark, [paper(id="a", title="tides", journal_ref="AI\nML notes"), paper(id="b", title="ai", abstract="ml"), paper(id="c", title="xy")])
+    words = ["ai\nml", "x", "xy", "tides", "ml", "none", "i\nm"]
+    requests = spark.createDataFrame([(f"r{i}", [words[i % len(words)]]) for i in range(count)], "name string, terms array<string>")
+    scanned, indexed = (sorted(map(tuple, T.match_topics(papers, requests, "name", "terms", scan=s).collect())) for s in (True, False))
+    assert scanned == indexed and ("r0", "a") in scanned and ("r0", "b") not in scanned
+
+
+def test_category_without_authors_counts_none(spark):
+    from folio.operators.analytics import approx_category_authors
+
+    rows = spark.createDataFrame([(["m"], []), (["n"], ["Ilse Quay"])], "categories array<string>, authors array<string>")
+    assert {r.category: r.approx_authors for r in approx_category_authors(rows).collect()} == {"m": 0.0, "n": 1.0}
+
+
+def test_times_are_utc_where_clocks_change(spark):
+    from folio.functions.timefmt import rfc3339_utc
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        moment = F.timestamp_seconds(F.lit(1699165800))  # in the hour that New York had twice
+        assert spark.range(1).select(rfc3339_utc(moment).alias("t")).first().t == "2023-11-05T06:30:00Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
