@@ -31,6 +31,8 @@ SAMPLE = 20_000
 RANGE_KEYS = 1_000_000
 #: Sets that one task checks, about, where groups are small.
 TASK_SETS = 1000
+#: Bit sketches that one task compares, about, where groups are small.
+TASK_SKETCHES = 20_000
 #: Size of the filter that picks the texts to check.
 FILTER_BITS = 1 << 23
 
@@ -118,6 +120,46 @@ def set_ids(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.diff(sums) ^ np.diff(starts).astype(np.uint64)).view(np.int64)
 
 
+def bit_sketches(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """For each set, which of its cells hold an odd number of elements, as bits.
+
+    A set has a power of two of cells, as many as it has elements or more. Two sketches of
+    one length differ in no more bits than their sets do in elements.
+    """
+    sizes = np.diff(starts)
+    cells = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    begin = np.concatenate(([0], np.cumsum(cells)))
+    place = np.repeat(np.arange(len(sizes)), sizes)
+    at = begin[place] + (mix(values) & (cells[place] - 1).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits(np.bincount(at, minlength=begin[-1]) & 1, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((begin // 8).astype(np.int32)), pa.py_buffer(bits)])
+
+
+def _shortened(sketch: np.ndarray, length: int) -> np.ndarray:
+    """The sketch that the same set has with fewer cells: its parts XORed together."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, length), axis=0)
+
+
+def may_have_partner(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets of a group can be linked to another one of it, as far as sizes and bit sketches tell."""
+    found = np.zeros(len(sizes), bool)
+    lengths = np.array([len(sketch) // 8 for sketch in sketches])
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        others = np.flatnonzero((lengths >= length) & (sizes * percent <= sizes[own].max() * 100))
+        bits = np.stack([_shortened(np.frombuffer(sketches[i], np.uint64), length) for i in others])
+        for i, row in zip(own, np.searchsorted(others, own), strict=True):
+            open_ones = np.flatnonzero(~found[others]) if found[i] else np.arange(len(others))
+            if len(open_ones):
+                apart = np.bitwise_count(bits[open_ones] ^ bits[row]).sum(axis=1, dtype=np.int64)
+                to = others[open_ones]
+                apart = np.maximum(apart, np.abs(sizes[to] - sizes[i]))
+                near = to[(apart <= allowed_difference(sizes[to] + sizes[i], percent)) & (to != i)]
+                found[near] = True
+                found[i] |= len(near) > 0
+    return found
+
+
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values.view(np.int64), pa.int64()))
 
@@ -137,18 +179,21 @@ def link_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             values, starts = shingle_sets(*utf8(block.column("text")), width)
-            columns = [block.column("doc_id"), pa.array(np.diff(starts), pa.int64()), pa.array(set_ids(values, starts))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
+            columns = [block.column("doc_id"), pa.array(np.diff(starts), pa.int64()), pa.array(set_ids(values, starts)), bit_sketches(values, starts)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch"])
 
-    sizes = stored(texts.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), "set-sizes")
+    sizes = stored(texts.mapInArrow(measure, "doc_id long, n_shingles long, set_id long, sketch binary"), "set-sizes")
     filled = sizes.where("n_shingles > 0")
-    classes = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "equal-sets")
+    # Equal sets have equal sketches, so any of them will do.
+    alike = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch"))
+    classes = stored(alike, "equal-sets")
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     ranges = 1 + allowed_difference(4 * total, percent) // RANGE_KEYS
     stars = _candidates(texts, percent, width, ranges, frequent_shingles(texts, width, sizes.count())).distinct()
     stars = stored(_merged_groups(_merged_groups(stored(stars, "sketch-groups"))), "candidate-groups")
-    groups = connected_components(_verified_links(texts, stars, classes, percent, width))
-    members = classes.join(groups, classes.set_id == groups.node)
+    possible = stored(_possible_partners(stars, classes, percent), "possible-partners")
+    groups = connected_components(_verified_links(texts, possible, classes, percent, width))
+    members = classes.select("set_id", "first_id").join(groups, classes.set_id == groups.node)
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = members.join(smallest, "component").select("set_id", "component_id")
     named = classes.join(named, "set_id", "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
@@ -240,9 +285,34 @@ def _slot(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
 
 
-def _verified_links(texts: DataFrame, stars: DataFrame, classes: DataFrame, percent: int, width: int) -> DataFrame:
-    """Links (a, b) that join all truly linked sets within each candidate group (hub, set_id)."""
-    wanted = classes.join(stars.select("set_id").distinct(), "set_id", "left_semi").select(_slot("first_id").alias("slot"))
+def _possible_partners(stars: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Sets of each candidate group (hub, set_id) that may be linked there: columns hub, part, set_id.
+
+    Large groups are cut in parts, and every two parts meet once. Only bit sketches are
+    compared, so that no more than the sets that are near each other need to be sent whole.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("hub", "ascending"), ("part", "ascending")]).combine_chunks()
+        hub, part, sizes = (group[name].to_numpy() for name in ("hub", "part", "n_shingles"))
+        edges = np.flatnonzero(np.concatenate(([True], (hub[1:] != hub[:-1]) | (part[1:] != part[:-1]), [True])))
+        found = [may_have_partner(sizes[a:b], group["sketch"][a:b].to_pylist(), percent) for a, b in zip(edges, edges[1:], strict=False)]
+        return group.select(["hub", "part", "set_id"]).filter(pa.array(np.concatenate(found)))
+
+    size = stars.groupBy("hub").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    own = F.when(F.col("parts") == 1, 0).otherwise(F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+    placed = stars.join(size, "hub").withColumn("own", own)
+    pairs = placed.select("hub", "set_id", "own", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    meets = (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).cast("long")
+    rows = pairs.select("hub", "set_id", meets.alias("part")).join(classes.select("set_id", "n_shingles", "sketch"), "set_id")
+    tasks = 1 + stars.count() // TASK_SKETCHES
+    dealt = rows.withColumn("task", F.pmod(F.xxhash64("hub", "part"), F.lit(tasks)))
+    return dealt.groupBy("task").applyInArrow(compare, "hub long, part long, set_id long")
+
+
+def _verified_links(texts: DataFrame, possible: DataFrame, classes: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links (a, b) that join all truly linked sets within each part of a candidate group (hub, part, set_id)."""
+    wanted = classes.join(possible.select("set_id").distinct(), "set_id", "left_semi").select(_slot("first_id").alias("slot"))
     # A filter of fixed size keeps most other texts from being read; what else it lets through finds no partner below.
     marks = wanted.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
     filled = np.zeros(FILTER_BITS + 32768, bool)
@@ -273,16 +343,8 @@ def _verified_links(texts: DataFrame, stars: DataFrame, classes: DataFrame, perc
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     elements = texts.where("text is not null").select("text", _slot("doc_id").alias("slot")).mapInArrow(sets, "set_id long, elements array<long>")
-    # Large groups are cut in parts, and every two parts meet once.
-    size = stars.groupBy("hub").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    tasks = 1 + stars.count() // TASK_SETS
-    own = F.when(F.col("parts") == 1, 0).otherwise(F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-    placed = stars.join(size, "hub").withColumn("own", own)
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    pairs = placed.select("hub", "set_id", "own", "parts", other)
-    meets = (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).cast("long")
-    rows = pairs.select("hub", "set_id", meets.alias("part")).distinct()
-    dealt = rows.join(elements, "set_id").withColumn("task", F.pmod(F.xxhash64("hub", "part"), F.lit(tasks)))
+    tasks = 1 + possible.count() // TASK_SETS
+    dealt = possible.join(elements, "set_id").withColumn("task", F.pmod(F.xxhash64("hub", "part"), F.lit(tasks)))
     return dealt.groupBy("task").applyInArrow(verify, "a long, b long")
 
 

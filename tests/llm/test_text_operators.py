@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,25 @@ def test_links_equal_those_of_all_pairs(spark, percent, width):
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component, strict=True))}
 
 
+def test_bit_sketches_keep_every_linked_set():
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in [1, 2, 9, 60, 64, 65, 300, 1000, 1030]:
+        base = rng.integers(0, 1 << 52, size, dtype=np.uint64)
+        sets += [np.unique(np.concatenate([base[int(size * cut) :], rng.integers(0, 1 << 52, int(size * more), dtype=np.uint64)])) for cut, more in [(0, 0), (0.05, 0.04), (0.1, 0), (0, 0.2), (0.6, 0.6)]]
+    sets = [s for s in sets if len(s)]
+    starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    sketches = jaccard_join.bit_sketches(np.concatenate(sets), starts).to_pylist()
+    for percent in (50, 80, 90):
+        kept = jaccard_join.may_have_partner(np.diff(starts), sketches, percent)
+        for i, a in enumerate(sets):
+            linked = [j for j, b in enumerate(sets) if j != i and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))]
+            assert kept[i] or not linked
+    far = [rng.integers(0, 1 << 52, 500, dtype=np.uint64) for _ in range(20)]
+    sketches = jaccard_join.bit_sketches(np.concatenate(far), np.arange(21) * 500).to_pylist()
+    assert not jaccard_join.may_have_partner(np.full(20, 500), sketches, 80).any()
+
+
 def test_base_score_counts_training_words(docs):
     import math
 
