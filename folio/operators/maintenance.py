@@ -65,8 +65,8 @@ def upsert_papers(stored: DataFrame, incoming: DataFrame, order_cols=("batch_id"
     return merge_winners(stored, winners, as_of)
 
 
-def merge_ordered(stored: DataFrame, incoming: DataFrame, order_cols, as_of=None) -> DataFrame:
-    """Merge keeping, per id, the row with the greatest order key seen so far.
+def merged_rows(stored: DataFrame, incoming: DataFrame, order_cols, as_of=None) -> DataFrame:
+    """The rows that merging changes or adds: per id, the one with the greatest order key seen so far.
 
     ``stored`` may carry an ``_order`` column from earlier merges (rows without one,
     such as the initial table, rank lowest). The result carries ``_order`` too, so the
@@ -79,10 +79,7 @@ def merge_ordered(stored: DataFrame, incoming: DataFrame, order_cols, as_of=None
     order_type = winners.schema["_order"].dataType
     if "_order" not in stored.columns:
         stored = stored.withColumn("_order", F.lit(None).cast(order_type))
-    ids = winners.select("id")
-    untouched = stored.join(ids, "id", "left_anti")
-    previous = stored.join(ids, "id", "left_semi")
-    w, s = winners.alias("w"), previous.alias("s")
+    w, s = winners.alias("w"), stored.join(winners.select("id"), "id", "left_semi").alias("s")
     j = w.join(s, F.col("w.id") == F.col("s.id"), "left")
     exists = F.col("s.id").isNotNull()
     take_new = ~exists | F.col("s._order").isNull() | (F.col("w._order") > F.col("s._order"))
@@ -92,9 +89,7 @@ def merge_ordered(stored: DataFrame, incoming: DataFrame, order_cols, as_of=None
         F.when(exists, F.col("s.created_at")).otherwise(as_of_literal(as_of)).alias("created_at"),
         F.when(take_new, F.col("w._order")).otherwise(F.col("s._order")).alias("_order"),
     ]
-    touched = j.select(*cols)
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_PAPER.fields] + ["_order"]
-    return untouched.select(*typed).unionByName(touched.select(*typed))
+    return j.select(*cols).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_PAPER.fields], "_order")
 
 
 def upsert_stats(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Structured Streaming jobs: incremental ingest, curation, sync-log upkeep and alerts.
+"""Structured Streaming jobs: incremental ingest, curation, run logs, counts and alerts.
 
-Every job reads its input with ``readStream`` and processes micro-batches with
-``foreachBatch``, tracking progress in a checkpoint. Tables kept by a stream are
-versioned folders: micro-batch N reads version N-1 and overwrites version N, so a
-micro-batch replayed after a failure rewrites the same version and nothing is lost
-or counted twice.
+Streams run with ``availableNow`` triggers: they process what has arrived, record their
+progress in a checkpoint and stop, so a rerun picks up only new input. Tables are kept as
+the rows that each micro-batch changed, written once: a micro-batch replayed after a
+failure finds its own result, and nothing is lost or counted twice.
 """

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_MAX_AGE_DAYS, DEFAULT_MIN_SCORE
-from folio.operators.maintenance import merge_ordered, upsert_stats
+from folio.operators.maintenance import merged_rows, upsert_stats
 from folio.operators.normalize import normalize_entries
 from folio.operators.synclog import fold_events
 from folio.operators.topics import preset_matches
 from folio.operators.validation import error_list
 from folio.plans.curation import curate_feeds, curation_funnel, sync_raw_entries
 from folio.schema import STORED_COLUMNS
-from folio.streaming.store import EpochLog, VersionedTable
+from folio.streaming.store import ChangedTable, EpochLog
 
 # When a micro-batch was first planned; Spark keeps this value if the batch is repeated.
 ARRIVED = "_arrived"
@@ -71,43 +71,47 @@ def _batch_time(df: DataFrame):
     return F.timestamp_micros(F.lit(first[0])) if first else F.current_timestamp()
 
 
-def upsert_entry_stream(spark: SparkSession, entries: DataFrame, base: DataFrame, root: str) -> VersionedTable:
+def upsert_entry_stream(spark: SparkSession, entries: DataFrame, base: DataFrame, root: str) -> ChangedTable:
     """Keep the paper table current from a stream of raw entry batches.
 
     Each micro-batch is normalized and merged by id into the previous version: the
     greatest (batch_id, position) wins, late and repeated rows overwrite, and new ids
     get the micro-batch time as created_at.
     """
-    table = VersionedTable(spark, os.path.join(root, "papers"), base.select(*STORED_COLUMNS))
+    table = ChangedTable(spark, os.path.join(root, "papers"), base.select(*STORED_COLUMNS))
 
     def handle(df: DataFrame, epoch: int) -> None:
         prev = table.read(epoch - 1)
-        merged = merge_ordered(prev, normalize_entries(df), ("batch_id", "position"), as_of=_batch_time(df))
+        merged = merged_rows(prev, normalize_entries(df), ("batch_id", "position"), as_of=_batch_time(df))
         table.write(merged, epoch)
 
     run_to_completion(entries, handle, os.path.join(root, "checkpoint"))
     return table
 
 
-def incremental_sync(spark: SparkSession, fetches: DataFrame, base: DataFrame, root: str) -> tuple[VersionedTable, EpochLog]:
+def incremental_sync(spark: SparkSession, fetches: DataFrame, base: DataFrame, root: str,
+                     first_run: int = 1) -> tuple[ChangedTable, EpochLog]:
     """Ingest newly arriving responses: raw-sync each micro-batch into the table and log it.
 
+    Runs are numbered from ``first_run``: one more than the greatest id of the log they will join.
+
     Returns the versioned paper table and the per-batch sync log (one completed run
     per micro-batch with fetched, new and updated counts).
     """
-    table = VersionedTable(spark, os.path.join(root, "papers"), base.select(*STORED_COLUMNS))
+    table = ChangedTable(spark, os.path.join(root, "papers"), base.select(*STORED_COLUMNS))
     log = EpochLog(spark, os.path.join(root, "sync_log"))
 
     def handle(df: DataFrame, epoch: int) -> None:
         prev = table.read(epoch - 1)
         incoming = sync_raw_entries(df)
-        merged = merge_ordered(prev, incoming, ("fetch_id", "position"), as_of=_batch_time(df))
+        merged = merged_rows(prev, incoming, ("fetch_id", "position"), as_of=_batch_time(df))
         table.write(merged, epoch)
         stats = upsert_stats(prev, incoming)
-        queries = df.agg(F.array_join(F.array_sort(F.collect_set("query")), "; ").alias("query"))
+        one = F.min("query") == F.max("query")
+        queries = df.agg(F.when(one, F.min("query")).otherwise(F.lit("(several queries)")).alias("query"))
         # Both sides are one-row global aggregates, so this join yields one row.
         row = stats.crossJoin(queries).select(
-            F.lit(int(epoch)).cast("bigint").alias("id"),
+            F.lit(first_run + int(epoch)).cast("bigint").alias("id"),
             "query",
             F.col("papers_fetched").cast("int"),
             F.col("papers_new").cast("int"),
@@ -130,7 +134,7 @@ def curate_stream(spark: SparkSession, fetches: DataFrame, base: DataFrame, root
     """
     kept_log = EpochLog(spark, os.path.join(root, "curated"))
     funnel_log = EpochLog(spark, os.path.join(root, "funnel"))
-    table = VersionedTable(spark, os.path.join(root, "papers"), base.select(*STORED_COLUMNS))
+    table = ChangedTable(spark, os.path.join(root, "papers"), base.select(*STORED_COLUMNS))
 
     def handle(df: DataFrame, epoch: int) -> None:
         df = df.persist()
@@ -139,7 +143,7 @@ def curate_stream(spark: SparkSession, fetches: DataFrame, base: DataFrame, root
             kept_log.write(kept, epoch)
             funnel_log.write(curation_funnel(df, as_of, max_age_days, min_score), epoch)
             curated = kept_log.read().where(F.col("epoch") == epoch).drop("epoch")
-            merged = merge_ordered(table.read(epoch - 1), curated, ("fetch_id", "position"), as_of=_batch_time(df))
+            merged = merged_rows(table.read(epoch - 1), curated, ("fetch_id", "position"), as_of=_batch_time(df))
             table.write(merged, epoch)
         finally:
             df.unpersist()
@@ -186,15 +190,14 @@ def latest_totals(log: EpochLog) -> DataFrame:
     return t.join(last, "epoch").select("total", "valid", "invalid", "errors")
 
 
-def sync_log_stream(spark: SparkSession, events: DataFrame, base_log: DataFrame, root: str) -> VersionedTable:
+def sync_log_stream(spark: SparkSession, events: DataFrame, base_log: DataFrame, root: str) -> ChangedTable:
     """Maintain the sync log from arriving run events, whatever their arrival order.
 
     Micro-batch N stores its events, then rebuilds only the runs it touches from the
-    base log and every event of those runs seen so far, and replaces them in version
-    N-1 of the log. Late events thus take their place by event time, and repeats count once.
+    base log and every event of those runs seen so far, and replaces them in the log. Late events thus take their place by event time, and repeats count once.
     """
     event_log = EpochLog(spark, os.path.join(root, "events"))
-    table = VersionedTable(spark, os.path.join(root, "sync_log"), base_log)
+    table = ChangedTable(spark, os.path.join(root, "sync_log"), base_log)
 
     def handle(df: DataFrame, epoch: int) -> None:
         event_log.write(df.drop(ARRIVED), epoch)
@@ -204,8 +207,7 @@ def sync_log_stream(spark: SparkSession, events: DataFrame, base_log: DataFrame,
             base_log.join(touched, "id", "left_semi"),
             seen.join(touched.withColumnRenamed("id", "run_id"), "run_id", "left_semi"),
         )
-        prev = table.read(epoch - 1)
-        table.write(prev.join(touched, "id", "left_anti").unionByName(rebuilt), epoch)
+        table.write(rebuilt, epoch)
 
     run_to_completion(events, handle, os.path.join(root, "checkpoint"))
     return table

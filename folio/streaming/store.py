@@ -1,71 +1,86 @@
-"""Versioned tables written by micro-batches, on any Hadoop-compatible file system."""
+"""Tables kept by micro-batches, on any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from folio.sources.sinks import finished_output, write_once
 
-class VersionedTable:
-    """A table whose version N is written by micro-batch N under ``<root>/v=<N>``.
 
-    Version -1 is the ``base`` table the stream starts from. Writing a version always
-    overwrites it whole, which makes a replayed micro-batch idempotent.
+def _epochs(spark: SparkSession, root: str) -> dict[int, str]:
+    """Finished outputs under ``<root>/epoch=<N>``, by micro-batch, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    numbers = sorted(int(s.getPath().getName().removeprefix("epoch=")) for s in fs.listStatus(path))
+    found = {n: finished_output(spark, os.path.join(root, f"epoch={n}")) for n in numbers}
+    return {n: p for n, p in found.items() if p}
+
+
+class ChangedTable:
+    """A table with one row per ``key``, to which each micro-batch adds only the rows that it changed.
+
+    Reading takes the newest full copy and, per key, the last change since. A full copy is
+    written every ``full_every`` micro-batches, so neither writing nor reading grows with the
+    length of the stream. A repeated micro-batch finds its own changes written and keeps them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame, key: str = "id", full_every: int = 20):
         self.spark = spark
         self.root = root
         self.base = base
-
-    def path(self, version: int) -> str:
-        return os.path.join(self.root, f"v={int(version)}")
-
-    def read(self, version: int) -> DataFrame:
-        if version < 0:
-            if self.base is None:
-                raise ValueError("no base table for version -1")
-            return self.base
-        return self.spark.read.parquet(self.path(version))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+        self.key = key
+        self.full_every = full_every
+
+    def _folder(self, kind: str) -> str:
+        return os.path.join(self.root, kind)
+
+    def read(self, epoch: int) -> DataFrame:
+        """The table as micro-batch ``epoch`` left it; -1 is the table that the stream started from."""
+        full = {n: p for n, p in _epochs(self.spark, self._folder("full")).items() if n <= epoch}
+        start = max(full, default=-1)
+        table = self.spark.read.parquet(full[start]) if full else self.base
+        changes = [self.spark.read.parquet(p).withColumn("_epoch", F.lit(n))
+                   for n, p in _epochs(self.spark, self._folder("changes")).items() if start < n <= epoch]
+        if not changes:
+            return table
+        rows = reduce(DataFrame.unionByName, changes)
+        whole = F.struct(*[c for c in rows.columns if c != "_epoch"])
+        last = rows.groupBy(self.key).agg(F.max_by(whole, "_epoch").alias("_row")).select("_row.*")
+        kept = table.join(rows.select(self.key), self.key, "left_anti")
+        return last.unionByName(kept, allowMissingColumns=True)
+
+    def write(self, changed: DataFrame, epoch: int) -> None:
+        """Store the rows that micro-batch ``epoch`` changed, one per key."""
+        write_once(self.spark, lambda: changed, os.path.join(self._folder("changes"), f"epoch={int(epoch)}"))
+        if (epoch + 1) % self.full_every == 0:
+            write_once(self.spark, lambda: self.read(epoch), os.path.join(self._folder("full"), f"epoch={int(epoch)}"))
 
     def versions(self) -> list[int]:
-        """Committed versions (those with a success marker), ascending."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
+        """The micro-batches whose changes are stored, ascending."""
+        return list(_epochs(self.spark, self._folder("changes")))
 
     def latest(self) -> DataFrame:
-        """The newest committed version, without bookkeeping columns."""
-        v = self.versions()
-        df = self.read(v[-1] if v else -1)
-        return df.drop("_order") if "_order" in df.columns else df
+        """The table after the newest micro-batch, without bookkeeping columns."""
+        return self.read(max(self.versions(), default=-1)).drop("_order")
 
 
 class EpochLog:
-    """Append-only output of a stream: micro-batch N overwrites ``<root>/epoch=<N>``."""
+    """Append-only output of a stream: the rows of micro-batch N, written once under ``<root>/epoch=<N>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"epoch={int(epoch)}"))
+        write_once(self.spark, lambda: df, os.path.join(self.root, f"epoch={int(epoch)}"))
 
-    def read(self, schema=None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.root)
+    def read(self) -> DataFrame:
+        """All rows so far, with the ``epoch`` that wrote them."""
+        paths = _epochs(self.spark, self.root).values()
+        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("attempt")

@@ -16,6 +16,7 @@ from folio.plans import curation as P
 from folio.session import scratch_path
 from folio.sources.tables import read_table
 from folio.streaming import jobs as J
+from folio.streaming.store import ChangedTable
 
 PAPER_COLS = ["id", "title", "abstract", "authors", "categories", "updated_at", "comments", "doi", "journal_ref",
               "links", "score", "score_details"]
@@ -73,14 +74,25 @@ def test_upsert_stream_restart_and_replay(spark, tables):
     assert rows(old, ["id", "created_at"]) == rows(papers.join(old.select("id"), "id", "left_semi"),
                                                   ["id", "created_at"])
     before = rows(table.latest(), PAPER_COLS + ["created_at"])
-    # Forget the last commit: the restarted stream replays micro-batch 3 and rewrites version 3.
+    # Forget the last commit: the restarted stream replays micro-batch 3, whose changes are stored.
     for name in ("3", ".3.crc"):
         path = os.path.join(root, "checkpoint", "commits", name)
         if os.path.exists(path):
             os.remove(path)
     J.upsert_entry_stream(spark, feed_source(spark, staging, parts, 4, entries.schema), papers, root)
-    assert rows(table.latest(), PAPER_COLS) == rows(want, PAPER_COLS)
-    assert len(before) == table.latest().count()
+    assert rows(table.latest(), PAPER_COLS + ["created_at"]) == before
+
+
+def test_changed_table_reads_any_micro_batch(spark):
+    def frame(*pairs):
+        return spark.createDataFrame(pairs, "id string, n int")
+
+    table = ChangedTable(spark, scratch_path(spark, "test-changed"), frame(("a", 0), ("b", 0)), full_every=2)
+    for epoch, change in enumerate([frame(("a", 1)), frame(("c", 2)), frame(("a", 3), ("d", 3))]):
+        table.write(change, epoch)
+    table.write(frame(("a", 9)), 2)  # a repeated micro-batch keeps its first result
+    assert rows(table.read(0), ["id", "n"]) == rows(frame(("a", 1), ("b", 0)), ["id", "n"])
+    assert rows(table.latest(), ["id", "n"]) == rows(frame(("a", 3), ("b", 0), ("c", 2), ("d", 3)), ["id", "n"])
 
 
 def test_validation_counts_stream(spark, tables):
