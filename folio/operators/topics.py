@@ -45,7 +45,7 @@ def match_topics(papers: DataFrame, requests: DataFrame, req_key: str, terms: st
     """(req_key, key, *carry) for every paper containing all of the request's terms.
 
     ``carry`` names paper columns to return with each match. Matches are found through the
-    trigram index and the carried columns joined back by ``key``. With ``scan``, every
+    trigram index and then read back by ``key``. With ``scan``, every
     request is tested on every paper instead, in one pass: for short lists that people
     keep, such as saved presets. Both ways give the same rows.
     """
@@ -55,12 +55,8 @@ def match_topics(papers: DataFrame, requests: DataFrame, req_key: str, terms: st
     every_term = F.forall(F.col(terms), lambda t: F.col("_text").contains(t))
     if scan:
         return docs.join(reqs, every_term).select(req_key, key, *carry)
-    slim = docs.select(key, "_text")
-    cands = candidate_pairs(slim, key, "_text", reqs, req_key, terms, index)
-    verified = cands.join(slim, key).join(reqs, req_key).where(every_term).select(req_key, key)
-    if carry:
-        verified = verified.join(papers.select(key, *carry), key)
-    return verified.select(req_key, key, *carry)
+    cands = candidate_pairs(docs.select(key, "_text"), key, "_text", reqs, req_key, terms, index)
+    return cands.join(docs, key).join(reqs, req_key).where(every_term).select(req_key, key, *carry)
 
 
 def topic_index(papers: DataFrame) -> DataFrame:
@@ -68,6 +64,20 @@ def topic_index(papers: DataFrame) -> DataFrame:
     return trigram_index(papers.select("id", topic_text(papers).alias("_text")), "id", "_text")
 
 
+def newest_matches(papers: DataFrame, requests: DataFrame, req_key: str, index: DataFrame | None = None) -> DataFrame:
+    """(req_key, rank, id) of the newest papers that hold all ``_terms``, up to ``_limit``; ties by id, NULL times last.
+
+    Requests for the same terms, in any order, are answered once, up to the greatest of their limits.
+    """
+    asked = requests.withColumn("_asked", F.array_join(F.array_sort("_terms"), " ")).where(F.size("_terms") > 0)
+    distinct = asked.groupBy("_asked").agg(F.first("_terms").alias("_terms"), F.max("_limit").alias("_most"))
+    matches = match_topics(papers, distinct, "_asked", "_terms", carry=["updated_at"], index=index)
+    limited = matches.join(distinct.select("_asked", "_most"), "_asked")
+    ranked = top_per_request(limited, "_asked", "_most", [F.desc("updated_at"), F.asc("id")], "id")
+    answers = asked.select(req_key, "_asked", "_limit").join(ranked.select("_asked", "rank", "id"), "_asked")
+    return answers.where(F.col("rank") <= F.col("_limit")).select(req_key, F.col("rank").cast("int").alias("rank"), "id")
+
+
 def topic_search(papers: DataFrame, queries: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """For each query row, up to its limit of matching papers, newest first, ties by id.
 
@@ -78,13 +88,8 @@ def topic_search(papers: DataFrame, queries: DataFrame, index: DataFrame | None
         "query_id",
         query_terms(F.col("query")).alias("_terms"),
         F.when(F.col("max_results") > 0, F.col("max_results")).otherwise(F.lit(DEFAULT_TOPIC_LIMIT)).alias("_limit"),
-    ).where(F.size("_terms") > 0)
-    matches = match_topics(papers, reqs, "query_id", "_terms", index=index)
-    enriched = matches.join(papers.select("id", "updated_at"), "id").join(
-        reqs.select("query_id", "_limit"), "query_id"
     )
-    ranked = top_per_request(enriched, "query_id", "_limit", [F.desc("updated_at"), F.asc("id")], "id")
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "id")
+    return newest_matches(papers, reqs, "query_id", index)
 
 
 def _age_ok(updated_at: Column, max_age_days: Column, as_of) -> Column:

@@ -23,10 +23,9 @@ from folio.operators.maintenance import upsert_papers, upsert_stats
 from folio.operators.normalize import normalize_entries, unscored
 from folio.operators.quality import digest_rows, recent_condition, with_quality
 from folio.operators.questions import question_keywords
-from folio.operators.topics import match_topics, query_terms
-from folio.operators.textmatch import top_per_request
+from folio.operators.topics import newest_matches, query_terms
 from folio.schema import PAPER_COLUMNS
-from folio.sources.feeds import accepted_responses, parse_feed_payloads
+from folio.sources.feeds import parse_feed_payloads
 
 CURATED_COLUMNS = ["fetch_id", "position"] + PAPER_COLUMNS
 
@@ -84,39 +83,37 @@ def store_curated(stored: DataFrame, curated: DataFrame, as_of=None) -> DataFram
     return upsert_papers(stored, curated, order_cols=("fetch_id", "position"), as_of=as_of)
 
 
+def _response_counts(fetches: DataFrame, as_of, max_age_days: int, min_score: int, *keys: str) -> DataFrame:
+    """Per ``keys``: accepted responses, entries fetched, recent and passed, and the passed entries' scores summed.
+
+    Responses without entries keep one row, so one decoding and one aggregation give every count.
+    """
+    entries = parse_feed_payloads(fetches, fetch_limit(F.col("max_results")), carry=("query",), keep_empty=True)
+    q = with_quality(normalize_entries(entries, keep=("fetch_id", "query", "position")))
+    there = F.col("position").isNotNull()
+    recent = there & recent_condition(F.col("updated_at"), as_of, max_age_days)
+    passed = recent & F.col("gate_passed") & (F.col("score") >= F.lit(int(min_score)))
+    flags = q.select(*keys, "position", there.alias("_there"), recent.alias("_recent"), passed.alias("_passed"), "score")
+    return flags.groupBy(*keys).agg(
+        F.count_if(F.coalesce(F.col("position"), F.lit(0)) == 0).alias("fetches"), F.count_if("_there").alias("fetched"),
+        F.count_if("_recent").alias("recent"), F.count_if("_passed").alias("passed"),
+        F.sum(F.when(F.col("_passed"), F.col("score"))).alias("_score_sum"),
+    )
+
+
 def curation_funnel(
     fetches: DataFrame, as_of=None, max_age_days: int = DEFAULT_MAX_AGE_DAYS, min_score: int = DEFAULT_MIN_SCORE
 ) -> DataFrame:
     """Per accepted response (empty ones included): entries fetched, recent and passed."""
-    f = _flagged(fetches, as_of, max_age_days, min_score)
-    counts = f.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("fetched"), F.count_if("_recent").alias("recent"), F.count_if("_passed").alias("passed")
-    )
-    accepted = accepted_responses(fetches).select("fetch_id")
-    return accepted.join(counts, "fetch_id", "left").select(
-        "fetch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("fetched", "recent", "passed")]
-    )
+    counts = _response_counts(fetches, as_of, max_age_days, min_score, "fetch_id")
+    return counts.select("fetch_id", "fetched", "recent", "passed")
 
 
 def query_yield(
     fetches: DataFrame, as_of=None, max_age_days: int = DEFAULT_MAX_AGE_DAYS, min_score: int = DEFAULT_MIN_SCORE
 ) -> DataFrame:
     """Per search query: accepted responses, entries fetched, rows passed and their mean score."""
-    f = _flagged(fetches, as_of, max_age_days, min_score)
-    per_fetch = f.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("fetched"),
-        F.count_if("_passed").alias("passed"),
-        F.sum(F.when(F.col("_passed"), F.col("score"))).alias("_score_sum"),
-    )
-    accepted = accepted_responses(fetches).select("fetch_id", "query")
-    j = accepted.join(per_fetch, "fetch_id", "left")
-    agg = j.groupBy("query").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.coalesce(F.sum("fetched"), F.lit(0)).cast("bigint").alias("fetched"),
-        F.coalesce(F.sum("passed"), F.lit(0)).cast("bigint").alias("passed"),
-        F.sum("_score_sum").alias("_score_sum"),
-    )
-    return agg.select(
+    return _response_counts(fetches, as_of, max_age_days, min_score, "query").select(
         "query", "fetches", "fetched", "passed",
         F.when(F.col("passed") > 0, F.col("_score_sum") / F.col("passed")).cast("double").alias("mean_score"),
     )
@@ -127,7 +124,7 @@ def curation_digest(curated: DataFrame) -> DataFrame:
     return digest_rows(curated)
 
 
-def curate_questions(
+def question_matches(
     questions: DataFrame,
     papers: DataFrame,
     as_of=None,
@@ -136,25 +133,23 @@ def curate_questions(
     min_score: int = DEFAULT_MIN_SCORE,
     skip_filter: bool = False,
 ) -> DataFrame:
-    """Questions to keyword queries, their first ``limit`` matches, then recency, gate and score."""
-    kw = question_keywords(questions).select(
+    """Each question's first ``limit`` matches among ``papers``: rank, score, and whether recent and kept."""
+    asked = question_keywords(questions).select(
         "question_id", query_terms(F.col("query")).alias("_terms"), F.lit(int(limit)).alias("_limit")
-    ).where(F.size("_terms") > 0)
-    matches = match_topics(papers, kw, "question_id", "_terms")
-    enriched = matches.join(papers.select("id", "updated_at"), "id").join(kw.select("question_id", "_limit"),
-                                                                          "question_id")
-    ranked = top_per_request(enriched, "question_id", "_limit", [F.desc("updated_at"), F.asc("id")], "id")
-    recent = ranked.where(recent_condition(F.col("updated_at"), as_of, max_age_days)).select("question_id", "rank", "id")
-    if skip_filter:
-        return recent.select(
-            "question_id", F.col("rank").cast("int").alias("rank"), "id",
-            F.lit(0).cast("int").alias("score"), F.array().cast("array<string>").alias("score_details"),
-        )
-    scored = with_quality(papers.join(recent.select("id").distinct(), "id", "left_semi")).select(
-        "id", "gate_passed", "score", "score_details"
     )
-    j = recent.join(scored, "id").where(F.col("gate_passed") & (F.col("score") >= F.lit(int(min_score))))
-    return j.select("question_id", F.col("rank").cast("int").alias("rank"), "id", "score", "score_details")
+    found = with_quality(newest_matches(papers, asked, "question_id").join(papers, "id"))
+    recent = F.coalesce(recent_condition(F.col("updated_at"), as_of, max_age_days), F.lit(False))
+    if skip_filter:
+        passed, score, details = F.lit(True), F.lit(0), F.array().cast("array<string>")
+    else:
+        passed, score, details = F.col("gate_passed") & (F.col("score") >= min_score), F.col("score"), F.col("score_details")
+    return found.select("question_id", "rank", "id", score.alias("score"), details.alias("score_details"),
+                        recent.alias("recent"), (recent & passed).alias("kept"))
+
+
+def curate_questions(questions: DataFrame, papers: DataFrame, as_of=None, **limits) -> DataFrame:
+    """Questions to keyword queries, their first matches, then recency, gate and score (see ``question_matches``)."""
+    return question_matches(questions, papers, as_of, **limits).where("kept").drop("recent", "kept")
 
 
 def sync_raw_entries(fetches: DataFrame) -> DataFrame:

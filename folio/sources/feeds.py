@@ -103,17 +103,19 @@ def accepted_responses(fetches: DataFrame) -> DataFrame:
     )
 
 
-def parse_feed_payloads(fetches: DataFrame, limit: Column | None = None, carry=()) -> DataFrame:
+def parse_feed_payloads(fetches: DataFrame, limit: Column | None = None, carry=(), keep_empty: bool = False) -> DataFrame:
     """One raw entry row per entry element of each accepted response, with its 0-based position.
 
     ``limit``, an expression over the response columns, keeps only each response's
     first entries; the list is cut before it is exploded, so no join is needed.
     ``carry`` names response columns (such as ``query``) copied onto every entry row,
-    so per-response reports need no join back to the responses.
+    so per-response reports need no join back to the responses. With ``keep_empty``, a
+    response without entries gives one row whose position is NULL.
     """
     acc = accepted_responses(fetches)
     entries = F.col("entries") if limit is None else F.slice("entries", 1, F.greatest(limit, F.lit(0)))
-    rows = acc.select("fetch_id", *carry, F.posexplode(entries).alias("position", "e"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    rows = acc.select("fetch_id", *carry, explode(entries).alias("position", "e"))
     return rows.select("fetch_id", *carry, F.col("position").cast("int").alias("position"), *_entry_columns())
 
 
