@@ -14,7 +14,9 @@ from folio.config import DEFAULT_AS_OF
 from folio.operators import analytics as A
 from folio.operators import catalog as C
 from folio.operators import maintenance as M
+from folio.operators import history as H
 from folio.operators import quality as Q
+from folio.operators import redundancy as R
 from folio.operators import search as S
 from folio.operators import synclog as L
 from folio.operators import topics as T
@@ -22,6 +24,7 @@ from folio.operators import validation as V
 from folio.operators.normalize import classify_entry_links, normalize_entries as _normalize
 from folio.operators.questions import question_keywords as _question_keywords
 from folio.plans import curation as P
+from folio.plans import upkeep as U
 from folio.session import scratch_path
 from folio.sources import feeds as FD
 from folio.sources.tables import read_table, table_path
@@ -104,6 +107,21 @@ def batch_duplicate_ids(spark: SparkSession, base: str) -> DataFrame:
     return M.batch_duplicate_ids(_entries(spark, base))
 
 
+def paper_history(spark: SparkSession, base: str) -> DataFrame:
+    return H.paper_history(_entries(spark, base))
+
+
+def refresh_paper_store(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "refresh-paper-store")
+    return U.refresh_papers(_t(spark, base, "papers"), _entries(spark, base), _t(spark, base, "removal_requests"), out,
+                            AS_OF)["papers"]
+
+
+def export_database_load(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "database-load")
+    return U.database_load(_t(spark, base, "papers"), _entries(spark, base), out, AS_OF)["accepted"]
+
+
 # Sync log
 
 
@@ -131,6 +149,12 @@ def papers_since_last_sync(spark: SparkSession, base: str) -> DataFrame:
     return L.papers_since_last_sync(_t(spark, base, "papers"), _t(spark, base, "sync_log"))
 
 
+def sync_feeds_with_log(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "sync-with-log")
+    return U.sync_with_log(_t(spark, base, "feed_fetches"), _t(spark, base, "papers"), _t(spark, base, "sync_log"), out,
+                           AS_OF)["sync_log"]
+
+
 # Quality
 
 
@@ -299,6 +323,17 @@ def curate_questions(spark: SparkSession, base: str) -> DataFrame:
     return P.curate_questions(_t(spark, base, "reader_questions"), _t(spark, base, "papers"), AS_OF)
 
 
+def ingest_question_papers(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "question-papers")
+    return U.ingest_question_papers(_t(spark, base, "reader_questions"), _entries(spark, base), _t(spark, base, "papers"),
+                                    out, AS_OF)["papers"]
+
+
+def select_queries(spark: SparkSession, base: str) -> DataFrame:
+    fetches = _t(spark, base, "feed_fetches")
+    return R.select_queries(P.curate_feeds(fetches, AS_OF).join(fetches.select("fetch_id", "query"), "fetch_id"))
+
+
 def sync_raw_feeds(spark: SparkSession, base: str) -> DataFrame:
     return P.sync_raw_feeds(_t(spark, base, "papers"), _t(spark, base, "feed_fetches"), AS_OF)
 
@@ -353,3 +388,9 @@ def stream_topic_alerts(spark: SparkSession, base: str) -> DataFrame:
     alerts = J.topic_alert_stream(spark, _stream_input(spark, base, "raw_entries"), _t(spark, base, "topic_presets"),
                                   root, AS_OF)
     return alerts.read().drop("epoch").dropDuplicates(["name", "batch_id", "position"])
+
+
+def stream_lookup_papers(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream-lookup")
+    return J.lookup_stream(spark, _stream_input(spark, base, "lookup_requests"), _t(spark, base, "papers"),
+                           root).read().drop("epoch")

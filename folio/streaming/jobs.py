@@ -14,7 +14,8 @@ from folio.operators.synclog import fold_events
 from folio.operators.topics import preset_matches
 from folio.operators.validation import error_list
 from folio.plans.curation import curate_feeds, curation_funnel, sync_raw_entries
-from folio.schema import STORED_COLUMNS
+from folio.schema import PUBLIC_COLUMNS, STORED_COLUMNS
+from folio.sources.sinks import in_order, write_once
 from folio.streaming.store import ChangedTable, EpochLog
 
 # When a micro-batch was first planned; Spark keeps this value if the batch is repeated.
@@ -231,3 +232,29 @@ def topic_alert_stream(spark: SparkSession, entries: DataFrame, presets: DataFra
 
     run_to_completion(entries, handle, os.path.join(root, "checkpoint"))
     return out
+
+
+def lookup_stream(spark: SparkSession, requests: DataFrame, papers: DataFrame, root: str) -> EpochLog:
+    """Answer arriving lookup requests (request_id, paper_id) from the paper table, one answer each.
+
+    The table is first stored in id order, with the ids that each file spans; a micro-batch
+    then reads only the files that can hold its ids. Unknown and NULL ids are answered as not found.
+    """
+    path = write_once(spark, lambda: in_order(papers.select(*PUBLIC_COLUMNS), F.col("id")), os.path.join(root, "papers"))
+    table = spark.read.parquet(path)
+    spans = spark.read.parquet(write_once(spark, lambda: table.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.min("id").alias("first"), F.max("id").alias("last")), os.path.join(root, "spans")))
+    out = EpochLog(spark, os.path.join(root, "answers"))
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        ids = df.select("paper_id").distinct()
+        # One row per file of the table, as many as a scan of it lists on the driver.
+        within = ids.join(F.broadcast(spans), F.col("paper_id").between(F.col("first"), F.col("last")))
+        files = [os.path.join(path, r.file) for r in within.select("file").distinct().collect()]
+        held = spark.read.parquet(*files) if files else table.where(F.lit(False))
+        answers = df.join(held, F.col("paper_id") == F.col("id"), "left")
+        values = [c for c in PUBLIC_COLUMNS if c != "id"]
+        out.write(answers.select("request_id", "paper_id", F.col("id").isNotNull().alias("found"), *values), epoch)
+
+    run_to_completion(requests, handle, os.path.join(root, "checkpoint"))
+    return out
