@@ -17,7 +17,7 @@ from folio.operators import maintenance as M
 from folio.operators import validation as V
 from folio.plans import curation as P
 from folio.sources.feeds import rejected_feeds
-from folio.sources.sinks import write_new_table
+from folio.sources.sinks import write_new_table, write_once
 
 
 def curation_job(fetches: DataFrame, stored: DataFrame, out_dir: str, as_of=None,
@@ -95,7 +95,12 @@ def export_job(papers: DataFrame, folder: str) -> str:
     return folder
 
 
-def replay_job(stored: DataFrame, entries: DataFrame, out_path: str, as_of=None) -> DataFrame:
-    """Per-batch counts of applying entry batches in order, and the final table written to ``out_path``."""
-    write_new_table(M.upsert_papers(stored, entries, ("batch_id", "position"), as_of), out_path)
-    return P.replay_batches(stored, entries)
+def replay_job(stored: DataFrame, entries: DataFrame, out_dir: str, as_of=None) -> DataFrame:
+    """Apply entry batches in order: writes the final table below ``out_dir/papers`` and returns each batch's counts.
+
+    After a stop, running it again with the same inputs and folder keeps what was finished:
+    neither the table nor the counts change.
+    """
+    spark = stored.sparkSession
+    write_once(spark, lambda: M.upsert_papers(stored, entries, as_of=as_of), os.path.join(out_dir, "papers"))
+    return spark.read.parquet(write_once(spark, lambda: P.replay_batches(stored, entries), os.path.join(out_dir, "counts")))

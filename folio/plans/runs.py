@@ -25,6 +25,7 @@ from folio.operators.normalize import classify_entry_links, normalize_entries as
 from folio.operators.questions import question_keywords as _question_keywords
 from folio.plans import curation as P
 from folio.plans import upkeep as U
+from folio.plans.jobs import replay_job
 from folio.session import scratch_path
 from folio.sources import feeds as FD
 from folio.sources.tables import read_table, table_path
@@ -72,7 +73,7 @@ def upsert_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replay_fetch_history(spark: SparkSession, base: str) -> DataFrame:
-    return P.replay_batches(_t(spark, base, "papers"), _entries(spark, base))
+    return replay_job(_t(spark, base, "papers"), _entries(spark, base), scratch_path(spark, "replay"), AS_OF)
 
 
 def delete_papers(spark: SparkSession, base: str) -> DataFrame:
@@ -320,7 +321,9 @@ def query_yield(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curate_questions(spark: SparkSession, base: str) -> DataFrame:
-    return P.curate_questions(_t(spark, base, "reader_questions"), _t(spark, base, "papers"), AS_OF)
+    papers = _t(spark, base, "papers")
+    out = U.store_question_papers(_t(spark, base, "reader_questions"), papers, papers, scratch_path(spark, "questions"), AS_OF)
+    return out["matches"].where("kept").drop("recent", "kept")
 
 
 def ingest_question_papers(spark: SparkSession, base: str) -> DataFrame:

@@ -55,19 +55,25 @@ def refresh_papers(stored: DataFrame, entries: DataFrame, requests: DataFrame, o
 
 def ingest_question_papers(questions: DataFrame, entries: DataFrame, stored: DataFrame, out_dir: str, as_of=None,
                            **limits) -> dict[str, DataFrame]:
-    """Search delivered entries for what readers ask, and store the papers that pass.
+    """Search delivered entries for what readers ask, and store the papers that pass, as ``store_question_papers`` does."""
+    catalogue = _step(stored, out_dir, "catalogue", lambda: M.last_write_per_id(
+        unscored(entries), ["batch_id", "position"]).select(*PAPER_COLUMNS))
+    return store_question_papers(questions, catalogue, stored, out_dir, as_of, **limits)
+
+
+def store_question_papers(questions: DataFrame, catalogue: DataFrame, stored: DataFrame, out_dir: str, as_of=None,
+                          **limits) -> dict[str, DataFrame]:
+    """Search ``catalogue``, one row per paper, for what readers ask, and merge the papers that pass into ``stored``.
 
     ``limits`` are those of ``question_matches``. Returns ``matches`` (which question found and
     kept which paper), ``counts`` of found, recent and kept papers per question, and ``papers``.
     """
-    catalogue = _step(stored, out_dir, "catalogue", lambda: M.last_write_per_id(
-        unscored(entries), ["batch_id", "position"]).select(*PAPER_COLUMNS))
     matches = _step(stored, out_dir, "matches", lambda: P.question_matches(questions, catalogue, as_of, **limits))
     found = matches.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("found"), F.count_if("recent").alias("recent"), F.count_if("kept").alias("kept"))
     counts = questions.select("question_id").join(found, "question_id", "left").na.fill(0, ["found", "recent", "kept"])
     kept = matches.where("kept").select("id", "score", "score_details").dropDuplicates(["id"])
-    winners = catalogue.drop("score", "score_details").join(kept, "id")
+    winners = catalogue.drop("score", "score_details", "created_at").join(kept, "id")
     papers = _step(stored, out_dir, "papers", lambda: in_order(M.merge_winners(stored, winners, as_of), F.col("id")))
     return {"matches": matches, "counts": counts, "papers": papers}
 

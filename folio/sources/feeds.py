@@ -130,7 +130,7 @@ def rejected_feeds(fetches: DataFrame) -> DataFrame:
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of Atom files, one response per file, into raw entry rows.
 
-    Files are laid out as ``fetch_id=<n>/<file>``; the fetch id comes from the path.
+    The fetch id is the number that ends the file's name, as in ``12.xml`` or ``feed-12.xml``.
     Each file is read whole and decoded with the fixed entry schema. Any malformed
     file or bad time value fails the whole read with an error instead of returning
     partial rows.
@@ -138,7 +138,7 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     files = (
         spark.read.text(folder, wholetext=True)
         .select(
-            F.col("fetch_id").cast("bigint").alias("fetch_id"),
+            F.regexp_extract("_metadata.file_name", r"([0-9]+)\.[^.]*$", 1).cast("bigint").alias("fetch_id"),
             F.col("value").alias("body"),
             F.col("_metadata.file_path").alias("file_path"),
         )
@@ -156,15 +156,19 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_feed_files(responses: DataFrame, folder: str) -> None:
-    """Write each response body as its own file under ``fetch_id=<n>/``.
+    """Write each response body unchanged as ``<fetch_id>.xml`` in ``folder``, from the tasks that hold it.
 
-    Spark's text writer ends every file with one line separator; white space after the
-    root element does not change what a file decodes to.
+    A task that runs again writes the same files with the same content.
     """
-    (
-        responses.select("fetch_id", "body")
-        .repartition("fetch_id")
-        .write.mode("errorifexists")
-        .partitionBy("fetch_id")
-        .text(folder)
-    )
+    def write(batches):
+        from pyarrow.fs import FileSystem
+
+        fs, root = FileSystem.from_uri(folder)
+        fs.create_dir(root)
+        for batch in batches:
+            for row in batch.to_pylist():
+                with fs.open_output_stream(f"{root}/{row['fetch_id']}.xml") as out:
+                    out.write(row["body"].encode())
+            yield batch.select(["fetch_id"])
+
+    responses.select("fetch_id", "body").mapInArrow(write, "fetch_id bigint").write.format("noop").mode("overwrite").save()

@@ -10,7 +10,7 @@ from folio.operators.normalize import normalize_entries
 from folio.plans import curation as P
 from folio.plans import jobs as J
 from folio.session import scratch_path
-from folio.sources.sinks import write_new_table
+from folio.sources.sinks import finished_output, write_new_table
 from folio.sources.tables import read_table
 
 
@@ -69,3 +69,15 @@ def test_public_json_round_trip(spark, t):
         when = dt.datetime.fromisoformat(obj["updated_at"].replace("Z", "+00:00")).replace(tzinfo=None)
         assert when == p.updated_at and obj["updated_at"].endswith("Z")
         assert not any(ch in r.json for ch in "<>&\u2028\u2029")
+
+
+def test_replay_goes_on_after_a_stop(spark, t):
+    entries, out = normalize_entries(t["raw_entries"]), scratch_path(spark, "test-replay")
+    t["papers"].limit(1).write.parquet(os.path.join(out, "papers", "attempt=half"))
+    os.remove(os.path.join(out, "papers", "attempt=half", "_SUCCESS"))  # as an attempt that was stopped leaves it
+    counts = sorted(map(tuple, J.replay_job(t["papers"], entries, out).collect()))
+    assert counts == sorted(map(tuple, P.replay_batches(t["papers"], entries).collect()))
+    table = spark.read.parquet(finished_output(spark, os.path.join(out, "papers")))
+    assert table.count() == t["papers"].count() + sum(c[2] for c in counts)
+    # A second run with other entries finds both steps finished and keeps them.
+    assert sorted(map(tuple, J.replay_job(t["papers"], entries.limit(1), out).collect())) == counts
