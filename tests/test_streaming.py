@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -131,3 +132,41 @@ def test_curate_and_sync_streams_match_batch(spark, tables):
     counts = synclog.read().agg(F.sum("papers_fetched"), F.sum("papers_new")).collect()[0]
     stats = P.sync_raw_stats(papers, fetches).collect()[0]
     assert counts[1] == stats.papers_new
+
+
+def test_lookup_stream_answers_each_request_once(spark, tables):
+    papers = tables["papers"]
+    known = [r.id for r in papers.select("id").orderBy("id").limit(3).collect()]
+    asked = [(1, known[0]), (2, known[2]), (3, None), (4, "absent"), (5, known[0]), (6, known[1].upper() + " ")]
+    requests = spark.createDataFrame(asked, "request_id bigint, paper_id string")
+    staging, parts = stage(spark, requests, "request_id", 3)
+    root = scratch_path(spark, "test-lookup")
+    J.lookup_stream(spark, feed_source(spark, staging, parts, 1, requests.schema), papers, root)
+    stream = feed_source(spark, staging, parts, 3, requests.schema)
+    answers = J.lookup_stream(spark, stream, papers, root)
+    for name in ("2", ".2.crc"):  # forget the last commit, so that its micro-batch is repeated
+        os.remove(os.path.join(root, "checkpoint", "commits", name))
+    J.lookup_stream(spark, stream, papers, root)
+    got = {r.request_id: r for r in answers.read().collect()}
+    assert answers.read().count() == len(asked) == len(got)
+    assert {i for i, r in got.items() if r.found} == {1, 2, 5} and got[3].title is None
+    assert got[2].title == papers.where(F.col("id") == known[2]).first().title
+
+
+def test_alerts_follow_the_limits_of_each_preset(spark):
+    # Entries and presets made up for this test.
+    entry = "id string, title string, summary string, updated timestamp, author array<struct<name:string>>, " \
+            "category array<struct<_term:string>>, link array<struct<_href:string,_rel:string,_type:string,_title:string>>, " \
+            "comment string, doi string, journal_ref string"
+    strong = "An evaluation with a benchmark, an ablation and a baseline on one dataset."
+    def row(batch, position, title, summary, doi):
+        return (batch, position, f"http://host.example/abs/{title}", title, summary, dt.datetime(2024, 6, 1), [], [], [], "", doi, "")
+    entries = spark.createDataFrame(
+        [row(1, 0, "kelp", strong, "10.1/a"), row(1, 0, "kelp", strong, "10.1/a"), row(2, 0, "kelp", "short", ""),
+         row(2, 1, "moss", strong, "10.1/b")], "batch_id bigint, position int, " + entry)
+    presets = spark.createDataFrame([("all kelp", "kelp", 0, 0), ("best kelp", "kelp", 100, 0), ("old", "moss", 0, 5)],
+                                    "name string, query string, min_score int, max_age_days int")
+    staging, parts = stage(spark, entries, "batch_id", 2)
+    alerts = J.topic_alert_stream(spark, feed_source(spark, staging, parts, 2, entries.schema), presets,
+                                  scratch_path(spark, "test-alerts"), "2024-07-01T00:00:00Z")
+    assert [(r.name, r.batch_id, r.position, r.id) for r in alerts.read().collect()] == [("all kelp", 1, 0, "kelp")]
