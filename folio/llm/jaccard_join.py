@@ -65,9 +65,13 @@ def allowed_difference(sizes: np.ndarray | int, percent: int) -> np.ndarray | in
 
 
 def band_edges(largest: int, percent: int) -> np.ndarray:
-    """Sizes at which bands begin; linked sets lie in one band or in neighbouring ones."""
+    """Sizes at which bands begin, the last two of them above ``largest``.
+
+    Linked sets lie in one band or in neighbouring ones. An edge is the same whatever
+    ``largest`` is, so that sets measured apart from each other get equal sketches.
+    """
     edges = [1]
-    while edges[-1] <= largest:
+    while len(edges) < 2 or edges[-2] <= largest:
         edges.append(max(edges[-1] + 1, int(edges[-1] * max(1.4, 100 / percent)) + 1))
     return np.array(edges)
 
@@ -85,16 +89,14 @@ def sketch_words(values: np.ndarray, starts: np.ndarray, percent: int, sizes: np
     held = np.diff(starts)
     edges = band_edges(int(sizes.max(initial=0)), percent)
     own = np.searchsorted(edges, sizes, "right") - 1
-    upper = np.append(edges, edges[-1] * 2 + 2)
     keys, sets = [], []
     for step in (0, 1):
-        use = sizes > 0 if step == 0 else (sizes > 0) & (sizes * 100 >= percent * upper[own + 1])
+        use = sizes > 0 if step == 0 else (sizes > 0) & (sizes * 100 >= percent * edges[own + 1])
         chosen = np.flatnonzero(use)
         if not len(chosen):
             continue
         band = own[chosen] + step
-        top = np.where(band + 1 < len(upper), upper[np.minimum(band + 1, len(upper) - 1)], 0) - 1
-        most = allowed_difference(2 * top, percent)
+        most = allowed_difference(2 * (edges[band + 1] - 1), percent)
         spare = 2 + most // 8
         length = (most + 1 + spare).astype(np.uint64)
         element = np.repeat(use, held)

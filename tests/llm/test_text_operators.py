@@ -73,6 +73,16 @@ def test_links_equal_those_of_all_pairs(spark, percent, width):
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component, strict=True))}
 
 
+def test_links_across_band_edges_do_not_depend_on_partitions(spark):
+    texts = []
+    for size in (188, 520, 1025):  # the larger text of each pair begins a band of sizes
+        words_of_pair = [f"n{size}x{i}" for i in range(size + 8)]
+        texts += [" ".join(words_of_pair[: size + 2]), " ".join(words_of_pair[: size + 6])]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), len(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(frame, 90, 3).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_bit_sketches_keep_every_linked_set():
     rng = np.random.default_rng(5)
     sets = []
