@@ -23,7 +23,7 @@ ASIDE = frozenset(
     "aside audio button canvas datalist dialog embed footer form head iframe input menu nav noscript object script select style svg template textarea title video".split()
 )
 MAIN = frozenset(("article", "main"))
-#: Words in classes, ids and roles that mark menus, notices, adverts and the like.
+#: Words in classes, ids and roles that mark menus, notices, adverts and the like, in names that have no others but ``PLACES``.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "dialog disclaimer discussion disqus footer gdpr login menu modal nav navbar navigation newsletter notice notification paywall popup promo promoted promotion "
@@ -31,6 +31,23 @@ MARKS = frozenset(
 )
 #: Marks that a page's head bears, but also the head of an article.
 HEAD = frozenset(("header", "masthead", "topbar"))
+#: Marks of elements whose articles are comments or teasers; in others an article is the page's own.
+TEASERS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments complementary discussion disqus promo promoted promotion "
+    "recommended related replies reply respond sidebar sponsor sponsored widget".split()
+)
+#: Words that say where an element is or what it holds: ``comments-area`` is a mark, ``with-sidebar`` is none.
+PLACES = frozenset("area bar block bottom box container entry inner item items left list main outer page post posts primary right section secondary site thread top wrap wrapper".split())
+
+
+def marks_of(names: str) -> set[str]:
+    """Marks in the names (classes, ids, roles) of an element; a name with other words may say anything."""
+    found: set[str] = set()
+    for name in names.lower().split():
+        own = set(re.findall("[a-z]+", name))
+        if own <= MARKS | HEAD | PLACES:
+            found |= own - PLACES
+    return found
 
 
 class PageReader(HTMLParser):
@@ -39,7 +56,7 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[bool, str, str]] = []
-        self.open: list[tuple[str, bool, bool, str]] = []  # name, left out, in the main part, name with classes
+        self.open: list[tuple[str, int, bool, str]] = []  # name, left out (1: but for articles), in the main part, name with classes
         self.text: list[str] = []
 
     def flush(self) -> None:
@@ -61,13 +78,18 @@ class PageReader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        out, main = (self.open[-1][1], self.open[-1][2]) if self.open else (False, False)
+        out, main = (self.open[-1][1], self.open[-1][2]) if self.open else (0, False)
         values = dict(attrs)
         classes = values.get("class") or ""
-        if tag not in ("html", "body") and not out:
-            marks = set(re.split(r"[^a-z]+", " ".join((classes, values.get("id") or "", values.get("role") or "")).lower())) if attrs else set()
+        if tag not in ("html", "body") and out < 2:
+            marks = marks_of(" ".join((classes, values.get("id") or "", values.get("role") or ""))) if attrs else set()
             hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in (values.get("style") or "").replace(" ", "").lower()
-            out = tag in ASIDE or hidden or (tag not in MAIN and bool(marks & MARKS)) or (not main and (tag == "header" or bool(marks & HEAD)))
+            if hidden or (tag in ASIDE and tag not in ("footer", "form")) or (tag not in MAIN and marks & TEASERS):
+                out = 2
+            elif tag in MAIN:
+                out = 0
+            elif tag in ASIDE or marks & MARKS or (not main and (tag == "header" or marks & HEAD)):
+                out = 1
         self.open.append((tag, out, main or tag in MAIN, ".".join([tag, *sorted(re.sub(r"\d+", "", classes).split())])))
 
     def handle_endtag(self, tag: str) -> None:

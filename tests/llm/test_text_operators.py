@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from folio.llm import decontamination, interpolated_lm, jaccard_join, language_mixture, license_scan, line_rules, quality_classifier, sequence_packing, site_style, url_filter
+from folio.llm import decontamination, interpolated_lm, jaccard_join, language_mixture, license_scan, line_rules, page_blocks, quality_classifier, sequence_packing, site_style, url_filter
 
 LONG = " ".join(f"w{i % 700}" for i in range(5000))
 TEXTS = [None, "", " \n\t", "one", "Tide tide\ntide tide\n\nTIDE tide", "a b c d e f g h i j k l m", "a b c d e f g h i j k l m", "Ebb, flow; ebb — flüssig!", "###", LONG]
@@ -169,6 +169,17 @@ def test_articles_and_plain_pages(spark):
     assert got[3] == "Tide 3 came in & left again" and got[10] == "T\nOne\nTwo" and got[11] == got[12] == ""
 
 
+def test_class_names_do_not_hide_an_article():
+    def texts(html):
+        return [text for _, _, text in page_blocks.read_blocks(html)]
+
+    for name in ("layout with-sidebar", "no-sidebar", "search-results", "notice"):
+        assert texts(f"<div class='{name}'><article>Tides</article></div>") == ["Tides"]
+    assert texts("<div class='layout with-sidebar'><p>Tides</p><div class='sidebar'>Menu</div></div>") == ["Tides"]
+    assert texts("<form id='page'><main>Tides</main><input></form>") == ["Tides"]
+    assert texts("<div class='comments-area'><article>Nice</article></div><aside><article>Next</article></aside>") == []
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "tides"), ("a/b/y.txt", "Licensed under the Apache License, Version 2.0.\nmore"), ("z/x.txt", None), (None, "")]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
