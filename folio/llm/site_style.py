@@ -17,17 +17,17 @@ from folio.llm.page_blocks import read_blocks
 from folio.llm.stored import stored
 from folio.llm.url_filter import url_parts
 
-OPEN = "array<struct<place: int, branch: string, text: string>>"
+BLOCKS = "array<struct<main: boolean, branch: string, text: string>>"
 
 
 def extract_text(pages: DataFrame, min_importance: float = 0.4, min_pages: int = 4) -> DataFrame:
     """The article of every row of ``pages`` (url, html, any other columns).
 
-    Markup that names its purpose settles the importance of a branch: menus, headers,
-    footers, sidebars, notices, adverts, forms, scripts and comments have none, and what an
-    ``article`` or ``main`` element holds besides has all. On pages without such an element
-    the site's tree decides: branches found on at least ``min_pages`` pages of the host go
-    if their importance is below ``min_importance``.
+    Elements that are menus, footers, sidebars, adverts, forms, scripts or comments by their
+    markup are left out. All others form the site's tree, which decides what goes as text of
+    the site (see ``site_blocks``). Of what is left, the text in ``article`` and ``main``
+    elements is taken, or all if these hold the smaller part. A page of which the tree
+    leaves nothing keeps what these elements hold.
 
     Returns row (struct of the page's columns but for html) and text: the blocks in page
     order, one to a line, each with single spaces. It is empty if nothing is left, or if
@@ -37,38 +37,41 @@ def extract_text(pages: DataFrame, min_importance: float = 0.4, min_pages: int =
     inputs = pages.select(others, url_parts(pages["url"].cast("string"))[0].alias("host"), F.coalesce(pages["html"].cast("string"), F.lit("")).alias("html"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("place", pa.int32()), ("branch", pa.string()), ("text", pa.string())]))
+        kind = pa.list_(pa.struct([("main", pa.bool_()), ("branch", pa.string()), ("text", pa.string())]))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts, undecided = [], []
-                for html in part.column("html"):
-                    blocks = read_blocks(html.as_py())
-                    main = [text for inside, _, text in blocks if inside]
-                    texts.append("\n".join(main))
-                    undecided.append([] if main else [{"place": i, "branch": b, "text": t} for i, (_, b, t) in enumerate(blocks)])
-                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("host"), pa.array(texts, pa.string()), pa.array(undecided, kind)], ["row", "host", "text", "open"])
+                found = [[{"main": m, "branch": b, "text": t} for m, b, t in read_blocks(html.as_py())] for html in part.column("html")]
+                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("host"), pa.array(found, kind)], ["row", "host", "blocks"])
 
-    schema = inputs.select("row", "host", F.lit("").alias("text"), F.array().cast(OPEN).alias("open")).schema
+    schema = inputs.select("row", "host", F.array().cast(BLOCKS).alias("blocks")).schema
     parsed = stored(inputs.mapInArrow(parse, schema).withColumn("page", F.monotonically_increasing_id()), "page-blocks")
-    decided = parsed.where(F.size("open") == 0).select("row", "text")
-    undecided = parsed.where(F.size("open") > 0)
-    blocks = undecided.select("page", "host", F.explode("open").alias("block")).select("page", "host", "block.*")
-    low = branch_importance(blocks).where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
-    kept = blocks.join(low.select("host", "branch"), ["host", "branch"], "left_anti")
-    joined = kept.groupBy("page").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("kept"))
-    rest = undecided.select("page", "row").join(joined, "page", "left")
-    return decided.unionAll(rest.select("row", F.coalesce(F.array_join("kept.text", "\n"), F.lit("")).alias("text")))
+    each = parsed.select("page", "host", F.xxhash64("blocks.text").alias("copy"), F.posexplode("blocks").alias("place", "block"))
+    blocks = each.select("page", "host", "copy", "place", "block.main", F.xxhash64("block.branch").alias("branch"), F.xxhash64("block.text").alias("content"))
+    site = blocks.join(site_blocks(blocks, min_importance, min_pages), ["host", "branch", "content"], "left_semi")
+    marked = parsed.join(site.groupBy("page").agg(F.collect_list("place").alias("site")), "page", "left")
+    left = F.when(F.col("site").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda x, i: ~F.array_contains("site", i)))
+    parts = marked.select("row", left.alias("left"), F.filter("blocks", lambda x: x["main"]).alias("article"))
+    parts = parts.withColumn("main", F.filter("left", lambda x: x["main"]))
+    held, whole = (F.length(F.array_join(F.col(name)["text"], "")) for name in ("main", "left"))
+    chosen = F.when(F.size("left") == 0, F.col("article")).when(held * 2 >= whole, F.col("main")).otherwise(F.col("left"))
+    return parts.select("row", F.array_join(chosen["text"], "\n").alias("text"))
 
 
-def branch_importance(blocks: DataFrame) -> DataFrame:
-    """Importance, 0 to 1, of each branch of each host's tree, from ``blocks`` (page, host, branch, text).
+def site_blocks(blocks: DataFrame, min_importance: float, min_pages: int) -> DataFrame:
+    """Which ``blocks`` (host, copy, main, branch, content) are text of the site: host, branch, content.
 
-    Returns host, branch, pages (that have the branch) and importance; with one page it is 1.
+    A block goes if its branch, or the block itself within its branch, is on ``min_pages``
+    pages of the host or more and has an importance below ``min_importance``. In the main
+    part, where markup speaks for a block, half of that is enough to stay. Pages with the
+    same ``copy`` count once, so an article is not taken for site text for being stored often.
     """
-    seen = blocks.select("page", "host", "branch", F.xxhash64("text").alias("content")).distinct()
-    pages = seen.select("page", "host", "branch").distinct().groupBy("host", "branch").agg(F.count("*").alias("pages"))
-    contents = seen.groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
-    entropy = F.when(F.col("pages") > 1, F.log("n") / F.log("pages")).otherwise(0.0)
-    weighted = contents.join(pages, ["host", "branch"]).groupBy("host", "branch")
-    return weighted.agg(F.first("pages").alias("pages"), (1 - F.sum(F.col("n") * entropy) / F.sum("n")).alias("importance"))
+    seen = blocks.select("host", "copy", "main", "branch", "content").distinct()
+    pages = seen.select("host", "branch", "copy").distinct().groupBy("host", "branch").agg(F.count("*").alias("pages"))
+    contents = seen.groupBy("host", "branch", "main", "content").agg(F.count("*").alias("n"))
+    sums = contents.groupBy("host", "branch").agg((F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("entropy"))
+    known = pages.where(F.col("pages") >= max(min_pages, 2)).join(sums, ["host", "branch"])
+    least = F.when(F.col("main"), min_importance / 2).otherwise(min_importance)
+    low = 1 - F.col("entropy") / F.log("pages") < least
+    repeated = (F.col("n") >= min_pages) & (1 - F.log("n") / F.log("pages") < least)
+    return contents.join(known, ["host", "branch"]).where(low | repeated).select("host", "branch", "content")

@@ -169,6 +169,15 @@ def test_articles_and_plain_pages(spark):
     assert got[3] == "Tide 3 came in & left again" and got[10] == "T\nOne\nTwo" and got[11] == got[12] == ""
 
 
+def test_site_text_in_articles_goes_and_teasers_do_not_hide_the_text(spark):
+    long = "the tide came in over the flats and left again before noon"
+    rows = [(i, "http://b.example.org/", f"<article><p>Story {i} of {long}</p><p>Write to us with your tides</p></article>") for i in range(6)]
+    rows += [(i, f"http://c{i}.example.org/", f"<div>Story {i} of {long}</div><article>Next: ebb</article>") for i in (10, 11)]
+    rows += [(20 + i, "http://d.example.org/", f"<article><p>{long}</p></article>") for i in range(6)]
+    got = {r.row.page_id: r.text for r in site_style.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == f"Story 3 of {long}" and got[10].startswith("Story 10 of") and all(got[20 + i] == long for i in range(6))
+
+
 def test_class_names_do_not_hide_an_article():
     def texts(html):
         return [text for _, _, text in page_blocks.read_blocks(html)]
