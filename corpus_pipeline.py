@@ -33,9 +33,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with four fifths of their five-word sequences in common, keep the one with the smallest id."""
-    groups = jaccard_join.link_documents(docs, percent=80, width=5)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of rows with four fifths of their five-word sequences in common, keep one with the smallest id.
+
+    Rows are told apart by a key of their own, as ids can be null or repeated.
+    """
+    rows = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
+    groups = jaccard_join.link_documents(rows.select(F.col("key").alias("doc_id"), "row.text"), percent=80, width=5)
+    placed = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    copies = rows.select("key").join(first.select("first.key"), "key", "left_anti")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

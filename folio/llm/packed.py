@@ -28,4 +28,4 @@ def cut_ranges(hashes: np.ndarray, ranges: int) -> list[tuple[int, int, int]]:
     """(range, start, end) of the parts of sorted hashes that lie in each of ``ranges`` equal ranges."""
     of = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(of, prepend=-1))
-    return [(int(of[start]), int(start), int(end)) for start, end in zip(cuts, [*cuts[1:], len(hashes)], strict=True)]
+    return [(int(of[start]), int(start), int(end)) for start, end in zip(cuts, [*cuts[1:], len(hashes)][: len(cuts)], strict=True)]

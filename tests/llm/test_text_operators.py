@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from folio.llm import decontamination, interpolated_lm, jaccard_join, language_mixture, license_scan, line_rules, page_blocks, quality_classifier, sequence_packing, site_style, url_filter
 
 LONG = " ".join(f"w{i % 700}" for i in range(5000))
@@ -83,6 +84,13 @@ def test_links_across_band_edges_do_not_depend_on_partitions(spark):
     assert got == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two), (5, one), (5, three), (None, three + " end"), (7, None), (7, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (None, two), (5, three), (7, None), (7, None)])
+
+
 def test_bit_sketches_keep_every_linked_set():
     rng = np.random.default_rng(5)
     sets = []
