@@ -49,7 +49,9 @@ def extract_text(pages: DataFrame, min_importance: float = 0.4, min_pages: int =
     each = parsed.select("page", "host", F.xxhash64("blocks.text").alias("copy"), F.posexplode("blocks").alias("place", "block"))
     blocks = each.select("page", "host", "copy", "place", "block.main", F.xxhash64("block.branch").alias("branch"), F.xxhash64("block.text").alias("content"))
     site = blocks.join(site_blocks(blocks, min_importance, min_pages), ["host", "branch", "content"], "left_semi")
-    marked = parsed.join(site.groupBy("page").agg(F.collect_list("place").alias("site")), "page", "left")
+    # Stored, so that its size is known: where few pages have site text, the texts of all need not be sent to meet it.
+    places = stored(site.groupBy("page").agg(F.collect_list("place").alias("site")), "site-blocks")
+    marked = parsed.join(places, "page", "left")
     left = F.when(F.col("site").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda x, i: ~F.array_contains("site", i)))
     parts = marked.select("row", left.alias("left"), F.filter("blocks", lambda x: x["main"]).alias("article"))
     parts = parts.withColumn("main", F.filter("left", lambda x: x["main"]))
