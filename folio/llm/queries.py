@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import decontamination, interpolated_lm, jaccard_join, language_mixture, line_rules, quality_classifier, sequence_packing, site_style, url_filter
+from folio.llm import decontamination, interpolated_lm, jaccard_join, language_mixture, line_rules, personal_data, phrase_mining, quality_classifier, sequence_packing, site_style, url_filter
 from folio.llm.stored import stored
 from folio.sources.tables import table_path
 
@@ -90,3 +90,16 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without what the site puts around it."""
     found = site_style.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where all of it stands."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    counts = [F.size(personal_data.of_kinds("spans", kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FORMS]
+    fixed = personal_data.spans_text(personal_data.of_kinds("spans", *personal_data.FORMS))
+    return found.select("row.doc_id", *counts, F.sha2(fixed, 256).alias("base_sha256"), personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest set phrases of each language in the documents."""
+    return phrase_mining.set_phrases(phrase_mining.frequent_phrases(_table(spark, folder, "documents")))

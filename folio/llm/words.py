@@ -34,8 +34,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-# One random-looking value for each byte; capital ASCII letters share that of their small letter.
-_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+# One random-looking value for each byte; where case is folded, capital ASCII letters share that of their small letter.
+_CASED = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_VALUES = _CASED.copy()
 _VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 
 
@@ -43,7 +44,7 @@ _VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 class Words:
     """Words of a block of texts, in order. Byte positions count from the block's first byte."""
 
-    hashes: np.ndarray  # uint64, equal for words equal but for the case of A-Z
+    hashes: np.ndarray  # uint64, equal for equal words, and for words equal but for the case of A-Z where it is folded
     start: np.ndarray  # first byte of each word
     end: np.ndarray  # byte after each word
     first: np.ndarray  # index of each text's first word, and the number of words at the end
@@ -75,8 +76,9 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NON_SPACE) -> Words:
+def words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NON_SPACE, fold: bool = True) -> Words:
     """Find and hash the words of a block; no word runs over the end of its text."""
+    values = _VALUES if fold else _CASED
     inside = in_word[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
@@ -93,7 +95,7 @@ def words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NON_SPACE
         to = max(at + 1, int(np.searchsorted(end, low + _SEGMENT, "right")))
         up, down = _power_tables(int(end[to - 1] - low) + 1)
         sums = np.zeros(end[to - 1] - low + 1, np.uint64)
-        np.cumsum(_VALUES[data[low : end[to - 1]]] * up[: len(sums) - 1], out=sums[1:])
+        np.cumsum(values[data[low : end[to - 1]]] * up[: len(sums) - 1], out=sums[1:])
         hashes[at:to] = (sums[end[at:to] - low] - sums[start[at:to] - low]) * down[start[at:to] - low]
         at = to
     return Words(mix(hashes), start, end, np.searchsorted(start, offsets))
