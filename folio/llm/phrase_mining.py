@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.packed import pack, unpack
+from folio.llm.packed import pack, pack_sorted, unpack, unpack_sorted
 from folio.llm.stored import stored
 from folio.llm.words import blocks, mix, utf8, words
 from folio.operators.textmatch import top_per_request
@@ -83,7 +83,10 @@ def _small_letters(data: np.ndarray) -> np.ndarray:
 
 
 def _word_shards(docs: DataFrame) -> DataFrame:
-    """Shards of word hashes, zero between pieces; their sorted distinct words; and how many words each language has."""
+    """Shards of words as places in their sorted distinct hashes, from 1 on, zero between pieces.
+
+    With them come those hashes, the words themselves, and how many words each language has.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -95,36 +98,38 @@ def _word_shards(docs: DataFrame) -> DataFrame:
             langs, of_text = np.unique(block.column("lang").to_pylist(), return_inverse=True)
             salts = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in langs], np.uint64)
             lang = np.repeat(of_text, np.diff(found.first))
-            hashes = mix(found.hashes ^ salts[lang]) | np.uint64(1)  # zero stands between pieces
+            vocabulary, one, place = np.unique(mix(found.hashes ^ salts[lang]), return_index=True, return_inverse=True)
             ends = np.concatenate(([0], np.cumsum(PIECE_END[data])))
-            fresh = np.zeros(len(hashes), bool)
+            fresh = np.zeros(len(place), bool)
             fresh[1:] = ends[found.start[1:]] > ends[found.end[:-1]]
             fresh[found.first[:-1][np.diff(found.first) > 0]] = True
-            tokens = np.zeros(len(hashes) + np.count_nonzero(fresh), np.uint64)
-            tokens[np.arange(len(hashes)) + np.cumsum(fresh)] = hashes
-            _, one = np.unique(hashes, return_index=True)
+            tokens = np.zeros(len(place) + np.count_nonzero(fresh), np.uint32)
+            tokens[np.arange(len(place)) + np.cumsum(fresh)] = place + 1
             names = pa.StructArray.from_arrays(
                 [pa.array(langs.astype(object)[lang[one]], pa.string()), _strings(_small_letters(data), found.start[one], found.end[one])], ["lang", "word"]
             )
             sizes = dict(zip(langs.tolist(), np.bincount(lang, minlength=len(langs)).tolist(), strict=True))
             yield pa.RecordBatch.from_arrays([
-                pa.array([number]), pa.array([len(tokens)]), pa.array([pack(tokens)], pa.binary()),
+                pa.array([number]), pa.array([len(tokens)]), pa.array([pack(tokens)], pa.binary()), pa.array([pack_sorted(vocabulary)], pa.binary()),
                 pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names), pa.array([sizes], pa.map_(pa.string(), pa.int64())),
-            ], ["shard", "size", "ids", "names", "sizes"])
+            ], ["shard", "size", "ids", "vocabulary", "names", "sizes"])
             number += 1
 
-    return docs.mapInArrow(cut, f"{_SHARDS}, names {_NAMES}, sizes map<string, long>")
+    return docs.mapInArrow(cut, f"{_SHARDS}, vocabulary binary, names {_NAMES}, sizes map<string, long>")
 
 
-def _places(ids: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases of ``length`` words can start in a shard, and their permuted numbers."""
-    if length == 1:
-        tokens = unpack(ids, np.uint64)
-        at = np.flatnonzero(tokens)
-        return at, tokens[at]
+def _places(ids: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where two frequent phrases of a shard overlap, their sorted distinct permuted numbers, and each place's number among these."""
     tokens = unpack(ids, np.uint32).astype(np.uint64)
     at = np.flatnonzero((tokens[:-1] > 0) & (tokens[1:] > 0))
-    return at, mix(tokens[at] << np.uint64(32) | tokens[at + 1])
+    return at, *np.unique(mix(tokens[at] << np.uint64(32) | tokens[at + 1]), return_inverse=True)
+
+
+def _words(ids: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a shard stand, and each one's place among its distinct words."""
+    tokens = unpack(ids, np.uint32)
+    at = np.flatnonzero(tokens)
+    return at, tokens[at] - 1
 
 
 def _count(shards: DataFrame, length: int, min_count: int) -> DataFrame:
@@ -141,10 +146,13 @@ def _count(shards: DataFrame, length: int, min_count: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):  # one at a time: a shard takes megabytes
                 shard = batch.column("shard")[i].as_py()
-                _, numbers = _places(batch.column("ids")[i].as_py(), length)
-                if not len(numbers):
+                if named:
+                    keys, place = unpack_sorted(batch.column("vocabulary")[i].as_py()), _words(batch.column("ids")[i].as_py())[1]
+                else:
+                    _, keys, place = _places(batch.column("ids")[i].as_py())
+                if not len(keys):
                     continue
-                keys, counts = np.unique(numbers, return_counts=True)
+                counts = np.bincount(place)
                 cuts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else np.zeros(1, np.int64)
                 cuts = np.append(cuts, len(keys))
                 parts = np.flatnonzero(np.diff(cuts)).tolist()
@@ -194,8 +202,7 @@ def _renumbered(shards: DataFrame, counted: DataFrame, length: int) -> DataFrame
         ids = b""
         if one.num_rows and answers.num_rows:
             held = one["ids"][0].as_py()
-            at, numbers = _places(held, length)
-            _, place = np.unique(numbers, return_inverse=True)
+            at, place = _words(held) if length == 1 else _places(held)[::2]
             known = np.concatenate([unpack(x, np.uint32) for x in answers.sort_by("range")["ids"].to_pylist()])
             tokens = np.zeros(at[-1] + 2, np.uint32)
             tokens[at] = known[place]
