@@ -31,7 +31,7 @@ XML_OPTIONS = {
 TIME_ELEMENT = r"<(?:[A-Za-z_][\w.\-]*:)?(?:published|updated)(?:\s[^>]*)?>([^<]*)<"
 EMPTY_TIME_ELEMENT = r"<(?:[A-Za-z_][\w.\-]*:)?(?:published|updated)(?:\s[^>]*)?/>"
 # RFC 3339 date-time with seconds and a zone; fractions and offsets allowed.
-RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])$"
 RFC3339_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 ENTRY_FIELDS = ["id", "title", "summary", "published", "updated", "author", "category", "link",
@@ -42,22 +42,46 @@ REJECT_REASONS = ["http_status", "no_body", "malformed", "bad_time"]
 
 
 def parse_rfc3339(text: Column) -> Column:
-    """Instant of an RFC 3339 date-time; NULL when the text is not one (bare or impossible dates)."""
+    """Instant of an RFC 3339 date-time; NULL when the text is not one (bare or impossible dates).
+
+    An offset is taken off the time itself, since a format reads none beyond 18 hours.
+    """
     held = F.regexp_replace(text, r"(\.[0-9]{9})[0-9]+", "$1")  # more digits than a format can name
-    return F.when(text.rlike(RFC3339), F.try_to_timestamp(held, F.lit(RFC3339_FORMAT)))
+    local = F.try_to_timestamp(F.concat(F.regexp_replace(held, r"(Z|[+-][0-9]{2}:[0-9]{2})$", ""), F.lit("Z")), F.lit(RFC3339_FORMAT))
+    hours, minutes = held.substr(F.length(held) - 4, F.lit(2)).cast("int"), F.right(held, F.lit(2)).cast("int")
+    offset = F.make_dt_interval(hours=hours, mins=minutes)
+    east = held.substr(F.length(held) - 5, F.lit(1)) == "+"
+    instant = F.when(held.endswith("Z"), local).when(east, local - offset).otherwise(local + offset)
+    return F.when(text.rlike(RFC3339), instant)
 
 
 def _markup(body: Column) -> Column:
     """A document's elements and text: without comments and instructions, CDATA as plain text."""
     bare = F.regexp_replace(body, r"(?s)<!--.*?-->|<\?.*?\?>", "")
-    return F.regexp_replace(F.regexp_replace(bare, r"<!\[CDATA\[([^<\]]*)\]\]>", "$1"), r"(?s)<!\[CDATA\[.*?\]\]>", "")
+    plain = F.regexp_replace(F.regexp_replace(bare, r"<!\[CDATA\[([^<\]]*)\]\]>", "$1"), r"(?s)<!\[CDATA\[.*?\]\]>", "")
+    has_any = body.contains("<!--") | body.contains("<![CDATA[") | (F.locate("<?", body, 2) > 0)
+    return F.when(has_any, plain).otherwise(body)
 
 
 def _one_root(markup: Column) -> Column:
-    """Whether nothing but white space follows the end of the first element."""
+    """Whether the document is one element, with nothing but white space after its end.
+
+    Elements inside may have the root's name, so where several such end, all are followed from the first on.
+    """
     root = F.regexp_extract(markup, r"<([A-Za-z_][\w.:\-]*)", 1)
-    rest = F.regexp_replace(markup, F.concat(F.lit("(?s)^.*?</"), root, F.lit(r"\s*>")), F.lit(""))
-    return (F.trim(F.regexp_replace(rest, r"\s+", " ")) == "") | markup.rlike(r"(?s)^[^<]*(<![^>]*>\s*)?<[^>]*/>\s*$")
+    ends = F.concat(F.lit("</"), root, F.lit(r"\s*>"))
+    tag = F.concat(F.lit("<(/?"), root, F.lit(r"""(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+)>"""))
+
+    def follow(depth: Column, found: Column) -> Column:  # -1 after the root's end, -2 when another one begins
+        inner = F.when(found.startswith("/"), F.when(depth == 1, -1).otherwise(depth - 1))
+        inner = inner.when(found.endswith("/"), F.when(depth == 0, -1).otherwise(depth)).otherwise(depth + 1)
+        return F.when(depth < 0, -2).otherwise(inner)
+
+    whole = F.aggregate(F.regexp_extract_all(markup, tag, F.lit(1)), F.lit(0), follow) == -1
+    count = F.regexp_count(markup, ends)
+    rest = F.regexp_replace(markup, F.concat(F.lit("(?s)^.*"), ends), F.lit(""))
+    alone = markup.rlike(r"(?s)^\s*(<\?[^>]*\?>\s*)?(<![^>]*>\s*)?<[^>]*/>\s*$")
+    return F.when(count == 0, alone).otherwise(~rest.rlike(r"\S") & ((count == 1) | whole))
 
 
 def _times_valid(markup: Column) -> Column:
@@ -66,20 +90,27 @@ def _times_valid(markup: Column) -> Column:
     return all_valid & ~markup.rlike(EMPTY_TIME_ELEMENT)
 
 
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later filters and projections read but never compute again.
+
+    They pass through a generator with one row, which the optimizer does not look into.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def decode_bodies(df: DataFrame, body: str = "body", status: str | None = "http_status") -> DataFrame:
-    """Add ``_doc`` (the decoded feed) and ``reject_reason`` (NULL when accepted)."""
+    """Replace ``body`` by ``_doc`` (the decoded feed) and ``reject_reason`` (NULL when accepted)."""
     b = F.col(body)
-    doc = F.from_xml(b, FEED_DECODE_SCHEMA, XML_OPTIONS)
-    out = df.withColumn("_doc", doc)
     reason = F.when(F.lit(False), F.lit(None).cast("string"))
     if status is not None:
         reason = reason.when(F.coalesce(F.col(status) != 200, F.lit(True)), F.lit("http_status"))
     reason = (
-        reason.when(b.isNull(), F.lit("no_body"))
-        .when(F.col("_doc._corrupt_record").isNotNull() | ~_one_root(_markup(b)), F.lit("malformed"))
-        .when(~_times_valid(_markup(b)), F.lit("bad_time"))
+        reason.when(F.col("_markup").isNull(), F.lit("no_body"))
+        .when(F.col("_doc._corrupt_record").isNotNull() | ~_one_root(F.col("_markup")), F.lit("malformed"))
+        .when(~_times_valid(F.col("_markup")), F.lit("bad_time"))
     )
-    return out.withColumn("reject_reason", reason)
+    parsed = _computed_once(df, _doc=F.from_xml(b, FEED_DECODE_SCHEMA, XML_OPTIONS), _markup=_markup(b)).drop(body)
+    return _computed_once(parsed, reject_reason=reason).drop("_markup")
 
 
 def _entry_columns(e: str = "e") -> list[Column]:
@@ -94,29 +125,29 @@ def _entry_columns(e: str = "e") -> list[Column]:
     return cols
 
 
-def accepted_responses(fetches: DataFrame) -> DataFrame:
-    """Accepted responses with their decoded entry list (possibly empty), one row per response."""
+def decoded_rows(fetches: DataFrame, limit: Column | None = None, carry=()) -> DataFrame:
+    """Every response decoded once: a row for each entry, or one row with a NULL position where there is none.
+
+    ``limit``, an expression over the response columns, keeps only each response's
+    first entries; the list is cut before it is exploded, so no join is needed.
+    ``carry`` names response columns (such as ``query``) copied onto every row. Rows of a
+    rejected response have its ``reject_reason``.
+    """
     d = decode_bodies(fetches)
-    keep = [c for c in fetches.columns if c != "body"]
-    return d.where(F.col("reject_reason").isNull()).select(
-        *keep, F.coalesce(F.col("_doc.entry"), F.array()).alias("entries")
-    )
+    entries = F.when(F.col("reject_reason").isNull(), F.col("_doc.entry"))
+    entries = entries if limit is None else F.slice(entries, 1, F.greatest(limit, F.lit(0)))
+    rows = d.select("fetch_id", *carry, "reject_reason", F.posexplode_outer(entries).alias("position", "e"))
+    return rows.select("fetch_id", *carry, "reject_reason", F.col("position").cast("int").alias("position"), *_entry_columns())
 
 
 def parse_feed_payloads(fetches: DataFrame, limit: Column | None = None, carry=(), keep_empty: bool = False) -> DataFrame:
     """One raw entry row per entry element of each accepted response, with its 0-based position.
 
-    ``limit``, an expression over the response columns, keeps only each response's
-    first entries; the list is cut before it is exploded, so no join is needed.
-    ``carry`` names response columns (such as ``query``) copied onto every entry row,
-    so per-response reports need no join back to the responses. With ``keep_empty``, a
-    response without entries gives one row whose position is NULL.
+    See ``decoded_rows`` for ``limit`` and ``carry``. With ``keep_empty``, an accepted response
+    without entries gives one row whose position is NULL.
     """
-    acc = accepted_responses(fetches)
-    entries = F.col("entries") if limit is None else F.slice("entries", 1, F.greatest(limit, F.lit(0)))
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    rows = acc.select("fetch_id", *carry, explode(entries).alias("position", "e"))
-    return rows.select("fetch_id", *carry, F.col("position").cast("int").alias("position"), *_entry_columns())
+    kept = F.col("reject_reason").isNull() if keep_empty else F.col("position").isNotNull()
+    return decoded_rows(fetches, limit, carry).where(kept).drop("reject_reason")
 
 
 def rejected_feeds(fetches: DataFrame) -> DataFrame:
@@ -151,7 +182,7 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
                                    F.lit("): "), F.col("file_path"))),
         ).otherwise(F.lit(True))
     )
-    rows = checked.select("fetch_id", F.explode(F.coalesce(F.col("_doc.entry"), F.array())).alias("e"))
+    rows = checked.select("fetch_id", F.explode("_doc.entry").alias("e"))
     return rows.select("fetch_id", *_entry_columns())
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folio.session import scratch_path
-from folio.sources.feeds import parse_feed_payloads, read_feed_files, rejected_feeds, write_feed_files
+from folio.sources.feeds import parse_feed_payloads, parse_rfc3339, read_feed_files, rejected_feeds, write_feed_files
 from folio.operators.normalize import normalize_entries
 
 # Feeds below are made up for the tests.
@@ -121,8 +121,27 @@ ENTRY = "<entry><id>x</id><updated>{}</updated></entry>"
         (f"<feed>{ENTRY.format('<![CDATA[2021-03-04T05:06:07Z]]>')}</feed>", None),
         (f"<feed>{ENTRY.format('<![CDATA[soon]]>')}</feed>", "bad_time"),
         (f"<feed>{ENTRY.format('2021-03-04T05:06:07.123456789012Z')}</feed>", None),
+        (f"<feed>{ENTRY.format('2021-03-04T05:06:07+19:00')}</feed>", None),
+        (f"<feed>{ENTRY.format('2021-03-04T05:06:07+24:00')}</feed>", "bad_time"),
+        ("<feed><entry><feed a='>'>x</feed></entry><feed/></feed>\n", None),
+        ("<feed><feed></feed></feed><feed></feed>", "malformed"),
+        ("<feed></feed><x/><feed/>", "malformed"),
+        ("<?xml version='1.0'?>\n<feed/>", None),
     ],
 )
 def test_what_counts_as_one_good_document(spark, body, reason):
     frame = spark.createDataFrame([(1, "q", None, 200, body)], "fetch_id long, query string, fetched_at timestamp, http_status int, body string")
     assert [r.reason for r in rejected_feeds(frame).collect()] == ([reason] if reason else [])
+
+
+def test_offsets_are_taken_off_the_time(spark):
+    times = {"2021-03-04T05:06:07+19:30": "2021-03-03 09:36:07", "2021-03-04T05:06:07.25-23:59": "2021-03-05 05:05:07.25",
+             "2021-03-04T05:06:07Z": "2021-03-04 05:06:07", "2021-02-29T05:06:07+01:00": None, "soon": None, "": None}
+    frame = spark.createDataFrame([(t,) for t in times], "t string").select("t", parse_rfc3339(F.col("t")).cast("string").alias("at"))
+    assert {r.t: r["at"] for r in frame.collect()} == times
+
+
+def test_each_body_is_parsed_once(spark, fetches):
+    for frame in (parse_feed_payloads(fetches), rejected_feeds(fetches)):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_xml") + plan.count("xmltostructs") == 1, plan
