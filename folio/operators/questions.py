@@ -3,15 +3,19 @@
 The default extractor needs no language model: it keeps the first six distinct
 tokens (runs of Unicode letters and digits in the lower-cased text) that are longer
 than one character and not stop words. It does not translate: other languages keep
-their words. A caller's own model can replace it through ``model_question_keywords``.
+their words. ``ask_model`` puts the questions to a caller's own model instead.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.functions.text import fold_case
+from folio.functions.text import fold_case, strip_ws
 
 # English question words and fillers dropped from questions.
 STOP_WORDS = [
@@ -38,24 +42,40 @@ def question_keywords(questions: DataFrame) -> DataFrame:
     return k.select("question_id", "keywords", F.array_join("keywords", " ").alias("query"))
 
 
-def model_question_keywords(questions: DataFrame, extract, concurrency_key: str = "text") -> DataFrame:
-    """Keywords from a caller-supplied model, called once per distinct question text.
-
-    ``extract`` maps a pandas Series of question texts to a Series of query strings
-    (for example a batched call to a hosted or local model). It runs inside
-    ``mapInPandas`` over the distinct texts, so each text is sent once and the work
-    is spread over the executors; results are joined back to every question.
-    """
-    import pandas as pd
+def ask_model(questions: DataFrame, model: Callable[[str], str | None], out_dir: str, texts_per_step: int = 10_000) -> DataFrame:
+    """Search queries for reader questions from any model: a function from one text to its answer.
 
-    distinct = questions.select(F.col(concurrency_key).alias("text")).where(F.col("text").isNotNull()).distinct()
+    Each distinct text is asked once, as it is stored, in tasks on the executors. Answers are
+    kept below ``out_dir`` after every ``texts_per_step`` texts, so a run that was stopped, or a
+    later one with the same folder, asks only the texts that have no answer yet. An error,
+    or no answer at all, fails that text alone, and the next run asks it again. A text may be
+    asked twice when the task that asked it is lost before its answers are stored.
 
-    def run(batches):
-        for pdf in batches:
-            out = extract(pdf["text"])
-            yield pd.DataFrame({"text": pdf["text"], "query": pd.Series(out, index=pdf.index).astype(str)})
-
-    answered = distinct.mapInPandas(run, "text string, query string")
-    return questions.join(answered, questions[concurrency_key] == answered["text"], "left").select(
-        "question_id", F.coalesce(answered["query"], F.lit("")).alias("query")
-    )
+    Returns question_id, query (the answer without outer white space; NULL when the model
+    failed) and failed. A NULL text is not asked and counts as failed.
+    """
+    spark = questions.sparkSession
+    answers, shape = os.path.join(out_dir, "answers"), "text string, answer string"
+    spark.createDataFrame([], shape).write.mode("append").parquet(answers)
+    known = spark.read.schema(shape).parquet(answers).dropDuplicates(["text"])
+    waiting = questions.select("text").where(F.col("text").isNotNull()).distinct().join(known, "text", "left_anti")
+    steps = 1 + waiting.count() // texts_per_step
+    dealt = os.path.join(out_dir, f"waiting-{uuid.uuid4().hex}")
+    waiting.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps))).write.partitionBy("step").parquet(dealt)
+
+    def ask(batches):
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                try:
+                    found.append(model(text))
+                except Exception:  # whatever a model raises, the other questions go on
+                    found.append(None)
+            yield batch.assign(answer=found)[["text", "answer"]].dropna()
+
+    for step in range(steps):
+        part = spark.read.schema("text string, step long").parquet(dealt).where(F.col("step") == step).select("text")
+        part.repartition(spark.sparkContext.defaultParallelism).mapInPandas(ask, shape).write.mode("append").parquet(answers)
+    known = spark.read.schema(shape).parquet(answers).dropDuplicates(["text"])
+    answered = questions.select("question_id", "text").join(known, "text", "left")
+    return answered.select("question_id", strip_ws(F.col("answer")).alias("query"), F.col("answer").isNull().alias("failed"))

@@ -43,9 +43,10 @@ def fragment_grams(fragment: Column) -> Column:
     )
 
 
-def trigram_index(docs: DataFrame, doc_key: str, doc_text: str, size: int = GRAM) -> DataFrame:
-    """(gram, doc_key) for every distinct gram of ``size`` characters of every document's folded text."""
-    return docs.select(F.explode(F.array_distinct(_grams(F.col(doc_text), size))).alias("gram"), doc_key)
+def trigram_index(docs: DataFrame, doc_key: str, doc_text: str, sizes=(GRAM,)) -> DataFrame:
+    """(gram, doc_key) for every distinct gram, of the given numbers of characters, of every document's folded text."""
+    grams = [F.array_distinct(_grams(F.col(doc_text), size)) for size in sizes]
+    return docs.select(F.explode(F.concat(*grams)).alias("gram"), doc_key)
 
 
 def write_trigram_index(index: DataFrame, path: str, partitions: int) -> str:
@@ -81,15 +82,14 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
         .distinct()
     )
     needed = req_grams.select("gram").distinct()
-    long_grams = needed.where(F.length("gram") >= GRAM)
-    source = index if index is not None else trigram_index(docs, doc_key, doc_text)
-    tri = source.select(doc_key, "gram").join(long_grams, "gram", "left_semi")
-    doc_grams = tri
-    for size in range(1, GRAM):
-        short = needed.where(F.length("gram") == size)
-        if not short.isEmpty():
-            found = trigram_index(docs, doc_key, doc_text, size).select(doc_key, "gram")
-            doc_grams = doc_grams.unionByName(found.join(short, "gram", "left_semi"))
+    sizes = [r.size for r in needed.select(F.length("gram").alias("size")).distinct().collect()]  # up to GRAM
+    if index is None:
+        source = trigram_index(docs, doc_key, doc_text, sizes or [GRAM])
+    else:
+        source, short = index.select("gram", doc_key), [size for size in sizes if size < GRAM]
+        if short:
+            source = source.unionByName(trigram_index(docs, doc_key, doc_text, short))
+    doc_grams = source.join(needed, "gram", "left_semi")
     # Gram counts aggregate partially before their shuffle; the chosen grams (one per
     # request) are small, so the candidate join streams the document grams past them.
     freq = doc_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))

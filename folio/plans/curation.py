@@ -25,7 +25,7 @@ from folio.operators.quality import digest_rows, recent_condition, with_quality
 from folio.operators.questions import question_keywords
 from folio.operators.topics import newest_matches, query_terms
 from folio.schema import PAPER_COLUMNS
-from folio.sources.feeds import parse_feed_payloads
+from folio.sources.feeds import decoded_rows, parse_feed_payloads
 
 CURATED_COLUMNS = ["fetch_id", "position"] + PAPER_COLUMNS
 
@@ -83,21 +83,29 @@ def store_curated(stored: DataFrame, curated: DataFrame, as_of=None) -> DataFram
     return upsert_papers(stored, curated, order_cols=("fetch_id", "position"), as_of=as_of)
 
 
-def _response_counts(fetches: DataFrame, as_of, max_age_days: int, min_score: int, *keys: str) -> DataFrame:
-    """Per ``keys``: accepted responses, entries fetched, recent and passed, and the passed entries' scores summed.
+def judged_entries(fetches: DataFrame, as_of=None, max_age_days: int = DEFAULT_MAX_AGE_DAYS,
+                   min_score: int = DEFAULT_MIN_SCORE) -> DataFrame:
+    """All that the curation job finds out about saved responses, decoding each of them once.
 
-    Responses without entries keep one row, so one decoding and one aggregation give every count.
+    One row per limited, normalized and scored entry, flagged as ``fetched``, ``recent`` and
+    ``passed``. A response without entries has one row without flags, and so has a rejected
+    one, with its ``reject_reason``.
     """
-    entries = parse_feed_payloads(fetches, fetch_limit(F.col("max_results")), carry=("query",), keep_empty=True)
-    q = with_quality(normalize_entries(entries, keep=("fetch_id", "query", "position")))
+    keep = ("fetch_id", "query", "fetched_at", "reject_reason", "position")
+    entries = decoded_rows(fetches, fetch_limit(F.col("max_results")), carry=("query", "fetched_at"))
+    q = with_quality(normalize_entries(entries, keep=keep))
     there = F.col("position").isNotNull()
-    recent = there & recent_condition(F.col("updated_at"), as_of, max_age_days)
+    recent = there & F.coalesce(recent_condition(F.col("updated_at"), as_of, max_age_days), F.lit(False))
     passed = recent & F.col("gate_passed") & (F.col("score") >= F.lit(int(min_score)))
-    flags = q.select(*keys, "position", there.alias("_there"), recent.alias("_recent"), passed.alias("_passed"), "score")
-    return flags.groupBy(*keys).agg(
-        F.count_if(F.coalesce(F.col("position"), F.lit(0)) == 0).alias("fetches"), F.count_if("_there").alias("fetched"),
-        F.count_if("_recent").alias("recent"), F.count_if("_passed").alias("passed"),
-        F.sum(F.when(F.col("_passed"), F.col("score"))).alias("_score_sum"),
+    return q.select(*keep, *PAPER_COLUMNS, there.alias("fetched"), recent.alias("recent"), passed.alias("passed"))
+
+
+def funnel_counts(judged: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``: accepted responses, entries fetched, recent and passed, and the passed entries' scores summed."""
+    return judged.where(F.col("reject_reason").isNull()).groupBy(*keys).agg(
+        F.count_if(F.coalesce(F.col("position"), F.lit(0)) == 0).alias("fetches"), F.count_if("fetched").alias("fetched"),
+        F.count_if("recent").alias("recent"), F.count_if("passed").alias("passed"),
+        F.sum(F.when(F.col("passed"), F.col("score"))).alias("score_sum"),
     )
 
 
@@ -105,7 +113,7 @@ def curation_funnel(
     fetches: DataFrame, as_of=None, max_age_days: int = DEFAULT_MAX_AGE_DAYS, min_score: int = DEFAULT_MIN_SCORE
 ) -> DataFrame:
     """Per accepted response (empty ones included): entries fetched, recent and passed."""
-    counts = _response_counts(fetches, as_of, max_age_days, min_score, "fetch_id")
+    counts = funnel_counts(judged_entries(fetches, as_of, max_age_days, min_score), "fetch_id")
     return counts.select("fetch_id", "fetched", "recent", "passed")
 
 
@@ -113,9 +121,9 @@ def query_yield(
     fetches: DataFrame, as_of=None, max_age_days: int = DEFAULT_MAX_AGE_DAYS, min_score: int = DEFAULT_MIN_SCORE
 ) -> DataFrame:
     """Per search query: accepted responses, entries fetched, rows passed and their mean score."""
-    return _response_counts(fetches, as_of, max_age_days, min_score, "query").select(
+    return funnel_counts(judged_entries(fetches, as_of, max_age_days, min_score), "query").select(
         "query", "fetches", "fetched", "passed",
-        F.when(F.col("passed") > 0, F.col("_score_sum") / F.col("passed")).cast("double").alias("mean_score"),
+        F.when(F.col("passed") > 0, F.col("score_sum") / F.col("passed")).cast("double").alias("mean_score"),
     )
 
 

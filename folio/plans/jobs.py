@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_MAX_AGE_DAYS, DEFAULT_MIN_SCORE
 from folio.operators import catalog as C
 from folio.operators import maintenance as M
 from folio.operators import validation as V
+from folio.operators.normalize import unscored
 from folio.plans import curation as P
-from folio.sources.feeds import rejected_feeds
+from folio.sources.feeds import decoded_rows
 from folio.sources.sinks import write_new_table, write_once
 
 
@@ -25,27 +26,47 @@ def curation_job(fetches: DataFrame, stored: DataFrame, out_dir: str, as_of=None
                  skip_filter: bool = False) -> dict:
     """The whole curation job over saved responses.
 
-    Writes under ``out_dir``: ``curated`` (kept rows), ``papers`` (the paper table with
-    kept rows merged, greatest (fetch_id, position) winning), ``funnel`` (fetched,
-    recent and passed per response), ``digest`` (report rows) and ``rejected``
-    (responses set aside whole, with the reason). Returns the paths and total counts.
+    Responses are decoded and judged once, into ``entries`` under ``out_dir``, and counted on
+    the way. From there come ``curated`` (kept rows), ``papers`` (the paper table with kept
+    rows merged, greatest (fetch_id, position) winning), ``funnel`` (fetched, recent and
+    passed per response), ``digest`` (report rows) and ``rejected`` (responses set aside
+    whole, with the reason). Returns the paths and total counts.
     """
-    curated_path = write_new_table(P.curate_feeds(fetches, as_of, max_age_days, min_score, skip_filter),
-                                   os.path.join(out_dir, "curated"))
-    curated = fetches.sparkSession.read.parquet(curated_path)
-    papers_path = write_new_table(P.store_curated(stored, curated, as_of), os.path.join(out_dir, "papers"))
-    funnel_path = write_new_table(P.curation_funnel(fetches, as_of, max_age_days, min_score),
-                                  os.path.join(out_dir, "funnel"))
-    digest_path = write_new_table(P.curation_digest(curated), os.path.join(out_dir, "digest"))
-    rejected_path = write_new_table(rejected_feeds(fetches), os.path.join(out_dir, "rejected"))
-    totals = fetches.sparkSession.read.parquet(funnel_path).agg(
-        F.sum("fetched").alias("fetched"), F.sum("recent").alias("recent"), F.sum("passed").alias("passed")
-    ).collect()[0]
-    return {
-        "curated": curated_path, "papers": papers_path, "funnel": funnel_path, "digest": digest_path,
-        "rejected": rejected_path,
-        "fetched": int(totals.fetched or 0), "recent": int(totals.recent or 0), "passed": int(totals.passed or 0),
+    spark = fetches.sparkSession
+    totals = Observation("curation")
+    judged = P.judged_entries(fetches, as_of, max_age_days, min_score)
+    counted = judged.observe(totals, *[F.count_if(c).alias(c) for c in ("fetched", "recent", "passed")])
+    judged = spark.read.parquet(write_new_table(counted, os.path.join(out_dir, "entries")))
+    kept = judged.where("passed")
+    if skip_filter:
+        kept = unscored(judged.where("recent"))
+    paths = {"curated": write_new_table(kept.select(*P.CURATED_COLUMNS), os.path.join(out_dir, "curated"))}
+    curated = spark.read.parquet(paths["curated"])
+    outputs = {
+        "papers": P.store_curated(stored, curated, as_of),
+        "funnel": P.funnel_counts(judged, "fetch_id").select("fetch_id", "fetched", "recent", "passed"),
+        "digest": P.curation_digest(curated),
+        "rejected": _set_aside(judged),
     }
+    paths |= {name: write_new_table(rows, os.path.join(out_dir, name)) for name, rows in outputs.items()}
+    return paths | {name: int(n) for name, n in totals.get.items()}
+
+
+def _set_aside(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reject_reason").isNotNull()).select("fetch_id", "query", "fetched_at", F.col("reject_reason").alias("reason"))
+
+
+def decode_job(fetches: DataFrame, out_path: str) -> dict[str, DataFrame]:
+    """Decode saved responses once and store the outcome: entry rows in one folder, rejected responses in another.
+
+    Returns ``entries`` (as ``parse_feed_payloads`` gives them) and ``rejected`` (responses that
+    failed, with the reason), both read from ``out_path``.
+    """
+    rows = decoded_rows(fetches, carry=("query", "fetched_at")).withColumn("accepted", F.col("reject_reason").isNull())
+    write_new_table(rows, out_path, partition_by=("accepted",))
+    stored = fetches.sparkSession.read.schema(rows.schema).parquet(out_path)
+    entries = stored.where("accepted and position is not null").drop("query", "fetched_at", "reject_reason", "accepted")
+    return {"entries": entries, "rejected": _set_aside(stored.where("not accepted"))}
 
 
 def upsert_job(stored: DataFrame, incoming: DataFrame, out_path: str, order_cols=("batch_id", "position"),

@@ -9,6 +9,7 @@ folder below the session's checkpoint directory (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_AS_OF
 from folio.operators import analytics as A
@@ -25,7 +26,7 @@ from folio.operators.normalize import classify_entry_links, normalize_entries as
 from folio.operators.questions import question_keywords as _question_keywords
 from folio.plans import curation as P
 from folio.plans import upkeep as U
-from folio.plans.jobs import replay_job
+from folio.plans import jobs as W
 from folio.session import scratch_path
 from folio.sources import feeds as FD
 from folio.sources.tables import read_table, table_path
@@ -50,7 +51,7 @@ def normalize_entries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_feed_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return FD.parse_feed_payloads(_t(spark, base, "feed_fetches"))
+    return W.decode_job(_t(spark, base, "feed_fetches"), scratch_path(spark, "decoded-feeds"))["entries"]
 
 
 def rejected_feeds(spark: SparkSession, base: str) -> DataFrame:
@@ -65,7 +66,8 @@ def classify_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_papers(spark: SparkSession, base: str) -> DataFrame:
-    return M.upsert_papers(_t(spark, base, "papers"), _entries(spark, base), as_of=AS_OF)
+    out = scratch_path(spark, "upsert-papers")
+    return spark.read.parquet(W.upsert_job(_t(spark, base, "papers"), _entries(spark, base), out, as_of=AS_OF)["papers"])
 
 
 def upsert_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -73,11 +75,12 @@ def upsert_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replay_fetch_history(spark: SparkSession, base: str) -> DataFrame:
-    return replay_job(_t(spark, base, "papers"), _entries(spark, base), scratch_path(spark, "replay"), AS_OF)
+    return W.replay_job(_t(spark, base, "papers"), _entries(spark, base), scratch_path(spark, "replay"), AS_OF)
 
 
 def delete_papers(spark: SparkSession, base: str) -> DataFrame:
-    return M.delete_papers(_t(spark, base, "papers"), _t(spark, base, "removal_requests"))
+    out = scratch_path(spark, "delete-papers")
+    return spark.read.parquet(W.removal_job(_t(spark, base, "papers"), _t(spark, base, "removal_requests"), out)["papers"])
 
 
 def unmatched_removals(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +88,7 @@ def unmatched_removals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backfill_schema(spark: SparkSession, base: str) -> DataFrame:
-    return M.backfill_schema(_t(spark, base, "papers"))
+    return spark.read.parquet(W.backfill_job(_t(spark, base, "papers"), scratch_path(spark, "backfill-schema")))
 
 
 def papers_exist(spark: SparkSession, base: str) -> DataFrame:
@@ -93,7 +96,7 @@ def papers_exist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rescore_corpus(spark: SparkSession, base: str) -> DataFrame:
-    return M.rescore_corpus(_t(spark, base, "papers"))
+    return spark.read.parquet(W.rescore_job(_t(spark, base, "papers"), scratch_path(spark, "rescore-corpus")))
 
 
 def stale_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -199,7 +202,9 @@ def validation_errors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_valid_papers(spark: SparkSession, base: str) -> DataFrame:
-    return V.validation_flags(_entries(spark, base).dropDuplicates(["batch_id", "position"]))
+    out = W.quarantine_job(_entries(spark, base).dropDuplicates(["batch_id", "position"]), scratch_path(spark, "valid-papers"))
+    valid, quarantined = V.validation_flags(spark.read.parquet(out["valid"])), V.validation_flags(spark.read.parquet(out["quarantine"]))
+    return valid.unionByName(quarantined)
 
 
 def validation_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -232,7 +237,8 @@ def corpus_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_public_json(spark: SparkSession, base: str) -> DataFrame:
-    return C.export_public_json(_t(spark, base, "papers"))
+    lines = spark.read.text(W.export_job(_t(spark, base, "papers"), scratch_path(spark, "public-json")))
+    return lines.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("json"))
 
 
 # Statistics
@@ -309,7 +315,8 @@ def question_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curate_feeds(spark: SparkSession, base: str) -> DataFrame:
-    return P.curate_feeds(_t(spark, base, "feed_fetches"), AS_OF, 365, 60)
+    out = scratch_path(spark, "curate-feeds")
+    return spark.read.parquet(W.curation_job(_t(spark, base, "feed_fetches"), _t(spark, base, "papers"), out, AS_OF, 365, 60)["curated"])
 
 
 def curation_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -338,7 +345,8 @@ def select_queries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sync_raw_feeds(spark: SparkSession, base: str) -> DataFrame:
-    return P.sync_raw_feeds(_t(spark, base, "papers"), _t(spark, base, "feed_fetches"), AS_OF)
+    out = scratch_path(spark, "sync-raw-feeds")
+    return spark.read.parquet(W.raw_sync_job(_t(spark, base, "papers"), _t(spark, base, "feed_fetches"), out, AS_OF)["papers"])
 
 
 # Streams: each runs to completion over what is available and returns its final result.

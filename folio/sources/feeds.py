@@ -28,8 +28,7 @@ XML_OPTIONS = {
 }
 
 # Text of every published or updated element, wherever it sits in the document.
-TIME_ELEMENT = r"<(?:[A-Za-z_][\w.\-]*:)?(?:published|updated)(?:\s[^>]*)?>([^<]*)<"
-EMPTY_TIME_ELEMENT = r"<(?:[A-Za-z_][\w.\-]*:)?(?:published|updated)(?:\s[^>]*)?/>"
+TIME_ELEMENT = r"<(?:[A-Za-z_][\w.\-]*:)?(?:published|updated)(?:\s[^>]*?)?(?:/>|>([^<]*)<)"
 # RFC 3339 date-time with seconds and a zone; fractions and offsets allowed.
 RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])$"
 RFC3339_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
@@ -47,12 +46,13 @@ def parse_rfc3339(text: Column) -> Column:
     An offset is taken off the time itself, since a format reads none beyond 18 hours.
     """
     held = F.regexp_replace(text, r"(\.[0-9]{9})[0-9]+", "$1")  # more digits than a format can name
-    local = F.try_to_timestamp(F.concat(F.regexp_replace(held, r"(Z|[+-][0-9]{2}:[0-9]{2})$", ""), F.lit("Z")), F.lit(RFC3339_FORMAT))
+    local = F.try_to_timestamp(F.concat(held.substr(F.lit(1), F.length(held) - 6), F.lit("Z")), F.lit(RFC3339_FORMAT))
     hours, minutes = held.substr(F.length(held) - 4, F.lit(2)).cast("int"), F.right(held, F.lit(2)).cast("int")
     offset = F.make_dt_interval(hours=hours, mins=minutes)
-    east = held.substr(F.length(held) - 5, F.lit(1)) == "+"
-    instant = F.when(held.endswith("Z"), local).when(east, local - offset).otherwise(local + offset)
-    return F.when(text.rlike(RFC3339), instant)
+    shifted = F.when(held.substr(F.length(held) - 5, F.lit(1)) == "+", local - offset).otherwise(local + offset)
+    plain = F.try_to_timestamp(text, F.lit(RFC3339_FORMAT))
+    with_zone = F.when(text.endswith("Z"), F.when(F.length(text) <= 30, plain).otherwise(F.try_to_timestamp(held, F.lit(RFC3339_FORMAT))))
+    return F.when(text.rlike(RFC3339), with_zone.otherwise(shifted))
 
 
 def _markup(body: Column) -> Column:
@@ -69,7 +69,7 @@ def _one_root(markup: Column) -> Column:
     Elements inside may have the root's name, so where several such end, all are followed from the first on.
     """
     root = F.regexp_extract(markup, r"<([A-Za-z_][\w.:\-]*)", 1)
-    ends = F.concat(F.lit("</"), root, F.lit(r"\s*>"))
+    last = F.substring_index(markup, "</", -1)  # what follows the last end tag's opening
     tag = F.concat(F.lit("<(/?"), root, F.lit(r"""(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+)>"""))
 
     def follow(depth: Column, found: Column) -> Column:  # -1 after the root's end, -2 when another one begins
@@ -78,16 +78,15 @@ def _one_root(markup: Column) -> Column:
         return F.when(depth < 0, -2).otherwise(inner)
 
     whole = F.aggregate(F.regexp_extract_all(markup, tag, F.lit(1)), F.lit(0), follow) == -1
-    count = F.regexp_count(markup, ends)
-    rest = F.regexp_replace(markup, F.concat(F.lit("(?s)^.*"), ends), F.lit(""))
+    first_end = F.instr(markup, F.concat(F.lit("</"), root))
+    only_end = first_end == F.length(markup) - F.length(last) - 1
     alone = markup.rlike(r"(?s)^\s*(<\?[^>]*\?>\s*)?(<![^>]*>\s*)?<[^>]*/>\s*$")
-    return F.when(count == 0, alone).otherwise(~rest.rlike(r"\S") & ((count == 1) | whole))
+    return F.when(first_end == 0, alone).otherwise((F.regexp_replace(last, r"\s+", "") == F.concat(root, F.lit(">"))) & (only_end | whole))
 
 
 def _times_valid(markup: Column) -> Column:
     texts = F.regexp_extract_all(markup, F.lit(TIME_ELEMENT), 1)
-    all_valid = F.forall(texts, lambda t: parse_rfc3339(t).isNotNull())
-    return all_valid & ~markup.rlike(EMPTY_TIME_ELEMENT)
+    return F.forall(texts, lambda t: parse_rfc3339(t).isNotNull())
 
 
 def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:

@@ -23,7 +23,7 @@ def in_order(df: DataFrame, *order: Column) -> DataFrame:
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def write_new_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def write_new_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> str:
     """Write ``df`` to ``path``, which must not exist and must not hold any of df's inputs.
 
     Parquet tables cannot be updated in place: a merged, trimmed or rescored table is
@@ -34,7 +34,7 @@ def write_new_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
         src = _norm(f)
         if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
             raise ValueError(f"refusing to write over an input of the job: {path}")
-    df.write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(path)
     return path
 
 

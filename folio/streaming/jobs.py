@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from folio.config import DEFAULT_MAX_AGE_DAYS, DEFAULT_MIN_SCORE
 from folio.operators.maintenance import merged_rows, upsert_stats
@@ -14,10 +15,16 @@ from folio.operators.synclog import fold_events
 from folio.operators.topics import preset_matches
 from folio.operators.validation import error_list
 from folio.plans.curation import curate_feeds, curation_funnel, sync_raw_entries
-from folio.schema import PUBLIC_COLUMNS, STORED_COLUMNS
+from folio.schema import PAPER, PUBLIC_COLUMNS, STORED_COLUMNS, STORED_PAPER, SYNC_LOG
 from folio.sources.sinks import in_order, write_once
 from folio.streaming.store import ChangedTable, EpochLog
 
+# Rows that streams put out.
+CURATED = StructType([*StructType.fromDDL("fetch_id long, position int"), *PAPER])
+FUNNEL = StructType.fromDDL("fetch_id long, fetched long, recent long, passed long")
+ALERT = StructType.fromDDL("name string, batch_id long, position int, id string, score int")
+ANSWER = StructType.fromDDL("request_id long, paper_id string, found boolean")
+
 # When a micro-batch was first planned; Spark keeps this value if the batch is repeated.
 ARRIVED = "_arrived"
 
@@ -100,7 +107,7 @@ def incremental_sync(spark: SparkSession, fetches: DataFrame, base: DataFrame, r
     per micro-batch with fetched, new and updated counts).
     """
     table = ChangedTable(spark, os.path.join(root, "papers"), base.select(*STORED_COLUMNS))
-    log = EpochLog(spark, os.path.join(root, "sync_log"))
+    log = EpochLog(spark, os.path.join(root, "sync_log"), SYNC_LOG)
 
     def handle(df: DataFrame, epoch: int) -> None:
         prev = table.read(epoch - 1)
@@ -133,8 +140,8 @@ def curate_stream(spark: SparkSession, fetches: DataFrame, base: DataFrame, root
 
     Parameters are fixed for the whole stream. Returns (kept rows, funnel, paper table).
     """
-    kept_log = EpochLog(spark, os.path.join(root, "curated"))
-    funnel_log = EpochLog(spark, os.path.join(root, "funnel"))
+    kept_log = EpochLog(spark, os.path.join(root, "curated"), CURATED)
+    funnel_log = EpochLog(spark, os.path.join(root, "funnel"), FUNNEL)
     table = ChangedTable(spark, os.path.join(root, "papers"), base.select(*STORED_COLUMNS))
 
     def handle(df: DataFrame, epoch: int) -> None:
@@ -166,7 +173,7 @@ def validation_count_stream(spark: SparkSession, entries: DataFrame, root: str)
         F.count_if(F.col("n") > 0).alias("invalid"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("errors"),
     )
-    out = EpochLog(spark, os.path.join(root, "totals"))
+    out = EpochLog(spark, os.path.join(root, "totals"), totals.schema)
 
     def handle(df: DataFrame, epoch: int) -> None:
         out.write(df, epoch)
@@ -197,7 +204,7 @@ def sync_log_stream(spark: SparkSession, events: DataFrame, base_log: DataFrame,
     Micro-batch N stores its events, then rebuilds only the runs it touches from the
     base log and every event of those runs seen so far, and replaces them in the log. Late events thus take their place by event time, and repeats count once.
     """
-    event_log = EpochLog(spark, os.path.join(root, "events"))
+    event_log = EpochLog(spark, os.path.join(root, "events"), events.drop(ARRIVED).schema)
     table = ChangedTable(spark, os.path.join(root, "sync_log"), base_log)
 
     def handle(df: DataFrame, epoch: int) -> None:
@@ -219,7 +226,7 @@ def topic_alert_stream(spark: SparkSession, entries: DataFrame, presets: DataFra
 
     Each row is judged on its own normalized values; presets are a small fixed table.
     """
-    out = EpochLog(spark, os.path.join(root, "alerts"))
+    out = EpochLog(spark, os.path.join(root, "alerts"), ALERT)
 
     def handle(df: DataFrame, epoch: int) -> None:
         rows = normalize_entries(df.dropDuplicates(["batch_id", "position"]))
@@ -244,7 +251,7 @@ def lookup_stream(spark: SparkSession, requests: DataFrame, papers: DataFrame, r
     table = spark.read.parquet(path)
     spans = spark.read.parquet(write_once(spark, lambda: table.groupBy(F.col("_metadata.file_name").alias("file")).agg(
         F.min("id").alias("first"), F.max("id").alias("last")), os.path.join(root, "spans")))
-    out = EpochLog(spark, os.path.join(root, "answers"))
+    out = EpochLog(spark, os.path.join(root, "answers"), StructType([*ANSWER.fields, *(f for f in STORED_PAPER if f.name in PUBLIC_COLUMNS[1:])]))
 
     def handle(df: DataFrame, epoch: int) -> None:
         ids = df.select("paper_id").distinct()

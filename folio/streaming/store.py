@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from folio.sources.sinks import finished_output, write_once
 
@@ -71,16 +72,22 @@ class ChangedTable:
 
 
 class EpochLog:
-    """Append-only output of a stream: the rows of micro-batch N, written once under ``<root>/epoch=<N>``."""
+    """Append-only output of a stream: the rows of micro-batch N, written once under ``<root>/epoch=<N>``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``schema`` is that of its rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root
+        self.schema = schema
 
     def write(self, df: DataFrame, epoch: int) -> None:
         write_once(self.spark, lambda: df, os.path.join(self.root, f"epoch={int(epoch)}"))
 
     def read(self) -> DataFrame:
-        """All rows so far, with the ``epoch`` that wrote them."""
+        """All rows so far, with the ``epoch`` that wrote them; none before the first input arrives."""
         paths = _epochs(self.spark, self.root).values()
+        if not paths:
+            return self.spark.createDataFrame([], StructType([*self.schema.fields, StructField("epoch", IntegerType())]))
         return self.spark.read.option("basePath", self.root).parquet(*paths).drop("attempt")

@@ -81,3 +81,28 @@ def test_replay_goes_on_after_a_stop(spark, t):
     assert table.count() == t["papers"].count() + sum(c[2] for c in counts)
     # A second run with other entries finds both steps finished and keeps them.
     assert sorted(map(tuple, J.replay_job(t["papers"], entries.limit(1), out).collect())) == counts
+
+
+def test_responses_are_stored_by_outcome(spark, t):
+    from folio.sources.feeds import parse_feed_payloads, rejected_feeds
+
+    out = J.decode_job(t["feed_fetches"], scratch_path(spark, "test-decode"))
+    entries, rejected = parse_feed_payloads(t["feed_fetches"]), rejected_feeds(t["feed_fetches"])
+    assert out["entries"].columns == entries.columns and out["rejected"].columns == rejected.columns
+    assert sorted(map(repr, out["entries"].collect())) == sorted(map(repr, entries.collect()))
+    assert sorted(map(repr, out["rejected"].collect())) == sorted(map(repr, rejected.collect()))
+    assert J.decode_job(t["feed_fetches"].limit(0), scratch_path(spark, "test-decode"))["entries"].count() == 0
+
+
+def test_raw_sync_and_backfill_write_their_tables(spark, t):
+    out = scratch_path(spark, "test-raw-sync")
+    report = J.raw_sync_job(t["papers"], t["feed_fetches"], out)
+    incoming = {r.id for r in P.sync_raw_entries(t["feed_fetches"]).select("id").collect()}
+    stored = {r.id for r in t["papers"].select("id").collect()}
+    assert report["papers_new"] >= len(incoming - stored) and report["papers_fetched"] == report["papers_new"] + report["papers_updated"]
+    after = {r.id: r.score for r in spark.read.parquet(out).select("id", "score").collect()}
+    assert set(after) == stored | incoming and all(after[i] == 0 for i in incoming)
+    old = t["papers"].where("score is null").count()
+    filled = spark.read.parquet(J.backfill_job(t["papers"], scratch_path(spark, "test-backfill")))
+    assert old > 0 and filled.count() == t["papers"].count()
+    assert filled.where("score is null or links is null or comments is null or score_details is null").count() == 0

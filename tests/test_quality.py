@@ -4,50 +4,46 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from folio.operators import quality as Q
 from tests.helpers import UTC, paper, papers_df
 
-CASES = {
-    "Q1": (paper(abstract="Each experiment feeds one benchmark; the evaluation reuses a public dataset.",
-                 comments="Accepted for the spring workshop"), 4, True, 55),
-    "Q2": (paper(abstract="A benchmark of tides, its evaluation by hand, and one experiment at sea.",
-                 doi="10.5555/tides.7"), 3, True, 45),
-    "Q3": (paper(abstract="Ablation by season, a benchmark by port: every metric, experiment, dataset and evaluation is listed."),
-           6, True, 35),
-    "Q4": (paper(title="Harbour framework", abstract="A framework to think about quays.",
-                 comments="Accepted, twelve pages"), 0, False, 5),
-    "Q5": (paper(id="1907.31415v2", title="Counting waves",
-                 abstract="One ablation, one experiment, one baseline, one dataset, one benchmark. Known limitations are listed.",
-                 comments="Accepted in June; sources at https://github.com/quay/waves", doi="10.5555/waves.2"),
-           5, True, 100),
-    "Q6": (paper(title="Harbour framework", abstract="A revolutionary framework for quays."), 0, False, 0),
-    "Q7": (paper(id="kept", title="Night tides",
-                 abstract="An ablation, an experiment and an evaluation on a benchmark dataset of tides.",
-                 comments="accepted"), 5, True, 65),
-    "Q8": (paper(id="dropped", title="Quays", abstract="Yet another framework."), 0, False, 0),
+# Each rule: its points, and a paper just short of it and one that just meets it.
+RULES = {
+    "acceptance": (30, dict(comments="accept"), dict(comments="accepted")),
+    "doi": (20, dict(doi=""), dict(doi="10.5555/a")),
+    "journal": (20, dict(journal_ref=""), dict(journal_ref="J. Tides 4")),
+    "strong evidence": (15, dict(abstract="metric, evaluation"), dict(abstract="metric, evaluation, experiment")),
+    "ablation or baseline": (10, dict(abstract="metric"), dict(abstract="baseline")),
+    "dataset or benchmark": (10, dict(abstract="metric"), dict(abstract="dataset")),
+    "code link": (10, dict(abstract="https://example.org/u/r"), dict(abstract="https://github.com/u/r")),
+    "limitations": (5, dict(abstract="limits"), dict(abstract="limitation")),
+    "revised": (5, dict(id="2101.00001v1"), dict(id="2101.00001v2")),
+    "hype": (-10, dict(title="the first"), dict(title="the first ever")),
+    "framework without evaluation": (-25, dict(abstract="framework, metric"), dict(abstract="framework")),
 }
 
 
-@pytest.mark.parametrize("case", sorted(CASES))
-def test_gate_and_score_cases(spark, case):
-    row, n, gate, score = CASES[case]
-    r = Q.with_quality(papers_df(spark, [row])).collect()[0]
-    assert (r.eval_keywords, r.gate_passed, r.score) == (n, gate, score)
+def test_each_rule_adds_its_points(spark):
+    rows = [row for _, short, met in RULES.values() for row in (paper(**short), paper(**met))]
+    raw = [r.raw_score for r in Q.quality_score(papers_df(spark, rows).coalesce(1)).collect()]
+    assert {name: raw[2 * i + 1] - raw[2 * i] for i, name in enumerate(RULES)} == {name: points for name, (points, _, _) in RULES.items()}
 
 
-def test_q5_raw_score_exceeds_clamp(spark):
-    r = Q.quality_score(papers_df(spark, [CASES["Q5"][0]])).collect()[0]
-    assert r.raw_score == 105 and r.score == 100
-    assert r.score_details == ["+30 接收信号", "+20 DOI/期刊引用", "+15 强实证(评估词>=3)", "+10 消融/基线实验",
-                               "+10 数据集/基准测试", "+10 代码链接", "+5 局限性讨论", "+5 多版本迭代"]
+def test_gate_needs_evaluation_and_publication(spark):
+    rows = [paper(id=i, abstract=words, comments=comments) for i, words, comments in [
+        ("one keyword", "metric", "accepted"), ("two keywords", "metric dataset", "accepted"),
+        ("two unpublished", "metric dataset", ""), ("three unpublished", "metric dataset ablation", "")]]
+    passed = {r.id: r.passed for r in Q.quality_gate(papers_df(spark, rows)).collect()}
+    assert passed == {"one keyword": False, "two keywords": True, "two unpublished": False, "three unpublished": True}
 
 
-def test_q6_lower_clamp(spark):
-    r = Q.quality_score(papers_df(spark, [CASES["Q6"][0]])).collect()[0]
-    assert r.raw_score == -35 and r.score == 0
-    assert r.score_details == ["-10 夸大营销词", "-25 纯框架无评估"]
+def test_scores_are_clamped_and_reasons_keep_their_order(spark):
+    most = paper(id="x1v2", abstract="metric baseline dataset, limitation, https://gitlab.com/u/r", comments="to appear", journal_ref="J")
+    least = paper(abstract="revolutionary perspective")
+    r = {r.raw_score: r for r in Q.quality_score(papers_df(spark, [most, least])).collect()}
+    assert r[105].score == 100 and r[-35].score == 0
+    assert [d.split(" ")[0] for d in r[105].score_details] == ["+30", "+20", "+15", "+10", "+10", "+10", "+5", "+5"]
+    assert [d.split(" ")[0] for d in r[-35].score_details] == ["-10", "-25"]
 
 
 def test_substrings_repeats_and_case(spark):

@@ -160,3 +160,22 @@ def test_times_are_utc_where_clocks_change(spark):
         assert spark.range(1).select(rfc3339_utc(moment).alias("t")).first().t == "2023-11-05T06:30:00Z"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_requests_that_fill_up_and_others_get_the_newest_papers(spark):
+    import random
+
+    rng = random.Random(8)
+    words = ["tide", "ebb", "flood", "harbour"]
+    rows = [paper(id=f"p{i:03}", title=" ".join(rng.sample(words, rng.randrange(4))), abstract="rare" if i % 97 == 0 else "",
+                  updated_at=None if i % 50 == 7 else dt.datetime(2024, 1, 1 + rng.randrange(28), tzinfo=UTC)) for i in range(300)]
+    asked = [(0, "tide", 3), (1, "TIDE", 200), (2, "ebb tide", 10), (3, "tide ebb", 40), (4, "rare", 10), (5, "none", 5), (6, " ", 5), (7, "b", 4)]
+    queries = spark.createDataFrame(asked, "query_id long, query string, max_results int")
+    got = {}
+    for r in T.topic_search(papers_df(spark, rows), queries).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.id)
+    in_order = sorted(rows, key=lambda r: (-(r["updated_at"].timestamp() if r["updated_at"] else 0), r["id"]))
+    for number, query, limit in asked:
+        terms = query.lower().split()
+        want = [r["id"] for r in in_order if terms and all(any(t in r[c].lower() for c in ("title", "abstract")) or t in "a. author" or t in "cs.lg" for t in terms)]
+        assert got.get(number, []) == want[:limit], query
