@@ -39,17 +39,21 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     latin = np.flatnonzero(data == 0xC3) + 1  # capitals from U+00C0 to U+00DE
     latin = latin[latin < len(data)]
     folded[latin[(data[latin] < 0x9F) & (data[latin] != 0x97)]] |= 0x20
-    keep = folded != 0x20
-    keep[1:] |= folded[:-1] != 0x20
-    first = offsets[:-1][offsets[:-1] < len(data)]
-    keep[first] = True
-    folded[first[folded[first] < 0x80]] = 0x20  # a text starts with a word edge
-    starts = np.concatenate(([0], np.cumsum(keep)))[offsets]
-    text = folded[keep].astype(np.uint32)
+    count = len(offsets) - 1
+    padded = np.full(len(data) + 2 * count, 0x20, np.uint8)  # every text has a word edge before and after it
+    padded[np.arange(len(data)) + 2 * np.repeat(np.arange(count), np.diff(offsets)) + 1] = folded
+    bounds = offsets + 2 * np.arange(count + 1)
+    keep = padded != 0x20
+    keep[1:] |= padded[:-1] != 0x20
+    keep[bounds[:-1]] = True
+    text = padded[keep].astype(np.uint32)
+    starts = np.concatenate(([0], np.cumsum(keep)))[bounds]
     if len(text) < 3:
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    whole = np.ones(len(text), bool)  # sequences that end in the text in which they begin
+    whole[np.maximum(starts[1:, None] - [1, 2], 0)] = False
     code = (text[:-2] << 16 | text[1:-1] << 8 | text[2:]) * np.uint32(2654435761)
-    return (code >> np.uint32(16)).astype(np.int64), np.minimum(starts, len(text) - 2)
+    return (code >> np.uint32(16)).astype(np.int64)[whole[:-2]], np.concatenate(([0], np.cumsum(whole)))[starts]
 
 
 def fit_languages(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
@@ -96,14 +100,18 @@ def mixtures(likelihood: np.ndarray, starts: np.ndarray, shares: np.ndarray, rou
     return shares, _sums(np.log(joint), starts)
 
 
-def infer(data: np.ndarray, offsets: np.ndarray, model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of all languages in each text (zero for texts without letters), and how sure the main one is."""
+def infer(data: np.ndarray, offsets: np.ndarray, model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shares of all languages in each text (zero for texts without letters), how sure the main one is, and the fit.
+
+    The fit is the log-likelihood of a text's letter sequences, on average, less what is usual for
+    its languages: about 0 for texts in them, far below for texts in none.
+    """
     count = len(model.languages)
-    shares, sure = np.zeros((len(offsets) - 1, count)), np.zeros(len(offsets) - 1)
+    shares, sure, fit = np.zeros((len(offsets) - 1, count)), np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
     grams, text_start = _grams(data, offsets)
     texts = np.flatnonzero(np.diff(text_start) > 0)
     if not len(texts) or not count:
-        return shares, sure
+        return shares, sure, fit
     # Units of about one word: eight sequences in a row of the same text.
     sizes = np.diff(text_start)[texts]
     units = -(-sizes // 8)
@@ -136,7 +144,8 @@ def infer(data: np.ndarray, offsets: np.ndarray, model: LanguageModel, penalty:
     shares[texts] = chosen
     rivals = np.exp(np.clip((alone - alone.max(axis=1, keepdims=True)) / np.sqrt(sizes)[:, None], -50, 0))
     sure[texts] = 1 / rivals.sum(axis=1)
-    return shares, sure
+    fit[texts] = score / sizes - chosen @ (np.exp(model.log_likelihood) * model.log_likelihood).sum(axis=0)
+    return shares, sure, fit
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:
@@ -144,8 +153,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
 
     Returns row (struct of the document's columns), lang_pred (the main language), score
     (0 to 1: its share of the text, lowered where other languages explain the text nearly
-    as well) and languages (the shares of all that the text has). A text that is null or
-    has no letter is ``und`` with score 0 and no languages.
+    as well), fit (about 0 where these languages explain the text as well as any other in
+    them, below -5 where they hardly do) and languages (the shares of all that the text has).
+    Each text is judged by itself. One that is null or has no letter is ``und`` with score
+    and fit 0 and no languages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
@@ -154,7 +165,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(shared.value.languages, dtype=object)
         for block in blocks(batches, "text"):
-            shares, sure = infer(*utf8(column(block, "text")), shared.value, penalty)
+            shares, sure, fit = infer(*utf8(column(block, "text")), shared.value, penalty)
             known = block.column("letters").to_numpy(zero_copy_only=False) & (shares.sum(axis=1) > 0)
             main = shares.argmax(axis=1) if len(names) else np.zeros(len(known), int)
             score = np.where(known, shares.max(axis=1, initial=0) * sure, 0.0)
@@ -164,12 +175,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("row"), pa.array([names[m] if k else UNDETERMINED for m, k in zip(main, known, strict=True)], pa.string()),
-                    pa.array(score, pa.float64()), pa.array(languages, pa.map_(pa.string(), pa.float64())),
+                    pa.array(score, pa.float64()), pa.array(np.where(known, fit, 0.0), pa.float64()), pa.array(languages, pa.map_(pa.string(), pa.float64())),
                 ],
-                ["row", "lang_pred", "score", "languages"],
+                ["row", "lang_pred", "score", "fit", "languages"],
             )
 
-    schema = inputs.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.create_map(F.lit(""), F.lit(0.0)).alias("languages")).schema
+    schema = inputs.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"), F.create_map(F.lit(""), F.lit(0.0)).alias("languages")).schema
     return inputs.mapInArrow(predict, schema)
 
 

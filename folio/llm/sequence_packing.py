@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from folio.llm.stored import stored
 from folio.llm.tokens import default_vocabulary, encoder
 
-#: Pieces packed together by one task. Each such group leaves a few sequences part full at most.
+#: Pieces packed together by one task.
 GROUP_PIECES = 10_000
+#: Sequences filled less than this are taken apart and packed once more, together with those of other groups.
+WELL_FILLED = 0.95
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -37,18 +39,35 @@ def pack_documents(
     before it), length, ids_crc32 (of its ids as little-endian 32-bit numbers),
     sequence_id, and offset (its place in the sequence).
     """
-    pieces = stored(document_pieces(docs, length, vocabulary, end_id), "token-pieces")
-    groups = max(1, round(pieces.count() / group_pieces))
+    left = stored(document_pieces(docs, length, vocabulary, end_id), "token-pieces")
+    count, number, full = left.count(), 0, None
+    while True:
+        groups = max(1, round(count / group_pieces))
+        packed = _pack_groups(left, length, groups, number)
+        if groups == 1:
+            return packed.drop("filled") if full is None else full.unionByName(packed.drop("filled"))
+        packed = stored(packed, "packed-pieces")
+        rest = packed.where(F.col("filled") < WELL_FILLED * length).drop("sequence_id", "offset", "filled")
+        before, count, number = count, rest.count(), number + groups
+        if count > before / 2:  # pieces that fit together no better
+            return packed.drop("filled") if full is None else full.unionByName(packed.drop("filled"))
+        done = packed.where(F.col("filled") >= WELL_FILLED * length).drop("filled")
+        full, left = done if full is None else full.unionByName(done), rest
+
+
+def _pack_groups(pieces: DataFrame, length: int, groups: int, number: int) -> DataFrame:
+    """Pack pieces in groups, numbered from ``number`` on; ``filled`` is the tokens in a piece's sequence."""
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         bins, offsets = best_fit(group["length"].to_pylist(), length)
-        first = group["pack_group"][0].as_py() << 32
+        filled = np.bincount(bins, weights=group["length"].to_numpy()).astype(np.int64)[bins]
+        first = number + group["pack_group"][0].as_py() << 32
         group = group.drop_columns("pack_group").append_column("sequence_id", pa.array(np.array(bins, np.int64) + first))
-        return group.append_column("offset", pa.array(offsets, pa.int64()))
+        return group.append_column("offset", pa.array(offsets, pa.int64())).append_column("filled", pa.array(filled))
 
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("pack_group").applyInArrow(pack, f"{PIECES}, sequence_id long, offset long")
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("long"))
+    return dealt.groupBy("pack_group").applyInArrow(pack, f"{PIECES}, sequence_id long, offset long, filled long")
 
 
 def document_pieces(docs: DataFrame, length: int = 1024, vocabulary: str | None = None, end_id: int = 2) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -12,6 +13,9 @@ import numpy as np
 #: How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: So many white space characters in a row are more than the fast way of splitting is given.
+LONG_SPACE = 50_000
+
 
 def default_vocabulary() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -30,13 +34,21 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids (uint32), as the ``tokenizers`` library gives them.
 
     A vocabulary whose ids follow the order of its merges is run by ``tiktoken``, which
-    gives the same ids several times faster; any other is run by ``tokenizers`` itself.
+    gives the same ids several times faster; any other is run by ``tokenizers`` itself, as are
+    texts with a very long run of white space, which ``tiktoken`` cannot split.
     """
+    from tokenizers import Tokenizer
+
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     model, before = spec["model"], spec["pre_tokenizer"] or {}
     vocabulary, special = model["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}
     merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    slow = Tokenizer.from_file(path)
+
+    def exact(text: str) -> np.ndarray:
+        return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
     by_rank = [vocabulary.get(m) for m in merged] == list(range(256, 256 + len(merged)))
     if by_rank and spec["normalizer"] is None and before.get("type") == "ByteLevel" and before.get("use_regex") and not before["add_prefix_space"]:
         import tiktoken
@@ -46,12 +58,11 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
         fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
         def encode(text: str) -> np.ndarray:
+            if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+                return exact(text)
             if any(s in text for s in special):
                 return np.array(fast.encode(text, allowed_special="all"), np.uint32)
             return np.array(fast.encode_ordinary(text), np.uint32)
 
         return encode
-    from tokenizers import Tokenizer
-
-    slow = Tokenizer.from_file(path)
-    return lambda text: np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+    return exact

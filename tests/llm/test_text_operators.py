@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from folio.llm import decontamination, interpolated_lm, jaccard_join, language_mixture, license_scan, line_rules, page_blocks, quality_classifier, sequence_packing, site_style, url_filter
+from folio.llm.tokens import default_vocabulary, encoder
 
 LONG = " ".join(f"w{i % 700}" for i in range(5000))
 TEXTS = [None, "", " \n\t", "one", "Tide tide\ntide tide\n\nTIDE tide", "a b c d e f g h i j k l m", "a b c d e f g h i j k l m", "Ebb, flow; ebb — flüssig!", "###", LONG]
@@ -39,6 +40,43 @@ def test_packing_places_every_token_once(docs):
     assert sequence_packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_long_runs_get_the_ids_of_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "e" * 1_000_000, "x \t\n " * 30_000]
+    exact = Tokenizer.from_file(default_vocabulary())
+    for text in texts:
+        assert encoder(default_vocabulary())(text).tolist() == exact.encode(text, add_special_tokens=False).ids
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    tokens = {r.doc_id: r.n for r in sequence_packing.pack_documents(frame).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert tokens == {i: len(exact.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
+def test_best_fit_equals_a_search_of_all_bins():
+    rng = random.Random(9)
+    for _ in range(30):
+        lengths = sorted((rng.randrange(1, 101) for _ in range(rng.randrange(200))), reverse=True)
+        rooms = []
+        for size in lengths:
+            fitting = [room for room in rooms if room >= size]
+            if fitting:
+                rooms.remove(min(fitting))
+            rooms.append((min(fitting) if fitting else 100) - size)
+        assert len(set(sequence_packing.best_fit(lengths, 100)[0])) == len(rooms)
+
+
+def test_groups_share_their_part_filled_sequences(spark):
+    frame = spark.createDataFrame([(i, "tide " * (i % 23)) for i in range(600)], "doc_id long, text string")
+    rows = sequence_packing.pack_documents(frame, length=128, group_pieces=40).collect()
+    together = sequence_packing.pack_documents(frame, length=128).collect()
+    fill = Counter()
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == fill[r.sequence_id]
+        fill[r.sequence_id] += r.length
+    assert sorted(r.doc_id for r in rows) == list(range(600)) and max(fill.values()) <= 128
+    assert len(fill) <= len({r.sequence_id for r in together}) + 1
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs):
     items = spark.createDataFrame([(1, "C d, E f"), (2, None), (3, "ebb flow"), (3, "ebb flow")], "item_id long, text string")
     found = {r.row.doc_id: r for r in decontamination.find_passages(docs, items, window=3).collect()}
@@ -146,10 +184,28 @@ def test_languages_of_kept_documents(spark, data_root, docs):
     model = language_mixture.fit_languages(table.where(~held_out))
     found = language_mixture.identify_languages(table.where(held_out & F.col("lang").isNotNull()), model)
     assert found.select(F.avg((F.col("lang_pred") == F.col("row.lang")).cast("double"))).first()[0] > 0.97
+    strange = docs.sparkSession.createDataFrame([("щука и рак " * 9,), ("xqzj wvkq pfft gzzk " * 9,)], "text string")
+    assert language_mixture.identify_languages(strange, model).where(F.col("fit") > corpus_pipeline.MIN_LANGUAGE_FIT).count() == 0
+    assert found.where(F.col("fit") < corpus_pipeline.MIN_LANGUAGE_FIT).count() == 0
     odd = {r.row.doc_id: r.lang_pred for r in language_mixture.identify_languages(docs, model).collect()}
     assert {i for i, lang in odd.items() if lang == "und"} == {0, 1, 2, 8}
 
 
+def test_languages_do_not_depend_on_other_texts(spark):
+    made = {"aa": "tide ebb flood ", "bb": "zoxo quvu wyx ", "cc": "krimp strand plons "}  # three languages of three words
+    model = language_mixture.fit_languages(spark.createDataFrame([(w * 50, lang) for lang, w in made.items()], "text string, lang string"))
+    texts = ["ebb", "Zoxo", "e", "", None, "tide ebb " * 9 + "quvu wyx " * 9 + "plons krimp " * 9, "щука " * 30, "flood"]
+    together = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    apart = spark.createDataFrame(list(enumerate(texts))[::-1], "doc_id long, text string").repartition(8, "doc_id")
+    one, other = ({r.row.doc_id: r for r in language_mixture.identify_languages(f, model).collect()} for f in (together, apart))
+    for i, text in enumerate(texts):
+        assert (one[i].lang_pred, one[i].languages) == (other[i].lang_pred, other[i].languages)
+        assert one[i].score == pytest.approx(other[i].score) and one[i].fit == pytest.approx(other[i].fit)
+        assert (one[i].lang_pred == "und") == (not text)
+    assert [one[i].lang_pred for i in (0, 1, 7)] == ["aa", "bb", "aa"]
+    assert len(one[5].languages) == 3 and one[5].fit > one[6].fit
+
+
 def test_quality_of_kept_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
