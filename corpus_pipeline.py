@@ -13,19 +13,22 @@ from folio.llm import decontamination, jaccard_join, language_mixture, quality_c
 from folio.llm.stored import stored
 from folio.sources.tables import table_path
 
-#: Below this share of its main language, lowered where others fit nearly as well, a text counts as in none.
-MIN_LANGUAGE_SCORE = 0.2
+#: Texts that the known languages explain worse than this count as in none.
+MIN_LANGUAGE_FIT = -5.0
 MIN_QUALITY_SCORE = 0.7
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in no known language."""
+    """Drop documents without letters, and those in no known language.
+
+    Texts in several known languages stay; repeated rows are all judged alike.
+    """
     found = language_mixture.identify_languages(docs, language_mixture.fit_languages(docs))
-    return found.where((F.col("lang_pred") != language_mixture.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
+    return found.where((F.col("lang_pred") != language_mixture.UNDETERMINED) & (F.col("fit") >= MIN_LANGUAGE_FIT)).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents unlike those that the table ``labels`` marks as good."""
+    """Drop documents unlike those that the table ``labels`` marks as good; repeated rows are all judged alike."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
     measured = quality_classifier.document_statistics(docs)
     known = stored(measured.select("row.doc_id", "features"), "text-statistics").join(labels, "doc_id")
