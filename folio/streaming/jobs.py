@@ -20,10 +20,13 @@ from folio.sources.sinks import in_order, write_once
 from folio.streaming.store import ChangedTable, EpochLog
 
 # Rows that streams put out.
-CURATED = StructType([*StructType.fromDDL("fetch_id long, position int"), *PAPER])
-FUNNEL = StructType.fromDDL("fetch_id long, fetched long, recent long, passed long")
-ALERT = StructType.fromDDL("name string, batch_id long, position int, id string, score int")
-ANSWER = StructType.fromDDL("request_id long, paper_id string, found boolean")
+CURATED = StructType([*StructType().add("fetch_id", "long").add("position", "integer"), *PAPER])
+FUNNEL = StructType().add("fetch_id", "long").add("fetched", "long").add("recent", "long").add("passed", "long")
+ALERT = StructType().add("name", "string").add("batch_id", "long").add("position", "integer").add("id", "string").add("score", "integer")
+ANSWER = StructType([
+    *StructType().add("request_id", "long").add("paper_id", "string").add("found", "boolean"),
+    *(f for f in STORED_PAPER if f.name in PUBLIC_COLUMNS and f.name != "id"),
+])
 
 # When a micro-batch was first planned; Spark keeps this value if the batch is repeated.
 ARRIVED = "_arrived"
@@ -251,7 +254,7 @@ def lookup_stream(spark: SparkSession, requests: DataFrame, papers: DataFrame, r
     table = spark.read.parquet(path)
     spans = spark.read.parquet(write_once(spark, lambda: table.groupBy(F.col("_metadata.file_name").alias("file")).agg(
         F.min("id").alias("first"), F.max("id").alias("last")), os.path.join(root, "spans")))
-    out = EpochLog(spark, os.path.join(root, "answers"), StructType([*ANSWER.fields, *(f for f in STORED_PAPER if f.name in PUBLIC_COLUMNS[1:])]))
+    out = EpochLog(spark, os.path.join(root, "answers"), ANSWER)
 
     def handle(df: DataFrame, epoch: int) -> None:
         ids = df.select("paper_id").distinct()

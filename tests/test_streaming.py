@@ -170,3 +170,16 @@ def test_alerts_follow_the_limits_of_each_preset(spark):
     alerts = J.topic_alert_stream(spark, feed_source(spark, staging, parts, 2, entries.schema), presets,
                                   scratch_path(spark, "test-alerts"), "2024-07-01T00:00:00Z")
     assert [(r.name, r.batch_id, r.position, r.id) for r in alerts.read().collect()] == [("all kelp", 1, 0, "kelp")]
+
+
+def test_streams_without_input_give_empty_tables(spark, tables):
+    def nothing(name):
+        folder = scratch_path(spark, "test-no-input")
+        os.makedirs(folder)
+        return J.read_stream(spark, folder, tables[name].schema)
+
+    kept, funnel, papers = J.curate_stream(spark, nothing("feed_fetches"), tables["papers"], scratch_path(spark, "test-no-curate"))
+    assert kept.read().drop("epoch").columns == P.CURATED_COLUMNS and kept.read().count() == funnel.read().count() == 0
+    assert papers.latest().count() == tables["papers"].count()
+    _, log = J.incremental_sync(spark, nothing("feed_fetches"), tables["papers"], scratch_path(spark, "test-no-sync"))
+    assert log.read().count() == 0
