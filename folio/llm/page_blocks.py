@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -23,6 +25,7 @@ ASIDE = frozenset(
     "aside audio button canvas datalist dialog embed footer form head iframe input menu nav noscript object script select style svg template textarea title video".split()
 )
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt summary".split())
 #: Words in classes, ids and roles that mark menus, notices, adverts and the like, in names that have no others but ``PLACES``.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
@@ -50,27 +53,40 @@ def marks_of(names: str) -> set[str]:
     return found
 
 
+def number_of(*parts: str | int) -> int:
+    """A 64-bit number that stands for ``parts``, the same in every process."""
+    return int.from_bytes(blake2b("\0".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class PageReader(HTMLParser):
-    """Collects ``blocks``: (whether in an article or main element, path of elements, text)."""
+    """Collects ``blocks``: (whether in an article or main element, number of the path of elements, text) and which are headings."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[bool, str, str]] = []
-        self.open: list[tuple[str, int, bool, str]] = []  # name, left out (1: but for articles), in the main part, name with classes
+        self.blocks: list[tuple[bool, int, str]] = []
+        self.headings: list[bool] = []
+        self.open: list[tuple[str, int, bool, int]] = []  # name, left out (1: but for articles), in the main part, number of the path
+        self.count: Counter[str] = Counter()  # open elements by name
         self.text: list[str] = []
 
+    def end(self, at: int) -> None:
+        """Close all open elements from place ``at`` on."""
+        self.count.subtract(e[0] for e in self.open[at:])
+        del self.open[at:]
+
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            self.blocks.append((bool(self.open) and self.open[-1][2], "/".join(e[3] for e in self.open if e[0] in BLOCKS), text))
+            self.blocks.append((bool(self.open) and self.open[-1][2], self.open[-1][3] if self.open else 0, text))
+            self.headings.append(any(self.count[name] > 0 for name in HEADINGS))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
             for at in range(len(self.open) - 1, -1, -1):
                 if tag in ENDED_BY.get(self.open[at][0], ()):
-                    del self.open[at:]
+                    self.end(at)
                     break
                 if self.open[at][0] in SCOPES:
                     break
@@ -78,7 +94,7 @@ class PageReader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        out, main = (self.open[-1][1], self.open[-1][2]) if self.open else (0, False)
+        _, out, main, path = self.open[-1] if self.open else ("", 0, False, 0)
         values = dict(attrs)
         classes = values.get("class") or ""
         if tag not in ("html", "body") and out < 2:
@@ -90,14 +106,19 @@ class PageReader(HTMLParser):
                 out = 0
             elif tag in ASIDE or marks & MARKS or (not main and (tag == "header" or marks & HEAD)):
                 out = 1
-        self.open.append((tag, out, main or tag in MAIN, ".".join([tag, *sorted(re.sub(r"\d+", "", classes).split())])))
+        if tag in BLOCKS:
+            path = number_of(path, tag, *sorted(re.sub(r"\d+", "", classes).split()))
+        self.open.append((tag, out, main or tag in MAIN, path))
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
+        if self.count[tag] <= 0:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                del self.open[at:]
+                self.end(at)
                 return
             if self.open[at][0] in SCOPES and tag not in SCOPES:
                 return
@@ -107,10 +128,23 @@ class PageReader(HTMLParser):
             self.text.append(data)
 
 
-def read_blocks(html: str) -> list[tuple[bool, str, str]]:
-    """Visible text blocks of a page in order, without those that its markup sets apart from the article."""
+def read_blocks(html: str) -> list[tuple[bool, int, int, str]]:
+    """Visible text blocks of a page in order, without those that its markup sets apart from the article.
+
+    Each is (whether in an article or main element, number of its path of elements, number of
+    its content, text). Headings such as "Introduction" are the same on many pages, so the
+    content of a heading is its text with the next block that is none, or else the last one before,
+    in or outside such elements as the heading itself.
+    """
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.flush()
-    return reader.blocks
+    blocks = list(zip(reader.blocks, reader.headings))
+    near = {main: text for (main, _, text), heading in blocks if not heading}  # at first the last ones of either kind
+    found = []
+    for (main, path, text), heading in reversed(blocks):
+        if not heading:
+            near[main] = text
+        found.append((main, path, number_of(text, near.get(main, "")) if heading else number_of(text), text))
+    return found[::-1]

@@ -17,7 +17,7 @@ from folio.llm.page_blocks import read_blocks
 from folio.llm.stored import stored
 from folio.llm.url_filter import url_parts
 
-BLOCKS = "array<struct<main: boolean, branch: string, text: string>>"
+BLOCKS = "array<struct<main: boolean, branch: long, content: long, text: string>>"
 
 
 def extract_text(pages: DataFrame, min_importance: float = 0.4, min_pages: int = 4) -> DataFrame:
@@ -25,7 +25,7 @@ def extract_text(pages: DataFrame, min_importance: float = 0.4, min_pages: int =
 
     Elements that are menus, footers, sidebars, adverts, forms, scripts or comments by their
     markup are left out. All others form the site's tree, which decides what goes as text of
-    the site (see ``site_blocks``). Of what is left, the text in ``article`` and ``main``
+    the site (see ``site_blocks``); a heading is compared together with the block that it heads. Of what is left, the text in ``article`` and ``main``
     elements is taken, or all if these hold the smaller part. A page of which the tree
     leaves nothing keeps what these elements hold.
 
@@ -37,17 +37,17 @@ def extract_text(pages: DataFrame, min_importance: float = 0.4, min_pages: int =
     inputs = pages.select(others, url_parts(pages["url"].cast("string"))[0].alias("host"), F.coalesce(pages["html"].cast("string"), F.lit("")).alias("html"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("main", pa.bool_()), ("branch", pa.string()), ("text", pa.string())]))
+        kind = pa.list_(pa.struct([("main", pa.bool_()), ("branch", pa.int64()), ("content", pa.int64()), ("text", pa.string())]))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [[{"main": m, "branch": b, "text": t} for m, b, t in read_blocks(html.as_py())] for html in part.column("html")]
+                found = [[dict(zip(("main", "branch", "content", "text"), b)) for b in read_blocks(html.as_py())] for html in part.column("html")]
                 yield pa.RecordBatch.from_arrays([part.column("row"), part.column("host"), pa.array(found, kind)], ["row", "host", "blocks"])
 
     schema = inputs.select("row", "host", F.array().cast(BLOCKS).alias("blocks")).schema
     parsed = stored(inputs.mapInArrow(parse, schema).withColumn("page", F.monotonically_increasing_id()), "page-blocks")
     each = parsed.select("page", "host", F.xxhash64("blocks.text").alias("copy"), F.posexplode("blocks").alias("place", "block"))
-    blocks = each.select("page", "host", "copy", "place", "block.main", F.xxhash64("block.branch").alias("branch"), F.xxhash64("block.text").alias("content"))
+    blocks = each.select("page", "host", "copy", "place", "block.main", "block.branch", "block.content")
     site = blocks.join(site_blocks(blocks, min_importance, min_pages), ["host", "branch", "content"], "left_semi")
     # Stored, so that its size is known: where few pages have site text, the texts of all need not be sent to meet it.
     places = stored(site.groupBy("page").agg(F.collect_list("place").alias("site")), "site-blocks")

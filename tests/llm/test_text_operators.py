@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+import textwrap
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from folio.llm import decontamination, interpolated_lm, jaccard_join, language_mixture, license_scan, line_rules, page_blocks, quality_classifier, sequence_packing, site_style, url_filter
+from folio.llm import decontamination, interpolated_lm, jaccard_join, language_mixture, license_scan, license_templates, line_rules, page_blocks, quality_classifier, sequence_packing, site_style, url_filter
 from folio.llm.tokens import default_vocabulary, encoder
 
 LONG = " ".join(f"w{i % 700}" for i in range(5000))
@@ -242,9 +245,25 @@ def test_site_text_in_articles_goes_and_teasers_do_not_hide_the_text(spark):
     assert got[3] == f"Story 3 of {long}" and got[10].startswith("Story 10 of") and all(got[20 + i] == long for i in range(6))
 
 
+def test_headings_that_articles_share_stay(spark):
+    def page(i):
+        return f"<article><h1>Tide {i}</h1><h2>Introduction</h2><h3>Aims</h3><p>Flat {i} fell dry</p><h2>References</h2></article><div><h3>Visit</h3><p>The harbour</p></div>"
+
+    pages = spark.createDataFrame([(i, "http://e.example.org/", page(i)) for i in range(8)], "page_id long, url string, html string")
+    got = {r.row.page_id: r.text for r in site_style.extract_text(pages).collect()}
+    assert got == {i: f"Tide {i}\nIntroduction\nAims\nFlat {i} fell dry\nReferences" for i in range(8)}
+
+
+def test_deeply_nested_pages_need_little_room():
+    tracemalloc.start()
+    blocks = page_blocks.read_blocks("<div>x" * 50_000 + "</section>" * 50_000)
+    assert len(blocks) == 50_000 and tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+
+
 def test_class_names_do_not_hide_an_article():
     def texts(html):
-        return [text for _, _, text in page_blocks.read_blocks(html)]
+        return [text for *_, text in page_blocks.read_blocks(html)]
 
     for name in ("layout with-sidebar", "no-sidebar", "search-results", "notice"):
         assert texts(f"<div class='{name}'><article>Tides</article></div>") == ["Tides"]
@@ -259,3 +278,44 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert {r.row.path: (r.license, r.license_from) for r in found} == {
         "a/LICENSE": ("MIT", "notice"), "a/b/c/x.txt": ("MIT", "a"), "a/b/y.txt": ("Apache-2.0", "notice"), "z/x.txt": (None, None), None: (None, None),
     }
+
+
+def test_a_licence_at_the_top_covers_all_below(spark):
+    rows = [("COPYING.txt", license_templates._MIT), ("src/a.py", "import tides"), ("top.py", ""), ("src/a.py", "import tides"), ("licence_scan.py", "x")]
+    files = spark.createDataFrame([(*r, "x", 1) for r in rows], "path string, text string, license string, file int")
+    found = license_scan.scan_licenses(files).collect()
+    assert sorted((r.row.path, r.license, r.license_from) for r in found) == sorted((p, "MIT", "notice" if p == "COPYING.txt" else "") for p, _ in rows)
+    assert license_scan.scan_licenses(files.limit(0)).count() == 0
+
+
+def _wrapped(notice, mark, width=70):
+    return "".join(f"{mark} {line}\n" for line in ["Copyright (c) 2001 The Tide Makers", "", *textwrap.wrap(notice, width)])
+
+
+def test_headers_wrapped_in_comments_are_recognised(spark):
+    short = [(name, notice) for name, notice in license_templates.NOTICES if len(notice) > 80 and name not in ("Unlicense",)]
+    rows = [(f"{i}/{m}.c", _wrapped(notice, mark) + "int tide = 1;\n", name) for i, (name, notice) in enumerate(short) for m, mark in enumerate(("#", " *", "//", "--"))]
+    rows += [("s/1", "# SPDX-License-Identifier: MIT\nx = 1", "MIT"), ("s/2", "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */", "(GPL-2.0-only OR MIT)")]
+    rows += [("n/1", "The licence plate was lost.\nHe had permission to redistribute the plates, and said so.", None), ("n/2", "x." * 100_000 + "license" + " \n" * 300_000 + "." * 300_000, None)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string, expected string")).collect()
+    assert [(r.row.path, r.license) for r in found if r.license != r.row.expected] == []
+
+
+def test_similarity_equals_the_cosine_of_weighted_words(spark):
+    def terms(text):
+        found = re.findall(r"(?:[a-z0-9]|\.(?=[0-9]))+", text.lower())
+        return Counter(found + [f"{a} {b}" for a, b in zip(found, found[1:])])
+
+    known = [(name, terms(text)) for name, text in license_templates.NOTICES]
+    df = Counter(t for _, counts in known for t in counts)
+
+    def cosine(a, b):
+        weight = {t: 1 + math.log((1 + len(known)) / (1 + df[t])) for t in a | b}
+        size = math.sqrt(sum((n * weight[t]) ** 2 for t, n in a.items()) * sum((n * weight[t]) ** 2 for t, n in b.items()))
+        return sum(n * b[t] * weight[t] ** 2 for t, n in a.items()) / size
+
+    notices = ["Licensed under the Apache License, Version 2.0, by us", "Released under a license", "tides", _wrapped(license_templates._MIT, "#")]
+    frame = spark.createDataFrame(list(enumerate(notices)) * 2, "key long, notice string")
+    got = {r.key: r.similarity for r in license_scan.compare_notices(frame, 0.0).collect()}
+    best = {i: max(cosine(terms(n), t) for _, t in known) for i, n in enumerate(notices)}
+    assert all(got.get(i, 0.0) == pytest.approx(best[i], abs=1e-5) for i in best)
