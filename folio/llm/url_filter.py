@@ -37,6 +37,18 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return rule, verdict
 
 
+def without_rule(url: Column, host: Column, rule: Column) -> Column:
+    """``url`` without the end of its host and the start of its path by which ``rule`` fits.
+
+    If none does, the last part of the host goes, as that is what the shortest rules name.
+    """
+    name = F.coalesce(F.substring_index(rule, "/", 1), F.substring_index(host, ".", -1))
+    start = F.when(rule.isNull(), 0).otherwise(F.length(rule) - F.length(name))
+    after = F.locate("://", url) + 3 + F.length(host)
+    rest = F.concat(F.substring(url, F.lit(1), after - 1 - F.length(name)), F.lit("/"), F.substring(url, after + F.greatest(start, F.lit(1)), F.length(url)))
+    return F.when(host == "", url).otherwise(rest)
+
+
 @dataclass
 class UrlModel:
     after: np.ndarray  # [class, context length, slot]: a context and the character after it
@@ -73,12 +85,14 @@ def _difference(data: np.ndarray, offsets: np.ndarray, model: UrlModel) -> np.nd
     return np.diff(total) / np.maximum(np.diff(offsets), 1)
 
 
-def fit_urls(labelled: DataFrame) -> UrlModel:
+def fit_urls(labelled: DataFrame, min_gain: float = 0.1) -> UrlModel:
     """Learn from all rows of ``labelled`` (url, verdict).
 
     Four fifths of the URLs give the counts, the rest the threshold that tells them apart
-    with the fewest errors, both classes counting alike. Without examples of both
-    classes the threshold lets everything pass.
+    with the fewest errors, both classes counting alike. The threshold lets everything pass
+    without examples of both classes, and where it would block hardly more of the rejected
+    URLs than of the accepted ones (a share larger by less than ``min_gain``): then their
+    looks say nothing.
     """
     held_out = F.crc32("url") % 5 == 0
     examples = labelled.select("url", (F.col("verdict") == BLOCK).cast("int").alias("side")).where("url is not null and side is not null")
@@ -107,7 +121,8 @@ def fit_urls(labelled: DataFrame) -> UrlModel:
         model.threshold = -np.inf
         return model
     change = np.where(bins.side == 1, bins["count"] / sizes[1], -bins["count"] / sizes[0])
-    model.threshold = float(bins.score.to_numpy()[np.cumsum(change).argmax()]) + 0.005
+    gains = np.cumsum(change)
+    model.threshold = float(bins.score.to_numpy()[gains.argmax()]) + 0.005 if gains.max() >= min_gain else -np.inf
     return model
 
 
@@ -127,7 +142,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """A verdict for every row of ``pages`` (url, any other columns).
 
     URLs that a rule decides keep its verdict and serve as examples for the rest, which
-    are judged by the difference of two character models. A URL that is null, or has no
+    are judged by the difference of two character models. These do not see the parts by
+    which rules fit (see ``without_rule``): they say what the rules are, not what such URLs hold. A URL that is null, or has no
     ``://``, has an empty host and path, fits no rule and passes if its text does.
 
     Returns row (struct of the page's columns), host, path, rule, verdict and score.
@@ -136,7 +152,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     parts = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("page"), F.col("url").cast("string").alias("url"), host.alias("host"), path.alias("path"))
     rule, says = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = parts.select("page", "url", "host", "path", rule.alias("rule"), says.alias("verdict"))
-    model = fit_urls(ruled.select("url", "verdict").where("verdict is not null"))
-    scored = url_scores(ruled, model)
+    looks = ruled.withColumn("url", without_rule(F.col("url"), F.col("host"), F.col("rule")))
+    model = fit_urls(looks.select("url", "verdict").where("verdict is not null"))
+    scored = url_scores(looks, model)
     verdict = F.coalesce("row.verdict", F.when(F.col("score") > model.threshold, ALLOW).otherwise(BLOCK))
     return scored.select(F.col("row.page").alias("row"), "row.host", "row.path", "row.rule", verdict.alias("verdict"), "score")

@@ -228,6 +228,21 @@ def test_rules_decide_urls_first(spark):
     assert got[3] == ("www.example.com", "/en/1", "www.example.com/en/") and got[4] == got[5] == ("", "", None)
 
 
+def test_looks_decide_where_no_rule_fits(spark):
+    rng = random.Random(4)
+    good, bad = ["tides", "harbour", "lighthouse"], ["casino", "jackpot", "xxx"]  # made up for the test
+
+    def url(words, end):
+        return f"http://w{rng.randrange(99)}.{end}/{rng.choice(words)}-{rng.choice(words)}/{rng.randrange(9999)}"
+
+    rows = [url(good, "com") for _ in range(600)] + [url(bad, "net") for _ in range(600)] + [url(w, e) for w in (good, bad) for e in ("org", "com.org", "net.org") for _ in range(50)]
+    judge = lambda urls: url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), (("com/", "allow"), ("net/", "block"))).where("rule is null").collect()
+    got = [(r.verdict == "allow") == any(w in r.row.url for w in good) for r in judge(rows)]
+    assert len(got) == 300 and sum(got) > 290
+    plain = [url(good, "com") for _ in range(600)] + [url(good, "net") for _ in range(600)] + [url(good, "net.org") for _ in range(50)]
+    assert {r.verdict for r in judge(plain)} == {"allow"}
+
+
 def test_articles_and_plain_pages(spark):
     menu = "<div>Home Tides Contact</div>"
     rows = [(i, "http://a.example.org/", f"<body>{menu}<section>Tide {i} came\n in &amp; left<br>again") for i in range(6)]
