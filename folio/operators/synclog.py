@@ -4,7 +4,7 @@ A run starts as 'running' and ends 'completed' (with counts) or 'failed'. Run ev
 are appended by ingest workers and may arrive late, out of order or twice. The log
 is a pure function of the base log and the set of events, so it can be rebuilt or
 updated incrementally with the same result. Each run folds independently, planned as
-two small aggregations per run id instead of a sequential replay.
+one small aggregation per run id instead of a sequential replay.
 """
 
 from __future__ import annotations
@@ -20,70 +20,58 @@ def _typed(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SYNC_LOG.fields])
 
 
-def fold_events(base: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply run events to the base log, in order of event time then event id.
+def run_states(events: DataFrame) -> DataFrame:
+    """What the events of each run come to: its first start, last outcome and last completion.
 
-    Identical events count once. A start creates a running row when the run does not
-    exist yet (query '' when missing, zero counts); a complete sets counts (NULL as 0),
-    completed_at and status; a fail sets completed_at and status and keeps counts.
-    An outcome before its run exists has no effect; events of unknown runs change nothing.
+    These say all that the log needs, and can be kept up as events arrive, in any order and
+    however often: no event has to be read again.
     """
-    ev = events.dropDuplicates(["event_id"]).select(
-        "event_id", "run_id", "kind", "query", "papers_fetched", "papers_new", "papers_updated", "event_time"
-    )
     order = F.struct(F.col("event_time").alias("t"), F.col("event_id").alias("e"))
-    starts = (
-        ev.where(F.col("kind") == "start")
-        .groupBy(F.col("run_id").alias("id"))
-        .agg(F.min(F.struct(order.alias("o"), F.coalesce(F.col("query"), F.lit("")).alias("q"))).alias("_s"))
-    )
-    base_ids = base.select("id", F.lit(True).alias("_in_log"))
-    exists = starts.join(base_ids, "id", "full")
-    # A run exists from the beginning when logged, else from its first start event.
-    since = exists.select(
-        F.col("id").alias("run_id"),
-        F.coalesce(F.col("_in_log"), F.lit(False)).alias("_in_log"),
-        F.col("_s.o").alias("_since"),
-    )
-    outcomes = ev.where(F.col("kind").isin("complete", "fail")).join(since, "run_id").where(
-        F.col("_in_log") | (order > F.col("_since"))
-    )
     counts = F.struct(
         F.coalesce(F.col("papers_fetched"), F.lit(0)).alias("f"),
         F.coalesce(F.col("papers_new"), F.lit(0)).alias("n"),
         F.coalesce(F.col("papers_updated"), F.lit(0)).alias("u"),
     )
-    last = outcomes.groupBy(F.col("run_id").alias("id")).agg(
-        F.max(F.struct(order.alias("o"), F.col("kind").alias("k"))).alias("_last"),
-        F.max(F.when(F.col("kind") == "complete", F.struct(order.alias("o"), counts.alias("c")))).alias("_done"),
-    )
-    created = starts.join(base_ids, "id", "left_anti").select(
-        "id",
-        F.col("_s.q").alias("query"),
-        F.lit(0).alias("papers_fetched"),
-        F.lit(0).alias("papers_new"),
-        F.lit(0).alias("papers_updated"),
-        F.col("_s.o.t").alias("started_at"),
-        F.lit(None).cast("timestamp").alias("completed_at"),
-        F.lit("running").alias("status"),
+    start, outcome, complete = (F.col("kind").isin(*kinds) for kinds in (["start"], ["complete", "fail"], ["complete"]))
+    return events.groupBy(F.col("run_id").alias("id")).agg(
+        F.min(F.when(start, F.struct(order.alias("o"), F.coalesce(F.col("query"), F.lit("")).alias("q")))).alias("_start"),
+        F.max(F.when(outcome, F.struct(order.alias("o"), F.col("kind").alias("k")))).alias("_last"),
+        F.max(F.when(complete, F.struct(order.alias("o"), counts.alias("c")))).alias("_done"),
     )
-    runs = _typed(base).unionByName(_typed(created))
-    j = runs.join(last, "id", "left")
-    has_last = F.col("_last").isNotNull()
-    has_done = F.col("_done").isNotNull()
-    out = j.select(
-        "id",
-        "query",
-        F.when(has_done, F.col("_done.c.f")).otherwise(F.col("papers_fetched")).alias("papers_fetched"),
-        F.when(has_done, F.col("_done.c.n")).otherwise(F.col("papers_new")).alias("papers_new"),
-        F.when(has_done, F.col("_done.c.u")).otherwise(F.col("papers_updated")).alias("papers_updated"),
-        "started_at",
-        F.when(has_last, F.col("_last.o.t")).otherwise(F.col("completed_at")).alias("completed_at"),
-        F.when(has_last, F.when(F.col("_last.k") == "complete", F.lit("completed")).otherwise(F.lit("failed")))
-        .otherwise(F.col("status"))
-        .alias("status"),
-    )
-    return _typed(out)
+
+
+def apply_states(base: DataFrame, states: DataFrame) -> DataFrame:
+    """The base log with the runs of ``states`` brought up to date, and those that started since.
+
+    An outcome counts if its run is in the base log, or started before it.
+    """
+    runs = _typed(base).withColumn("_logged", F.lit(True)).join(states, "id", "full").where("_logged or _start is not null")
+    logged = F.col("_logged").isNotNull()
+    last, done = (F.when(F.col("id").isNotNull() & (logged | (F.col(c)["o"] > F.col("_start.o"))), F.col(c)) for c in ("_last", "_done"))
+    runs = runs.withColumn("_last", last).withColumn("_done", done)
+    ended = F.when(F.col("_last.k") == "complete", "completed").when(F.col("_last").isNotNull(), "failed")
+
+    def count(field: str, column: str):
+        return F.coalesce(F.col("_done.c")[field], F.when(logged, F.col(column)).otherwise(0)).alias(column)
+
+    return _typed(runs.select(
+        "id", F.when(logged, F.col("query")).otherwise(F.col("_start.q")).alias("query"),
+        count("f", "papers_fetched"), count("n", "papers_new"), count("u", "papers_updated"),
+        F.when(logged, F.col("started_at")).otherwise(F.col("_start.o.t")).alias("started_at"),
+        F.when(F.col("_last").isNotNull(), F.col("_last.o.t")).otherwise(F.col("completed_at")).alias("completed_at"),
+        F.coalesce(ended, F.when(logged, F.col("status")).otherwise("running")).alias("status"),
+    ))
+
+
+def fold_events(base: DataFrame, events: DataFrame) -> DataFrame:
+    """Apply run events to the base log, in order of event time then event id.
+
+    Identical events count once. A start creates a running row when the run does not
+    exist yet (query '' when missing, zero counts); a complete sets counts (NULL as 0),
+    completed_at and status; a fail sets completed_at and status and keeps counts.
+    An outcome before its run exists has no effect; events of unknown runs change nothing.
+    """
+    return apply_states(base, run_states(events))
 
 
 def latest_sync(log: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from folio.config import DEFAULT_MAX_AGE_DAYS, DEFAULT_MIN_SCORE
 from folio.operators.maintenance import merged_rows, upsert_stats
 from folio.operators.normalize import normalize_entries
-from folio.operators.synclog import fold_events
+from folio.operators.synclog import apply_states, run_states
 from folio.operators.topics import preset_matches
 from folio.operators.validation import error_list
 from folio.plans.curation import curate_feeds, curation_funnel, sync_raw_entries
@@ -54,15 +54,16 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def run_to_completion(stream: DataFrame, handler, checkpoint: str, timeout: float | None = None) -> None:
+def run_to_completion(stream: DataFrame, handler, checkpoint: str, timeout: float | None = None, mode: str = "append") -> None:
     """Process everything available now through ``handler(df, epoch)``, then stop.
 
     Progress lives in ``checkpoint``: a rerun skips what was done, and a micro-batch
     interrupted before its commit is replayed with the same epoch. ``timeout`` (seconds)
     ends a stream that takes longer with an error; without it a stream may run on.
+    ``mode`` is the output mode, which a stream with aggregates chooses.
     """
     q = (
-        stream.withColumn(ARRIVED, F.current_timestamp()).writeStream.foreachBatch(handler)
+        stream.withColumn(ARRIVED, F.current_timestamp()).writeStream.outputMode(mode).foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -204,23 +205,17 @@ def latest_totals(log: EpochLog) -> DataFrame:
 def sync_log_stream(spark: SparkSession, events: DataFrame, base_log: DataFrame, root: str) -> ChangedTable:
     """Maintain the sync log from arriving run events, whatever their arrival order.
 
-    Micro-batch N stores its events, then rebuilds only the runs it touches from the
-    base log and every event of those runs seen so far, and replaces them in the log. Late events thus take their place by event time, and repeats count once.
+    Spark keeps what the events of each run come to (``run_states``) from one micro-batch to
+    the next, so a micro-batch reads only its own events and writes only the runs they
+    touch. Late events take their place by event time, and repeats count once.
     """
-    event_log = EpochLog(spark, os.path.join(root, "events"), events.drop(ARRIVED).schema)
     table = ChangedTable(spark, os.path.join(root, "sync_log"), base_log)
 
-    def handle(df: DataFrame, epoch: int) -> None:
-        event_log.write(df.drop(ARRIVED), epoch)
-        seen = event_log.read().where(F.col("epoch") <= epoch).drop("epoch")
-        touched = df.select(F.col("run_id").alias("id")).distinct()
-        rebuilt = fold_events(
-            base_log.join(touched, "id", "left_semi"),
-            seen.join(touched.withColumnRenamed("id", "run_id"), "run_id", "left_semi"),
-        )
-        table.write(rebuilt, epoch)
+    def handle(states: DataFrame, epoch: int) -> None:
+        touched = states.drop(ARRIVED)
+        table.write(apply_states(base_log.join(touched.select("id"), "id", "left_semi"), touched), epoch)
 
-    run_to_completion(events, handle, os.path.join(root, "checkpoint"))
+    run_to_completion(run_states(events), handle, os.path.join(root, "checkpoint"), mode="update")
     return table
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +13,25 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from folio.sources.sinks import finished_output, write_once
 
 
-def _epochs(spark: SparkSession, root: str) -> dict[int, str]:
-    """Finished outputs under ``<root>/epoch=<N>``, by micro-batch, in order."""
+def _epochs(spark: SparkSession, root: str) -> list[int]:
+    """Micro-batches with a folder ``<root>/epoch=<N>``, finished or not, in order."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return {}
-    numbers = sorted(int(s.getPath().getName().removeprefix("epoch=")) for s in fs.listStatus(path))
-    found = {n: finished_output(spark, os.path.join(root, f"epoch={n}")) for n in numbers}
-    return {n: p for n, p in found.items() if p}
+    return sorted(int(s.getPath().getName().removeprefix("epoch=")) for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def _finished(spark: SparkSession, root: str, epochs: Iterable[int]) -> Iterator[tuple[int, str]]:
+    """Those of ``epochs`` that have a finished output under ``root``, with its path, looked up one by one."""
+    found = ((n, finished_output(spark, os.path.join(root, f"epoch={n}"))) for n in epochs)
+    return ((n, path) for n, path in found if path)
 
 
 class ChangedTable:
     """A table with one row per ``key``, to which each micro-batch adds only the rows that it changed.
 
     Reading takes the newest full copy and, per key, the last change since. A full copy is
-    written every ``full_every`` micro-batches, so neither writing nor reading grows with the
-    length of the stream. A repeated micro-batch finds its own changes written and keeps them.
+    written every ``full_every`` micro-batches, and folders before it are not looked at, so neither
+    writing nor reading grows with the length of the stream. A repeated micro-batch finds its own changes written and keeps them.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame, key: str = "id", full_every: int = 20):
@@ -43,11 +46,12 @@ class ChangedTable:
 
     def read(self, epoch: int) -> DataFrame:
         """The table as micro-batch ``epoch`` left it; -1 is the table that the stream started from."""
-        full = {n: p for n, p in _epochs(self.spark, self._folder("full")).items() if n <= epoch}
-        start = max(full, default=-1)
-        table = self.spark.read.parquet(full[start]) if full else self.base
+        every = self.full_every
+        copies = range((epoch + 1) // every * every - 1, -1, -every)
+        start, path = next(_finished(self.spark, self._folder("full"), copies), (-1, None))
+        table = self.spark.read.parquet(path) if path else self.base
         changes = [self.spark.read.parquet(p).withColumn("_epoch", F.lit(n))
-                   for n, p in _epochs(self.spark, self._folder("changes")).items() if start < n <= epoch]
+                   for n, p in _finished(self.spark, self._folder("changes"), range(start + 1, epoch + 1))]
         if not changes:
             return table
         rows = reduce(DataFrame.unionByName, changes)
@@ -64,11 +68,14 @@ class ChangedTable:
 
     def versions(self) -> list[int]:
         """The micro-batches whose changes are stored, ascending."""
-        return list(_epochs(self.spark, self._folder("changes")))
+        root = self._folder("changes")
+        return [n for n, _ in _finished(self.spark, root, _epochs(self.spark, root))]
 
     def latest(self) -> DataFrame:
         """The table after the newest micro-batch, without bookkeeping columns."""
-        return self.read(max(self.versions(), default=-1)).drop("_order")
+        root = self._folder("changes")
+        newest, _ = next(_finished(self.spark, root, reversed(_epochs(self.spark, root))), (-1, None))
+        return self.read(newest).drop("_order")
 
 
 class EpochLog:
@@ -87,7 +94,7 @@ class EpochLog:
 
     def read(self) -> DataFrame:
         """All rows so far, with the ``epoch`` that wrote them; none before the first input arrives."""
-        paths = _epochs(self.spark, self.root).values()
+        paths = [p for _, p in _finished(self.spark, self.root, _epochs(self.spark, self.root))]
         if not paths:
             return self.spark.createDataFrame([], StructType([*self.schema.fields, StructField("epoch", IntegerType())]))
         return self.spark.read.option("basePath", self.root).parquet(*paths).drop("attempt")

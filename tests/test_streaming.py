@@ -96,6 +96,19 @@ def test_changed_table_reads_any_micro_batch(spark):
     assert rows(table.latest(), ["id", "n"]) == rows(frame(("a", 3), ("b", 0), ("c", 2), ("d", 3)), ["id", "n"])
 
 
+def test_long_streams_look_at_few_folders(spark, monkeypatch):
+    from folio.streaming import store
+
+    looked = []
+    monkeypatch.setattr(store, "finished_output", lambda spark, folder: looked.append(folder) or folder)
+    monkeypatch.setattr(spark.read.__class__, "parquet", lambda self, *paths: spark.range(1).withColumn("n", F.lit(1)))
+    table = ChangedTable(spark, "/nowhere", spark.range(0))
+    for epoch in (25, 45, 205):
+        looked.clear()
+        table.read(epoch)
+        assert len(looked) == 7
+
+
 def test_validation_counts_stream(spark, tables):
     entries = tables["raw_entries"]
     staging, parts = stage(spark, entries, "batch_id", 3)
@@ -114,6 +127,7 @@ def test_sync_log_stream_out_of_order(spark, tables):
     table = J.sync_log_stream(spark, feed_source(spark, staging, parts, 3, schema).drop("_part"), log, root)
     cols = log.columns
     assert rows(table.latest(), cols) == rows(L.fold_events(log, events), cols)
+    assert os.listdir(root).count("events") == 0  # no event is kept to be read again
 
 
 def test_curate_and_sync_streams_match_batch(spark, tables):
