@@ -18,6 +18,8 @@ from folio.llm.stored import stored
 from folio.llm.url_filter import url_parts
 
 BLOCKS = "array<struct<main: boolean, branch: long, content: long, text: string>>"
+#: Into so many parts the blocks of each branch are dealt.
+PARTS = 32
 
 
 def extract_text(pages: DataFrame, min_importance: float = 0.4, min_pages: int = 4) -> DataFrame:
@@ -76,4 +78,7 @@ def site_blocks(blocks: DataFrame, min_importance: float, min_pages: int) -> Dat
     least = F.when(F.col("main"), min_importance / 2).otherwise(min_importance)
     low = 1 - F.col("entropy") / F.log("pages") < least
     repeated = (F.col("n") >= min_pages) & (1 - F.log("n") / F.log("pages") < least)
-    return contents.join(known, ["host", "branch"]).where(low | repeated).select("host", "branch", "content")
+    # A branch may hold most blocks of a host, so its blocks are dealt over several parts, to each of which it goes.
+    dealt = contents.withColumn("part", F.pmod("content", F.lit(PARTS)))
+    known = known.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    return dealt.join(known, ["host", "branch", "part"]).where(low | repeated).select("host", "branch", "content")
