@@ -16,6 +16,7 @@ from folio.functions.timefmt import rfc3339_utc
 from folio.operators import maintenance as M
 from folio.operators.catalog import public_view
 from folio.operators.normalize import normalize_entries, unscored
+from folio.operators.paging import count_file_rows
 from folio.plans import curation as P
 from folio.schema import PAPER_COLUMNS, SYNC_LOG
 from folio.sources.feeds import parse_feed_payloads
@@ -38,19 +39,21 @@ def _step(stored: DataFrame, out_dir: str, name: str, build) -> DataFrame:
 def refresh_papers(stored: DataFrame, entries: DataFrame, requests: DataFrame, out_dir: str, as_of=None) -> dict[str, DataFrame]:
     """Merge normalized entries, remove requested papers, fill old rows and score every row anew.
 
-    Returns ``papers`` in id order, for lookups; ``pages``, their public view, newest first;
+    Returns ``papers`` in id order, for lookups; ``pages``, their public view, newest first, and
+    ``page_files``, the rows in each of its files, from which ``stored_page`` reads any page;
     ``unmatched`` removal requests; and ``report`` with new, updated and removed counts.
     """
     merged = M.upsert_papers(stored, entries, as_of=as_of)
     papers = _step(stored, out_dir, "papers", lambda: in_order(
         M.rescore_corpus(M.backfill_schema(M.delete_papers(merged, requests))), F.col("id")))
     pages = _step(stored, out_dir, "pages", lambda: in_order(public_view(papers), F.desc("updated_at"), F.asc("id")))
+    page_files = _step(stored, out_dir, "page-files", lambda: count_file_rows(pages))
     unmatched = _step(stored, out_dir, "unmatched", lambda: M.unmatched_removals(merged.select("id"), requests))
     named = requests.select(F.col("paper_id").alias("id"))
     removed = merged.select("id").join(named, "id", "left_semi").agg(F.count(F.lit(1)).alias("papers_removed"))
     # Both sides are one row of totals.
     report = _step(stored, out_dir, "report", lambda: M.upsert_stats(stored, entries).crossJoin(removed))
-    return {"papers": papers, "pages": pages, "unmatched": unmatched, "report": report}
+    return {"papers": papers, "pages": pages, "page_files": page_files, "unmatched": unmatched, "report": report}
 
 
 def ingest_question_papers(questions: DataFrame, entries: DataFrame, stored: DataFrame, out_dir: str, as_of=None,
