@@ -226,7 +226,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
     that holds it, or null).
     """
     texts = docs.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    first = shards = stored(_word_shards(texts), "word-shards")
+    first = shards = stored(_word_shards(texts), "word-shards", large_rows=True)
     levels = []
     for length in range(1, max_words + 1):
         counted = stored(_count(shards, length, min_count), f"phrases-of-{length}")
@@ -243,7 +243,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
                 F.concat("firsts", F.array("begin_f")).alias("firsts"), F.concat(F.array("rest_f"), "rests").alias("rests"),
             ), f"named-phrases-of-{length}"))
         if length < max_words:
-            shards = stored(_renumbered(shards, counted, length), f"phrase-shards-{length}")
+            shards = stored(_renumbered(shards, counted, length), f"phrase-shards-{length}", large_rows=True)
     sizes = first.select(F.explode("sizes").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("n"))
     out = None
     for level, longer in zip(levels, [*levels[1:], None], strict=True):

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from folio.llm import phrase_mining
+from folio.llm.stored import LARGE_ROWS, stored
 from folio.llm.words import mix
 
 
@@ -62,3 +66,11 @@ def test_scores_are_exact_beyond_64_bits(spark):
     row = [("en", ["open", "sea"], a, n, [3 * 10**9 + 1], [2 * 10**9 + 9], None)]
     frame = spark.createDataFrame(row, "lang string, words array<string>, f long, n long, firsts array<long>, rests array<long>, longer long")
     assert phrase_mining.set_phrases(frame).first().score == 1000 * a * n // ((3 * 10**9 + 1) * (2 * 10**9 + 9))
+
+
+def test_tables_with_large_rows_have_small_row_groups(spark):
+    rows = spark.range(0, 16, 1, 1).rdd.map(lambda r: (r.id, bytearray(os.urandom(3_000_000))))
+    table = stored(spark.createDataFrame(rows, "id long, ids binary"), "large-rows", large_rows=True)
+    folder = os.path.dirname(table.inputFiles()[0].removeprefix("file:"))
+    groups = [f.row_group(i) for f in map(pq.read_metadata, glob.glob(f"{folder}/*.parquet")) for i in range(f.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 16 and max(g.total_byte_size for g in groups) < 2 * LARGE_ROWS
