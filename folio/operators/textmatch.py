@@ -14,15 +14,24 @@ so the join goes through an n-gram index:
 
 Every step is a built-in join or aggregation: skewed grams are split by adaptive
 skew-join handling, and the candidate set shrinks to the rarest gram's documents.
+Documents and their grams are always joined by merging: their files can be so small that
+Spark would broadcast them, and many times that size once read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.session import scratch_path
+
 GRAM = 3
 
+#: Where the slices of the papers end that requests are matched with, as shares counted from the newest paper.
+SLICE_ENDS = (0.02, 0.15)
+
 # Number of salt buckets used to spread one request's matches before its top-k.
 TOPK_SALT = 32
 
@@ -100,7 +109,7 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
         .agg(F.min("_c").alias("_c"))
         .select(req_key, F.col("_c.g").alias("gram"))
     )
-    return doc_grams.join(choice, "gram").select(req_key, doc_key)
+    return doc_grams.hint("merge").join(choice, "gram").select(req_key, doc_key)
 
 
 def top_per_request(matches: DataFrame, req_key: str, limit: str, order: list[Column], salt_key: str) -> DataFrame:
@@ -116,3 +125,38 @@ def top_per_request(matches: DataFrame, req_key: str, limit: str, order: list[Co
     w2 = Window.partitionBy(req_key).orderBy(*order)
     ranked = pre.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= F.col(limit))
     return ranked.drop("_salt", "_r1")
+
+
+def _slices(papers: DataFrame) -> list[DataFrame]:
+    """The papers by time, newest first, in parts of growing size; papers without a time come last."""
+    at = F.unix_micros("updated_at")
+    found = papers.agg(F.percentile_approx(at, [1 - share for share in SLICE_ENDS]).alias("edges")).first().edges
+    edges = sorted(set(found or []), reverse=True)
+    newest = [papers.where(at >= edge) if above is None else papers.where((at >= edge) & (at < above))
+              for above, edge in zip([None, *edges], edges, strict=False)]
+    return [*newest, papers.where((at < edges[-1]) | at.isNull()) if edges else papers]
+
+
+def newest_first(papers: DataFrame, requests: DataFrame, key: str, match: Callable[[DataFrame, DataFrame], DataFrame],
+                 carry=()) -> DataFrame:
+    """(key, rank, id, *carry) of the newest papers that match each request, up to its ``_most``; ties by id, NULL times last.
+
+    ``match`` takes some of the papers and some of the requests, and returns key, id, updated_at and the
+    ``carry`` columns of every match. Papers are searched in slices from the newest back, and a
+    request is left out of the older slices once its limit is full, so common terms meet few
+    papers. Each slice's answers are stored before the next one starts.
+    """
+    spark, out = papers.sparkSession, scratch_path(papers.sparkSession, "newest-matches")
+    waiting = requests.withColumn("_before", F.lit(0).cast("long"))
+    for number, part in enumerate(_slices(papers)):
+        waiting.write.parquet(f"{out}/waiting/{number}")
+        waiting = spark.read.parquet(f"{out}/waiting/{number}")
+        if number and waiting.isEmpty():
+            break
+        limited = match(part, waiting).join(waiting.select(key, "_before", (F.col("_most") - F.col("_before")).alias("_left")), key)
+        ranked = top_per_request(limited, key, "_left", [F.desc("updated_at"), F.asc("id")], "id")
+        ranked.select(key, (F.col("_before") + F.col("rank")).alias("rank"), "id", *carry).write.parquet(f"{out}/found/slice={number}")
+        new = spark.read.parquet(f"{out}/found/slice={number}").groupBy(key).agg(F.count(F.lit(1)).alias("_new"))
+        counted = waiting.join(new, key, "left").withColumn("_before", F.col("_before") + F.coalesce("_new", F.lit(0)))
+        waiting = counted.drop("_new").where(F.col("_before") < F.col("_most"))
+    return spark.read.parquet(f"{out}/found").select(key, "rank", "id", *carry)

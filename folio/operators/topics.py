@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 from folio.config import DEFAULT_TOPIC_LIMIT, as_of_literal
 from folio.functions.text import WHITE_SPACE, fold_case, strip_ws
 from folio.operators.quality import with_quality
-from folio.operators.textmatch import FIELD_END, candidate_pairs, top_per_request, trigram_index
-from folio.session import scratch_path
-
-#: Where the slices of the papers end that requests are matched with, as shares counted from the newest paper.
-SLICE_ENDS = (0.02, 0.15)
+from folio.operators.textmatch import FIELD_END, candidate_pairs, newest_first, trigram_index
 
 
 def topic_text(papers: DataFrame) -> Column:
@@ -60,7 +56,7 @@ def match_topics(papers: DataFrame, requests: DataFrame, req_key: str, terms: st
     if scan:
         return docs.join(reqs, every_term).select(req_key, key, *carry)
     cands = candidate_pairs(docs.select(key, "_text"), key, "_text", reqs, req_key, terms, index)
-    return cands.join(docs, key).join(reqs, req_key).where(every_term).select(req_key, key, *carry)
+    return cands.join(docs.hint("merge"), key).join(reqs, req_key).where(every_term).select(req_key, key, *carry)
 
 
 def topic_index(papers: DataFrame) -> DataFrame:
@@ -68,41 +64,15 @@ def topic_index(papers: DataFrame) -> DataFrame:
     return trigram_index(papers.select("id", topic_text(papers).alias("_text")), "id", "_text")
 
 
-def _slices(papers: DataFrame) -> list[DataFrame]:
-    """The papers by time, newest first, in parts of growing size; papers without a time come last."""
-    at = F.unix_micros("updated_at")
-    found = papers.agg(F.percentile_approx(at, [1 - share for share in SLICE_ENDS]).alias("edges")).first().edges
-    edges = sorted(set(found or []), reverse=True)
-    newest = [papers.where(at >= edge) if above is None else papers.where((at >= edge) & (at < above))
-              for above, edge in zip([None, *edges], edges, strict=False)]
-    return [*newest, papers.where((at < edges[-1]) | at.isNull()) if edges else papers]
-
-
 def newest_matches(papers: DataFrame, requests: DataFrame, req_key: str, index: DataFrame | None = None) -> DataFrame:
     """(req_key, rank, id) of the newest papers that hold all ``_terms``, up to ``_limit``; ties by id, NULL times last.
 
-    Requests for the same terms, in any order, are answered once, up to the greatest of their
-    limits. Papers are searched in slices from the newest back, and a request is left out of
-    the older slices once its limit is full, so common terms meet few papers. Each slice's
-    answers are stored before the next one starts.
+    Requests for the same terms, in any order, are answered once, up to the greatest of their limits.
     """
-    spark, out = papers.sparkSession, scratch_path(papers.sparkSession, "newest-matches")
     asked = requests.withColumn("_asked", F.array_join(F.array_sort("_terms"), " ")).where(F.size("_terms") > 0)
     distinct = asked.groupBy("_asked").agg(F.first("_terms").alias("_terms"), F.max("_limit").alias("_most"))
-    waiting = distinct.withColumn("_before", F.lit(0).cast("long"))
-    for number, part in enumerate(_slices(papers)):
-        waiting.write.parquet(f"{out}/waiting/{number}")
-        waiting = spark.read.parquet(f"{out}/waiting/{number}")
-        if number and waiting.isEmpty():
-            break
-        matches = match_topics(part, waiting, "_asked", "_terms", carry=["updated_at"], index=index)
-        limited = matches.join(waiting.select("_asked", "_before", (F.col("_most") - F.col("_before")).alias("_left")), "_asked")
-        ranked = top_per_request(limited, "_asked", "_left", [F.desc("updated_at"), F.asc("id")], "id")
-        ranked.select("_asked", (F.col("_before") + F.col("rank")).alias("rank"), "id").write.parquet(f"{out}/found/slice={number}")
-        new = spark.read.parquet(f"{out}/found/slice={number}").groupBy("_asked").agg(F.count(F.lit(1)).alias("_new"))
-        counted = waiting.join(new, "_asked", "left").withColumn("_before", F.col("_before") + F.coalesce("_new", F.lit(0)))
-        waiting = counted.drop("_new").where(F.col("_before") < F.col("_most"))
-    found = spark.read.parquet(f"{out}/found").select("_asked", "rank", "id")
+    found = newest_first(papers, distinct, "_asked", lambda part, waiting: match_topics(
+        part, waiting, "_asked", "_terms", carry=["updated_at"], index=index))
     answers = asked.select(req_key, "_asked", "_limit").join(found, "_asked")
     return answers.where(F.col("rank") <= F.col("_limit")).select(req_key, F.col("rank").cast("int").alias("rank"), "id")
 

@@ -145,7 +145,7 @@ def question_matches(
     asked = question_keywords(questions).select(
         "question_id", query_terms(F.col("query")).alias("_terms"), F.lit(int(limit)).alias("_limit")
     )
-    found = with_quality(newest_matches(papers, asked, "question_id").join(papers, "id"))
+    found = with_quality(newest_matches(papers, asked, "question_id").join(papers.hint("merge"), "id"))
     recent = F.coalesce(recent_condition(F.col("updated_at"), as_of, max_age_days), F.lit(False))
     if skip_filter:
         passed, score, details = F.lit(True), F.lit(0), F.array().cast("array<string>")
