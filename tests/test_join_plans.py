@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from folio.operators import topics
+from folio.operators import search, topics
 from folio.operators.history import paper_history
 from folio.operators.normalize import normalize_entries
 from tests.helpers import paper, papers_df
@@ -24,3 +24,18 @@ def test_topic_matching_does_not_broadcast_papers_or_their_grams(spark, papers,
     topics.match_topics(papers, requests, "query_id", "terms").explain()
     plan = capsys.readouterr().out
     assert re.search(r"SortMergeJoin \[id#", plan) and re.search(r"SortMergeJoin \[gram#", plan)
+
+
+def test_search_does_not_broadcast_papers_or_their_grams(spark, papers, capsys):
+    asked = spark.createDataFrame([("%eels%", ["eels"], True)], "_pattern string, _frags array<string>, _plain boolean")
+    search._matches(papers, asked).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[id#", plan) and re.search(r"SortMergeJoin \[gram#", plan)
+
+
+def test_search_answers_equal_patterns_up_to_each_limit(spark, papers):
+    requests = spark.createDataFrame([(1, "EELS", 3), (2, "eels", 70), (3, "tides_and", 5), (4, "e_ls", None), (5, "_", 2)], "query_id int, query string, max_results int")
+    found = search.search_papers(papers, requests).collect()
+    newest = sorted(map(str, range(200)))  # all of the same time, so by id
+    got = {n: [r.id for r in sorted(found, key=lambda r: r.rank) if r.query_id == n] for n in range(1, 6)}
+    assert got == {1: newest[:3], 2: newest[:70], 3: [], 4: newest[:20], 5: newest[:2]}
