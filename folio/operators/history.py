@@ -15,19 +15,21 @@ def paper_history(entries: DataFrame, block_batches: int = BLOCK_BATCHES) -> Dat
     """States of each paper in delivery order, from normalized entries with batch_id and position.
 
     A state begins at a paper's first entry and wherever a value differs from the entry before.
-    Entries are compared within blocks of batches, and blocks are then joined through one row
-    each, so no task has to order all deliveries of a paper that every batch brings.
+    Entries are dealt out once, by paper and block of batches, and compared within these blocks, so
+    no task has to order all deliveries of a paper that every batch brings. Where a paper has
+    a later block, the values that a block ends with are sent on to that one.
     """
     at = F.struct("batch_id", "position")
-    rows = entries.dropDuplicates(["batch_id", "position"]).select(
-        "id", F.floor(F.col("batch_id") / block_batches).alias("_block"), at.alias("_at"), F.struct(*VALUES).alias("_now")
-    )
+    block = F.coalesce(F.floor(F.col("batch_id") / block_batches), F.lit(-1)).alias("_block")
+    rows = entries.select("id", block, at.alias("_at"), F.struct(*VALUES).alias("_now"))
     in_block, blocks = Window.partitionBy("id", "_block").orderBy("_at"), Window.partitionBy("id").orderBy("_block")
 
-    ends = rows.groupBy("id", "_block").agg(F.max_by("_now", "_at").alias("_end"))
-    ends = ends.select("id", "_block", F.lag("_end").over(blocks).alias("_before"))
-    seen = rows.withColumn("_last", F.lag("_now").over(in_block)).join(ends, ["id", "_block"])
-    seen = seen.withColumn("_last", F.coalesce("_last", "_before"))
+    ordered = rows.withColumns({"_last": F.lag("_now").over(in_block), "_previous": F.lag("_at").over(in_block), "_following": F.lead("_at").over(in_block)})
+    later = entries.select("id", block).distinct().select("id", "_block", F.lead("_block").over(blocks).alias("_later"))
+    ends = ordered.where(F.col("_following").isNull()).join(later.where(F.col("_later").isNotNull()), ["id", "_block"])
+    ends = ends.select("id", F.col("_later").alias("_block"), F.col("_now").alias("_before"))
+    once = ordered.where(~F.col("_previous").eqNullSafe(F.col("_at"))).drop("_previous", "_following")  # without copies
+    seen = once.join(ends, ["id", "_block"], "left").withColumn("_last", F.coalesce("_last", "_before"))
     differing = F.array_compact(F.array(*[
         F.when(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_last.{c}")), F.lit(c)) for c in VALUES
     ]))

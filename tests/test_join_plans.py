@@ -39,3 +39,17 @@ def test_search_answers_equal_patterns_up_to_each_limit(spark, papers):
     newest = sorted(map(str, range(200)))  # all of the same time, so by id
     got = {n: [r.id for r in sorted(found, key=lambda r: r.rank) if r.query_id == n] for n in range(1, 6)}
     assert got == {1: newest[:3], 2: newest[:70], 3: [], 4: newest[:20], 5: newest[:2]}
+
+
+def test_history_deals_out_all_values_once(spark, capsys):
+    entry = "batch_id long, position int, id string, title string, summary string, updated timestamp, author array<struct<name: string>>, " \
+            "category array<struct<_term: string>>, link array<struct<_href: string, _rel: string, _type: string, _title: string>>, comment string, doi string, journal_ref string"
+    titles = ["a", "a", "b", "b", "b", "a"]
+    rows = [(batch, 0, "x/abs/1", title, *[None] * 8) for batch, title in enumerate(titles)]
+    entries = normalize_entries(spark.createDataFrame(rows + rows, entry))  # every row comes twice
+    history = paper_history(entries, block_batches=2)
+    got = sorted((r.state, r.from_batch, r.until_batch, r.title, r.changed) for r in history.collect())
+    assert got == [(1, 0, 2, "a", []), (2, 2, 5, "b", ["title"]), (3, 5, None, "a", ["title"])]
+    history.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[id#\d+, _block#\d+L, _at#\d+, _now#\d+\], Exchange hashpartitioning\(id#\d+, _block#", final)
