ingest_question_papers: cut and shuffle fewer grams, pick kept papers once

Symptom: On 0.09 GB the search took most of the job's CPU time, and storing a few kept papers read the whole catalogue three times.
Evidence: One short term in any question had every paper cut into two-character grams too; 10.5 million grams were shuffled to find a few candidates; the merge and its sort each picked the kept papers anew.
Fix: Short grams are cut only for questions without a longer term; each question's rarest gram is stored and all others are dropped before the shuffle; kept papers are stored once, then merged.
Effect: at 1 GB of input CPU 2299 -> 1739 s, shuffle 4.35 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.40 GB, longest task 46 -> 33 s, peak JVM execution memory of a task 705 -> 310 MB; at 6 GB of input CPU 11096 -> 7731 s, shuffle 26.52 -> 16.80 GB, spill 0.61 -> 0.00 GB, read 37.53 -> 38.70 GB, longest task 192 -> 93 s, peak JVM execution memory of a task 872 -> 411 MB; with hot keys, at 1 GB of input CPU 2253 -> 1512 s, shuffle 4.35 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.40 GB, longest task 46 -> 23 s, peak JVM execution memory of a task 705 -> 310 MB.

@@ -81,11 +81,13 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
     semantics handle those separately.
 
     Documents are indexed by trigrams only, on the fly or from a prebuilt ``index``
-    (see ``trigram_index``). Where requests have fragments of one or two characters,
-    documents are indexed by grams of that size too.
+    (see ``trigram_index``). Fragments of one or two characters are looked up only for
+    requests that have no longer one; for those, documents are indexed by grams of that size too.
     """
+    longest = F.array_max(F.transform(fragments, F.length))
+    telling = F.filter(fragments, lambda fragment: F.length(fragment) >= F.least(longest, F.lit(GRAM)))
     req_grams = (
-        requests.select(req_key, F.explode(F.col(fragments)).alias("_frag"))
+        requests.select(req_key, F.explode(telling).alias("_frag"))
         .where(F.length("_frag") > 0)
         .select(req_key, F.explode(fragment_grams(F.col("_frag"))).alias("gram"))
         .distinct()
@@ -99,17 +101,22 @@ def candidate_pairs(docs: DataFrame, doc_key: str, doc_text: str, requests: Data
         if short:
             source = source.unionByName(trigram_index(docs, doc_key, doc_text, short))
     doc_grams = source.join(needed, "gram", "left_semi")
-    # Gram counts aggregate partially before their shuffle; the chosen grams (one per
-    # request) are small, so the candidate join streams the document grams past them.
+    # Gram counts aggregate partially before their shuffle. A request with a gram that no document has matches none.
     freq = doc_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
     choice = (
         req_grams.join(freq, "gram", "left")
         .select(req_key, F.struct(F.coalesce(F.col("_df"), F.lit(0)).alias("df"), F.col("gram").alias("g")).alias("_c"))
         .groupBy(req_key)
         .agg(F.min("_c").alias("_c"))
+        .where(F.col("_c.df") > 0)
         .select(req_key, F.col("_c.g").alias("gram"))
     )
-    return doc_grams.hint("merge").join(choice, "gram").select(req_key, doc_key)
+    # Stored, the chosen grams (one per request) have a known size, and Spark drops all others before the shuffle.
+    path = scratch_path(docs.sparkSession, "chosen-grams")
+    choice.write.parquet(path)
+    choice = docs.sparkSession.read.parquet(path)
+    chosen = source.join(choice.select("gram"), "gram", "left_semi")
+    return chosen.hint("merge").join(choice, "gram").select(req_key, doc_key)
 
 
 def top_per_request(matches: DataFrame, req_key: str, limit: str, order: list[Column], salt_key: str) -> DataFrame:

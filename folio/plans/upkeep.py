@@ -76,7 +76,8 @@ def store_question_papers(questions: DataFrame, catalogue: DataFrame, stored: Da
         F.count(F.lit(1)).alias("found"), F.count_if("recent").alias("recent"), F.count_if("kept").alias("kept"))
     counts = questions.select("question_id").join(found, "question_id", "left").na.fill(0, ["found", "recent", "kept"])
     kept = matches.where("kept").select("id", "score", "score_details").dropDuplicates(["id"])
-    winners = catalogue.drop("score", "score_details", "created_at").join(kept, "id")
+    # Merging and putting rows in order read these few papers several times, so they are picked from the catalogue once.
+    winners = _step(stored, out_dir, "kept", lambda: catalogue.drop("score", "score_details", "created_at").join(kept, "id"))
     papers = _step(stored, out_dir, "papers", lambda: in_order(M.merge_winners(stored, winners, as_of), F.col("id")))
     return {"matches": matches, "counts": counts, "papers": papers}
 

@@ -53,3 +53,20 @@ def test_history_deals_out_all_values_once(spark, capsys):
     history.explain()
     final = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert re.search(r"ReusedExchange \[id#\d+, _block#\d+L, _at#\d+, _now#\d+\], Exchange hashpartitioning\(id#\d+, _block#", final)
+
+
+@pytest.mark.parametrize(("terms", "short"), [(["eels", "of"], False), (["of"], True)])
+def test_short_grams_are_cut_only_for_requests_without_a_longer_term(spark, papers, capsys, terms, short):
+    requests = spark.createDataFrame([(1, terms), (2, ["tides"])], "query_id int, terms array<string>")
+    topics.match_topics(papers, requests, "query_id", "terms").explain()
+    assert ("{2}" in capsys.readouterr().out) == short
+
+
+def test_indexed_matches_with_short_missing_and_repeated_values(spark):
+    titles = [("1", "Eels of the sea"), ("2", "eels"), ("3", "of"), ("4", None), (None, "eels of"), ("5", "of eels"), ("5", "of eels")]
+    rows = papers_df(spark, [paper(id=i, title=t, authors=None, categories=None) for i, t in titles])
+    terms = [["eels", "of"], ["of"], ["a", "sea"], ["eels", "zz"], ["zebra"], [""], [], None, ["of", None]]
+    requests = spark.createDataFrame([*enumerate(terms)], "query_id int, terms array<string>")
+    found = sorted(map(tuple, topics.match_topics(rows, requests, "query_id", "terms").collect()))
+    # An id that comes twice is found once for each pair of its rows.
+    assert found == [(0, "1"), *[(0, "5")] * 4, (1, "1"), (1, "3"), *[(1, "5")] * 4, (2, "1")]

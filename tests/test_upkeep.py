@@ -83,7 +83,9 @@ def test_question_papers_are_stored_once(spark):
                                 (2, 2, paper(id="late", title="tidal", updated_at=None))])
     questions = spark.createDataFrame([(1, "What about tidal?"), (2, "tidal"), (3, "the")], "question_id bigint, text string")
     stored = papers_df(spark, [paper(id="s", doi=None, created_at=dt.datetime(2020, 1, 1, tzinfo=UTC))], stored=True)
-    out = U.ingest_question_papers(questions, entries, stored, scratch_path(spark, "test-questions"), min_score=40)
+    folder = scratch_path(spark, "test-questions")
+    out = U.ingest_question_papers(questions, entries, stored, folder, min_score=40)
+    assert [r.id for r in spark.read.parquet(finished_output(spark, folder + "/kept")).collect()] == ["k"]
     assert sorted(map(tuple, out["counts"].collect())) == [(1, 3, 2, 1), (2, 3, 2, 1), (3, 0, 0, 0)]
     assert {(r.question_id, r.rank, r.id) for r in out["matches"].collect()} == {
         (q, n, i) for q in (1, 2) for n, i in ((1, "weak"), (2, "k"), (3, "late"))}
